@@ -33,18 +33,21 @@ CELL_QUALIFIERS = {c: c for c in _CELL_COLUMN_TYPES}
 LEGACY_CELL_QUALIFIERS = dict(CELL_QUALIFIERS, astrophysicist_id="astrophysicists_id")
 
 
-def rows_to_cells(rows: DataFrame, family: str = CELL_FAMILY, qualifiers: dict | None = None) -> DataFrame:
+def rows_to_cells(
+    rows: DataFrame, family: str = CELL_FAMILY, qualifiers: dict | None = None, keep=()
+) -> DataFrame:
     """Eight text cells per flagged reading, keyed by its measurement_id.
 
     Repeated rows give repeated cells.  ``rows`` holds text (or typed) fields
-    and the anomaly flag.
+    and the anomaly flag; ``keep`` columns (such as an arrival order) are
+    copied to each cell.
     """
     q = qualifiers or CELL_QUALIFIERS
     cells = F.explode(
         F.array(*[F.struct(F.lit(q[c]).alias("qualifier"), F.col(c).cast("string").alias("value")) for c in _CELL_COLUMN_TYPES])
     )
-    return rows.select(F.col("measurement_id").alias("row_key"), cells.alias("cell")).select(
-        "row_key", F.lit(family).alias("family"), "cell.qualifier", "cell.value"
+    return rows.select(F.col("measurement_id").alias("row_key"), cells.alias("cell"), *keep).select(
+        "row_key", F.lit(family).alias("family"), "cell.qualifier", "cell.value", *keep
     )
 
 

@@ -129,13 +129,13 @@ _SPLIT_LINES = """
 l AS (SELECT decode(value) AS line, topic, "partition", "offset" FROM reading_feed WHERE value IS NOT NULL),
 s AS (SELECT *, string_split(line, ',') AS f FROM l)"""
 
-_TYPED_REASON = (
+TYPED_REASON_SQL = (
     "CASE WHEN len(f) < 8 THEN 'too_few_fields' "
     f"WHEN NOT ({_int_ok('f[2]')} AND {_int_ok('f[3]')} AND {_int_ok('f[4]')}) THEN 'bad_integer' "
     f"WHEN NOT ({_num_ok('f[5]')} AND {_num_ok('f[6]')} AND {_num_ok('f[7]')} AND {_num_ok('f[8]')}) THEN 'bad_number' END"
 )
 
-_TEXT_REASON = (
+TEXT_REASON_SQL = (
     "CASE WHEN len(f) < 8 THEN 'too_few_fields' "
     f"WHEN NOT ({_num_ok('f[6]')} AND {_num_ok('f[7]')} AND {_num_ok('f[8]')}) THEN 'bad_number' END"
 )
@@ -145,23 +145,23 @@ WITH {_SPLIT_LINES}
 SELECT f[1] AS measurement_id, CAST(f[2] AS INTEGER) AS detector_id, CAST(f[3] AS INTEGER) AS galaxy_id,
        CAST(f[4] AS INTEGER) AS astrophysicist_id, {double_sql('f[5]')} AS measurement_time,
        {double_sql('f[6]')} AS amplitude_1, {double_sql('f[7]')} AS amplitude_2, {double_sql('f[8]')} AS amplitude_3
-FROM s WHERE ({_TYPED_REASON}) IS NULL"""
+FROM s WHERE ({TYPED_REASON_SQL}) IS NULL"""
 
 PARSE_TEXT_SQL = f"""
 WITH {_SPLIT_LINES}
 SELECT f[1] AS measurement_id, f[2] AS detector_id, f[3] AS galaxy_id, f[4] AS astrophysicist_id,
        f[5] AS measurement_time, f[6] AS amplitude_1, f[7] AS amplitude_2, f[8] AS amplitude_3
-FROM s WHERE ({_TEXT_REASON}) IS NULL"""
+FROM s WHERE ({TEXT_REASON_SQL}) IS NULL"""
 
 MALFORMED_LINE_QUARANTINE_SQL = f"""
 WITH {_SPLIT_LINES}
-SELECT topic, "partition", "offset", line, {_TYPED_REASON} AS reason
-FROM s WHERE ({_TYPED_REASON}) IS NOT NULL"""
+SELECT topic, "partition", "offset", line, {TYPED_REASON_SQL} AS reason
+FROM s WHERE ({TYPED_REASON_SQL}) IS NOT NULL"""
 
 _TEXT_ROWS = f"""
 t AS (SELECT f[1] AS measurement_id, f[2] AS detector_id, f[3] AS galaxy_id, f[4] AS astrophysicist_id,
              f[5] AS measurement_time, f[6] AS amplitude_1, f[7] AS amplitude_2, f[8] AS amplitude_3
-      FROM s WHERE ({_TEXT_REASON}) IS NULL),
+      FROM s WHERE ({TEXT_REASON_SQL}) IS NULL),
 ft AS (SELECT *, CASE WHEN coalesce({double_sql('amplitude_1')} > 0.995 AND {double_sql('amplitude_3')} > 0.995
                         AND {double_sql('amplitude_2')} < 0.005 AND NOT isnan({double_sql('amplitude_1')})
                         AND NOT isnan({double_sql('amplitude_3')}), false) THEN 'Y' ELSE 'N' END AS anomaly
