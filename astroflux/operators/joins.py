@@ -85,16 +85,19 @@ def flag_by_id_match(rows: DataFrame, detections: DataFrame) -> DataFrame:
     """Append ``detected`` by matching each row's id against the anomalous rows.
 
     With k anomalous rows sharing the row's id, the row appears k times with
-    'Y'; with none it appears once with 'N'.  A NULL id is always 'N'.
+    'Y'; with none it appears once with 'N'.  A NULL id is always 'N'.  The
+    join key of a NULL-id row is a salt text (with the condition that the id is
+    not NULL, so it never matches): such rows spread over
+    ``NULL_KEY_SALT_BUCKETS`` partitions instead of one.
     """
     cols = rows.columns
-    counts = hit_counts(detections).withColumn("_salt", F.lit(0).cast("int"))
-    salt = F.when(
-        F.col("measurement_id").isNull(),
-        F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.lit(NULL_KEY_SALT_BUCKETS)).cast("int"),
-    ).otherwise(F.lit(0))
-    left = rows.withColumn("_salt", salt)
-    matched = left.join(counts, on=["measurement_id", "_salt"], how="left")
+    counts = hit_counts(detections).select(F.col("measurement_id").alias("_hit_id"), "_hits")
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.lit(NULL_KEY_SALT_BUCKETS))
+    key = F.coalesce(F.col("measurement_id"), F.concat(F.lit("\u0000null-id-"), salt.cast("string")))
+    left = rows.withColumn("_key", key)
+    matched = left.join(
+        counts, (left["_key"] == counts["_hit_id"]) & left["measurement_id"].isNotNull(), how="left"
+    )
     copies = F.coalesce(F.col("_hits"), F.lit(1)).cast("int")
     return (
         matched.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))

@@ -64,9 +64,9 @@ def _number_ok(s: Column) -> Column:
     return F.coalesce(t.rlike(NUMBER_PATTERN), F.lit(False))
 
 
-def typed_reason(line: Column) -> Column:
+def typed_reason(line: Column, fields: Column | None = None) -> Column:
     """Why a line fails the typed parse (NULL when it passes)."""
-    fields = split_line(line)
+    fields = split_line(line) if fields is None else fields
     keys_ok = None
     for i in range(1, 4):
         ok = _int_ok(_field(fields, i))
@@ -82,16 +82,16 @@ def typed_reason(line: Column) -> Column:
     )
 
 
-def text_reason(line: Column) -> Column:
+def text_reason(line: Column, fields: Column | None = None) -> Column:
     """Why a line fails the text parse (NULL when it passes): only amplitudes are checked."""
-    fields = split_line(line)
+    fields = split_line(line) if fields is None else fields
     amps_ok = _number_ok(_field(fields, 5)) & _number_ok(_field(fields, 6)) & _number_ok(_field(fields, 7))
     return F.when(F.size(fields) < WIRE_FIELDS, F.lit(TOO_FEW_FIELDS)).when(~amps_ok, F.lit(BAD_NUMBER))
 
 
-def typed_fields(line: Column) -> list[Column]:
+def typed_fields(line: Column, fields: Column | None = None) -> list[Column]:
     """The eight typed columns of a line that passed :func:`typed_reason`."""
-    fields = split_line(line)
+    fields = split_line(line) if fields is None else fields
     out = [_field(fields, 0).alias("measurement_id")]
     for i, name in enumerate(_KEY_FIELDS, start=1):
         out.append(_field(fields, i).try_cast("int").alias(name))
@@ -100,22 +100,35 @@ def typed_fields(line: Column) -> list[Column]:
     return out
 
 
-def text_fields(line: Column) -> list[Column]:
+def text_fields(line: Column, fields: Column | None = None) -> list[Column]:
     """The eight fields of a line as written."""
-    fields = split_line(line)
+    fields = split_line(line) if fields is None else fields
     return [_field(fields, i).alias(name) for i, name in enumerate(FACT_WIRE_COLUMNS)]
 
 
-def _checked(lines: DataFrame, line_col: str, reason: Column, on_error: str) -> DataFrame:
+def _checked(lines: DataFrame, reason: Column, on_error: str) -> DataFrame:
     if on_error not in ("fail", "reject"):
         raise ValueError("on_error must be 'fail' or 'reject'")
     with_reason = lines.withColumn("reason", reason)
     if on_error == "fail":
-        failure = F.raise_error(F.concat(F.lit("malformed reading line ("), F.col("reason"), F.lit("): "), F.col(line_col)))
+        failure = F.raise_error(F.concat(F.lit("malformed reading line ("), F.col("reason"), F.lit("): "), F.col("_line")))
         with_reason = with_reason.withColumn("reason", F.when(F.col("reason").isNotNull(), failure))
     return with_reason
 
 
+def _split_once(lines: DataFrame, line_col: str) -> DataFrame:
+    # the split array is projected once and referenced by every check and field
+    return lines.withColumn("_line", F.col(line_col)).withColumn("_fields", split_line(F.col(line_col)))
+
+
+def _parse(lines, line_col, on_error, keep, reason_fn, fields_fn):
+    split = _split_once(lines, line_col)
+    checked = _checked(split, reason_fn(F.col("_line"), F.col("_fields")), on_error)
+    accepted = checked.where(F.col("reason").isNull()).select(*fields_fn(F.col("_line"), F.col("_fields")), *keep)
+    rejected = checked.where(F.col("reason").isNotNull()).drop("_line", "_fields")
+    return accepted, rejected
+
+
 def parse_typed(lines: DataFrame, line_col: str = "line", on_error: str = "fail", keep=()) -> tuple[DataFrame, DataFrame]:
     """Typed readings from lines: ``(accepted, rejected)``.
 
@@ -123,18 +136,12 @@ def parse_typed(lines: DataFrame, line_col: str = "line", on_error: str = "fail"
     the input columns and ``reason``.  With ``on_error='fail'`` the first
     malformed line stops the job instead.
     """
-    checked = _checked(lines, line_col, typed_reason(F.col(line_col)), on_error)
-    accepted = checked.where(F.col("reason").isNull()).select(*typed_fields(F.col(line_col)), *keep)
-    rejected = checked.where(F.col("reason").isNotNull())
-    return accepted, rejected
+    return _parse(lines, line_col, on_error, keep, typed_reason, typed_fields)
 
 
 def parse_text(lines: DataFrame, line_col: str = "line", on_error: str = "fail", keep=()) -> tuple[DataFrame, DataFrame]:
     """Text readings from lines (eight fields as written): ``(accepted, rejected)``."""
-    checked = _checked(lines, line_col, text_reason(F.col(line_col)), on_error)
-    accepted = checked.where(F.col("reason").isNull()).select(*text_fields(F.col(line_col)), *keep)
-    rejected = checked.where(F.col("reason").isNotNull())
-    return accepted, rejected
+    return _parse(lines, line_col, on_error, keep, text_reason, text_fields)
 
 
 def text_anomaly_flag(df: DataFrame) -> DataFrame:

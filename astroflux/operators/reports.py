@@ -122,23 +122,26 @@ def coincident_anomalies(
     )
     summary = cand.groupBy("galaxy_id", "detector_id", "bucket").agg(
         F.min("measurement_time").alias("t_min"), F.max("measurement_time").alias("t_max")
-    ).select(
+    )
+    # Each summary row answers probes from its own bucket and the two next to
+    # it; exploding the (smaller) summary keeps the candidates unreplicated.
+    offered = summary.select(
         F.col("galaxy_id").alias("s_galaxy"),
         F.col("detector_id").alias("s_detector"),
         F.col("bucket").alias("s_bucket"),
+        F.explode(F.array(F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1)).alias("probe_bucket"),
         "t_min",
         "t_max",
     )
-    probe = cand.withColumn("probe_bucket", F.explode(F.array(F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1)))
     t = F.col("measurement_time")
     near = (
-        (F.col("probe_bucket") == F.col("bucket"))
-        | ((F.col("probe_bucket") < F.col("bucket")) & (F.col("t_max") >= t - F.lit(w)))
-        | ((F.col("probe_bucket") > F.col("bucket")) & (F.col("t_min") <= t + F.lit(w)))
+        (F.col("s_bucket") == F.col("bucket"))
+        | ((F.col("s_bucket") < F.col("bucket")) & (F.col("t_max") >= t - F.lit(w)))
+        | ((F.col("s_bucket") > F.col("bucket")) & (F.col("t_min") <= t + F.lit(w)))
     )
-    pairs = probe.join(
-        summary,
-        (F.col("galaxy_id") == F.col("s_galaxy")) & (F.col("probe_bucket") == F.col("s_bucket")),
+    pairs = cand.join(
+        offered,
+        (F.col("galaxy_id") == F.col("s_galaxy")) & (F.col("bucket") == F.col("probe_bucket")),
         "inner",
     ).where((F.col("s_detector") != F.col("detector_id")) & near)
     return pairs.groupBy("measurement_id", "galaxy_id", "detector_id", "measurement_time").agg(
