@@ -226,13 +226,15 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_anomaly_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings and anomalies per galaxy per event-time minute, first row per id."""
+    """Readings and anomalies per galaxy per event-time minute, first row per id, kept up to date per batch."""
     state = _state(spark, "minute-counts")
     db = session.scratch_database(spark, "minute-counts")
     table = keyed.hash_bucketed_table(spark, f"{db}.first_readings", routes.FIRST_READING_SCHEMA, "measurement_id", 3, reset=True)
-    finish(routes.first_readings(feed_records(spark, data_dir), table, f"{state}/checkpoint", AVAILABLE_NOW))
-    spark.catalog.refreshTable(table)
-    return routes.minute_counts(spark.table(table))
+    q = routes.anomaly_minute_counts(
+        feed_records(spark, data_dir), table, f"{state}/deltas", f"{state}/checkpoint", AVAILABLE_NOW
+    )
+    finish(q)
+    return routes.current_minute_counts(read_batches(spark, f"{state}/deltas", routes.MINUTE_COUNT_SCHEMA))
 
 
 def stream_enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,7 +123,17 @@ ALERT_SCHEMA = T.StructType(
 )
 
 FIRST_READING_SCHEMA = T.StructType(
-    [f for f in FLAGGED_SCHEMA.fields] + [T.StructField("arrival_time", T.TimestampType())]
+    [f for f in FLAGGED_SCHEMA.fields]
+    + [T.StructField("arrival_time", T.TimestampType()), T.StructField("batch_id", T.LongType())]
+)
+
+MINUTE_COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("galaxy_id", T.IntegerType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("readings", T.LongType()),
+        T.StructField("anomalies", T.LongType()),
+    ]
 )
 
 
@@ -147,13 +157,40 @@ def anomaly_alerts(records: DataFrame, table: str, checkpoint: str, trigger: dic
     )
 
 
-def first_readings(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the first typed, flagged row per reading id (by arrival) in an insert-only table."""
+def minute_counts(first: DataFrame, window_ms: int = 60_000) -> DataFrame:
+    """Readings and anomalies per (galaxy_id, event-time minute) over first rows per id."""
+    t = F.col("measurement_time")
+    start_ms = F.floor(t / F.lit(float(window_ms))) * F.lit(window_ms)
+    return (
+        first.where(is_finite(t))
+        .groupBy("galaxy_id", F.timestamp_millis(start_ms.cast("long")).alias("window_start"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count(F.when(F.col("anomaly") == "Y", True)).alias("anomalies"),
+        )
+    )
+
+
+def anomaly_minute_counts(
+    records: DataFrame, table: str, deltas_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Count readings and anomalies per galaxy and event-time minute, first row per id.
+
+    Each batch inserts the first row of every id not seen before into an
+    insert-only table, tagged with the batch id, and then writes the count
+    deltas of exactly the rows tagged with that batch.  Late rows add to the
+    windows they belong to; a replayed batch recomputes the same deltas from
+    the same tagged rows, so nothing is lost or counted twice.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows, _ = flagged_rows(record_lines(batch))
-        rows = rows.withColumn("arrival_time", F.col("timestamp"))
+        rows = rows.withColumn("arrival_time", F.col("timestamp")).withColumn("batch_id", F.lit(batch_id).cast("long"))
         keyed.insert_new_keys(keyed.first_rows(rows, "measurement_id"), table, "measurement_id")
+        spark = batch.sparkSession
+        spark.catalog.refreshTable(table)
+        mine = spark.table(table).where(F.col("batch_id") == F.lit(batch_id))
+        write_batch(minute_counts(mine), deltas_path, batch_id)
 
     return (
         records.writeStream.foreachBatch(write)
@@ -163,17 +200,10 @@ def first_readings(records: DataFrame, table: str, checkpoint: str, trigger: dic
     )
 
 
-def minute_counts(first: DataFrame, window_ms: int = 60_000) -> DataFrame:
-    """Readings and anomalies per (galaxy_id, event-time minute) over first rows per id."""
-    t = F.col("measurement_time")
-    start_ms = F.floor(t / F.lit(float(window_ms))) * F.lit(window_ms)
-    return (
-        first.where(is_finite(t))
-        .groupBy("galaxy_id", F.timestamp_millis(start_ms.cast("long")).alias("window_start"))
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.count(F.when(F.col("anomaly") == "Y", True)).alias("anomalies"),
-        )
+def current_minute_counts(deltas: DataFrame) -> DataFrame:
+    """The counts so far: per-batch deltas summed per (galaxy_id, window_start)."""
+    return deltas.groupBy("galaxy_id", "window_start").agg(
+        F.sum("readings").alias("readings"), F.sum("anomalies").alias("anomalies")
     )
 
 

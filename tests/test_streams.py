@@ -153,3 +153,20 @@ def test_lookup_reads_only_matching_buckets(spark):
         assert [r.measurement_id for r in df.collect()] == ["id3"]
     finally:
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+
+
+def test_minute_counts_over_batches_with_a_replay(spark, small, split_feed, tmp_path):
+    state = str(tmp_path)
+    spark.sql("CREATE DATABASE IF NOT EXISTS route_tests")
+    table = keyed.hash_bucketed_table(
+        spark, "route_tests.first_readings", routes.FIRST_READING_SCHEMA, "measurement_id", 3, reset=True
+    )
+    first = routes.anomaly_minute_counts(
+        _records(spark, split_feed), table, f"{state}/deltas", f"{state}/ck", {"processingTime": "0 seconds"}
+    )
+    first.processAllAvailable()
+    first.stop()
+    # restart from the checkpoint: the second run finds no new files and changes no counts
+    finish(routes.anomaly_minute_counts(_records(spark, split_feed), table, f"{state}/deltas", f"{state}/ck", AVAILABLE_NOW))
+    counts = routes.current_minute_counts(read_batches(spark, f"{state}/deltas", routes.MINUTE_COUNT_SCHEMA))
+    assert_same_rows(counts, streams.STREAM_ANOMALY_MINUTE_COUNTS_SQL, small)
