@@ -57,7 +57,9 @@ def _kafka(spark, args):
 def cmd_stream_flagged_insert(args) -> None:
     spark = _spark()
     state = generation(spark, args.state, reset=args.reset)
-    table = keyed.hash_bucketed_table(spark, args.table, FLAGGED_SCHEMA, "measurement_id", args.buckets, reset=args.reset)
+    table = keyed.hash_bucketed_table(
+        spark, args.table, FLAGGED_SCHEMA, "measurement_id", args.buckets, reset=args.reset, location=f"{state}/table"
+    )
     keyed.keyed_table_view(spark, args.alias or f"{args.table}_view", table)
     q = routes.flagged_insert(_kafka(spark, args), table, f"{state}/rejects", f"{state}/checkpoint")
     q.awaitTermination()

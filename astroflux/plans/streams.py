@@ -141,7 +141,9 @@ def run_flagged_insert(spark: SparkSession, data_dir: str, buckets: int = 3) ->
     """Run the insert route into a fresh bucketed table; return the table name."""
     state = _state(spark, "flagged-insert")
     db = session.scratch_database(spark, "flagged-insert")
-    table = keyed.hash_bucketed_table(spark, f"{db}.readings", FLAGGED_SCHEMA, "measurement_id", buckets, reset=True)
+    table = keyed.hash_bucketed_table(
+        spark, f"{db}.readings", FLAGGED_SCHEMA, "measurement_id", buckets, reset=True, location=f"{state}/table"
+    )
     q = routes.flagged_insert(feed_records(spark, data_dir), table, f"{state}/rejects", f"{state}/checkpoint", AVAILABLE_NOW)
     finish(q)
     return table
@@ -219,7 +221,9 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per reading id: its first anomalous line by arrival, with broker time."""
     state = _state(spark, "alerts")
     db = session.scratch_database(spark, "alerts")
-    table = keyed.hash_bucketed_table(spark, f"{db}.alerts", routes.ALERT_SCHEMA, "measurement_id", 3, reset=True)
+    table = keyed.hash_bucketed_table(
+        spark, f"{db}.alerts", routes.ALERT_SCHEMA, "measurement_id", 3, reset=True, location=f"{state}/table"
+    )
     finish(routes.anomaly_alerts(feed_records(spark, data_dir), table, f"{state}/checkpoint", AVAILABLE_NOW))
     spark.catalog.refreshTable(table)
     return spark.table(table)
@@ -229,7 +233,10 @@ def stream_anomaly_minute_counts(spark: SparkSession, data_dir: str) -> DataFram
     """Readings and anomalies per galaxy per event-time minute, first row per id, kept up to date per batch."""
     state = _state(spark, "minute-counts")
     db = session.scratch_database(spark, "minute-counts")
-    table = keyed.hash_bucketed_table(spark, f"{db}.first_readings", routes.FIRST_READING_SCHEMA, "measurement_id", 3, reset=True)
+    table = keyed.hash_bucketed_table(
+        spark, f"{db}.first_readings", routes.FIRST_READING_SCHEMA, "measurement_id", 3, reset=True,
+        location=f"{state}/table",
+    )
     q = routes.anomaly_minute_counts(
         feed_records(spark, data_dir), table, f"{state}/deltas", f"{state}/checkpoint", AVAILABLE_NOW
     )

@@ -45,20 +45,28 @@ def cell_state(spark: SparkSession, path: str) -> DataFrame:
 
 
 def hash_bucketed_table(
-    spark: SparkSession, name: str, schema: T.StructType, key: str, buckets: int = 3, reset: bool = False
+    spark: SparkSession,
+    name: str,
+    schema: T.StructType,
+    key: str,
+    buckets: int = 3,
+    reset: bool = False,
+    location: str | None = None,
 ) -> str:
-    """Create (or, with ``reset``, drop and recreate) a Parquet table bucketed by a hash of ``key``."""
+    """Create a Parquet table bucketed by a hash of ``key`` (with ``reset``, start it empty).
+
+    With ``location`` the table is external and lives there: a reset
+    re-registers the name over a new, empty location (such as a new state
+    generation) and leaves the earlier files untouched.
+    """
     checked_name(name)
     if reset:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     if not spark.catalog.tableExists(name):
-        (
-            spark.createDataFrame([], schema)
-            .write.format("parquet")
-            .bucketBy(buckets, key)
-            .sortBy(key)
-            .saveAsTable(name)
-        )
+        writer = spark.createDataFrame([], schema).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+        if location:
+            writer = writer.option("path", location)
+        writer.saveAsTable(name)
     return name
 
 

@@ -170,3 +170,19 @@ def test_minute_counts_over_batches_with_a_replay(spark, small, split_feed, tmp_
     finish(routes.anomaly_minute_counts(_records(spark, split_feed), table, f"{state}/deltas", f"{state}/ck", AVAILABLE_NOW))
     counts = routes.current_minute_counts(read_batches(spark, f"{state}/deltas", routes.MINUTE_COUNT_SCHEMA))
     assert_same_rows(counts, streams.STREAM_ANOMALY_MINUTE_COUNTS_SQL, small)
+
+
+def test_reset_starts_an_empty_table_and_keeps_old_files(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS route_tests")
+    root = str(tmp_path / "insert")
+    gen0 = generation(spark, root)
+    table = keyed.hash_bucketed_table(
+        spark, "route_tests.resettable", FLAGGED_SCHEMA, "measurement_id", 3, location=f"{gen0}/table"
+    )
+    spark.createDataFrame([("a", 1, 2, 3, 1.0, 0.1, 0.2, 0.3, "N")], FLAGGED_SCHEMA).write.insertInto(table)
+    gen1 = generation(spark, root, reset=True)
+    keyed.hash_bucketed_table(
+        spark, "route_tests.resettable", FLAGGED_SCHEMA, "measurement_id", 3, reset=True, location=f"{gen1}/table"
+    )
+    assert spark.table(table).count() == 0
+    assert spark.read.parquet(f"{gen0}/table").count() == 1
