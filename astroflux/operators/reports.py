@@ -239,3 +239,22 @@ def approx_amplitude_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataF
         .where(F.col("q.n") > 0)
         .select("detector_id", "q.amplitude", "q.p50", "q.p99")
     )
+
+
+HOUR_MS = 3_600_000
+
+
+def anomaly_rate_by_detector_hour(fact: DataFrame, high: float = HIGH, low: float = LOW) -> DataFrame:
+    """Readings, anomalies and their share per detector per UTC hour of measurement time.
+
+    A detector whose hourly share climbs while others stay flat is drifting
+    into false positives.  The hour is NULL when the time is not finite.
+    """
+    t = F.col("measurement_time")
+    ok = is_finite(t) & (F.abs(t) <= F.lit(float(MAX_DAY_MS)))
+    hour = F.when(ok, F.timestamp_millis((F.floor(t / F.lit(float(HOUR_MS))) * F.lit(HOUR_MS)).cast("long")))
+    return (
+        fact.groupBy("detector_id", hour.alias("hour"))
+        .agg(*_counts(high, low))
+        .withColumn("anomaly_rate", F.col("anomalies") / F.col("readings"))
+    )

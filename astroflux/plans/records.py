@@ -114,6 +114,34 @@ def arrival_lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_lag(read_table(spark, data_dir, "reading_feed"))
 
 
+def replay_audit(records_df: DataFrame) -> DataFrame:
+    """Per topic: records, distinct lines, replays (repeats of an earlier line), ids and corrected ids.
+
+    The id is a line's first field; an id is corrected when it arrives with
+    two or more different lines.  Lines are counted per (topic, id, line) and
+    then per (topic, id), both map-side, so a hot id never gathers its raw
+    records in one task.
+    """
+    lines = records_df.where(F.col("value").isNotNull()).select(
+        "topic", records.decode_utf8("value").alias("line")
+    )
+    lines = lines.withColumn("id", F.get(records.split_line(F.col("line")), 0))
+    per_line = lines.groupBy("topic", "id", "line").agg(F.count(F.lit(1)).alias("n"))
+    per_id = per_line.groupBy("topic", "id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions"))
+    return per_id.groupBy("topic").agg(
+        F.sum("n").alias("records"),
+        F.sum("versions").alias("distinct_lines"),
+        (F.sum("n") - F.sum("versions")).alias("replays"),
+        F.count(F.lit(1)).alias("ids"),
+        F.count(F.when(F.col("versions") > 1, True)).alias("corrected_ids"),
+    )
+
+
+def feed_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many replayed lines and corrected ids each topic of the feed carries."""
+    return replay_audit(read_table(spark, data_dir, "reading_feed"))
+
+
 # --- reference SQL ----------------------------------------------------------------
 
 
@@ -208,3 +236,11 @@ u AS (SELECT topic, "partition", CASE WHEN isfinite(tm) THEN ts_ms - tm END AS l
 SELECT topic, "partition", count(*) AS records, count(lag) AS timed,
        count(*) FILTER (WHERE lag > 60000) AS late, max(lag) AS max_lag_ms
 FROM u GROUP BY ALL"""
+
+FEED_REPLAY_AUDIT_SQL = """
+WITH l AS (SELECT topic, decode(value) AS line FROM reading_feed WHERE value IS NOT NULL),
+i AS (SELECT topic, string_split(line, ',')[1] AS id, line FROM l),
+per_id AS (SELECT topic, id, count(*) AS n, count(DISTINCT line) AS versions FROM i GROUP BY topic, id)
+SELECT topic, sum(n) AS records, sum(versions) AS distinct_lines, sum(n) - sum(versions) AS replays,
+       count(*) AS ids, count(*) FILTER (WHERE versions > 1) AS corrected_ids
+FROM per_id GROUP BY topic"""

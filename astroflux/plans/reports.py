@@ -45,6 +45,20 @@ SELECT detector_id,
 FROM fact GROUP BY ALL"""
 
 
+def anomaly_rate_by_detector_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly anomaly share per detector, for spotting a drifting detector."""
+    return reports.anomaly_rate_by_detector_hour(conformed_fact(spark, data_dir))
+
+
+ANOMALY_RATE_BY_DETECTOR_HOUR_SQL = f"""
+WITH {CONFORMED_CTES}
+SELECT detector_id,
+       CASE WHEN isfinite(measurement_time) AND abs(measurement_time) <= {reports.MAX_DAY_MS}
+            THEN epoch_ms(CAST(floor(measurement_time / {reports.HOUR_MS}) * {reports.HOUR_MS} AS BIGINT)) END AS hour,
+       count(*) AS readings, sum({_HIT}) AS anomalies, sum({_HIT}) / count(*) AS anomaly_rate
+FROM fact GROUP BY ALL"""
+
+
 def anomalies_by_astrophysicist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined readings and anomalies per astrophysicist, with name and nationality."""
     return reports.anomalies_by_astrophysicist(conformed_fact(spark, data_dir), *conformed_dimensions(spark, data_dir))

@@ -15,6 +15,7 @@ CASES = [
     ("cell_table_view", jobs.cell_table_view, jobs.CELL_TABLE_VIEW_SQL),
     ("cell_state_snapshot", jobs.cell_state_snapshot, jobs.CELL_STATE_SNAPSHOT_SQL),
     ("arrival_lag_by_partition", jobs.arrival_lag_by_partition, jobs.ARRIVAL_LAG_BY_PARTITION_SQL),
+    ("feed_replay_audit", jobs.feed_replay_audit, jobs.FEED_REPLAY_AUDIT_SQL),
 ]
 
 

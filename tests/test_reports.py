@@ -7,6 +7,7 @@ from tests.helpers import assert_same_rows, duck_rows
 CASES = [
     ("anomalies_by_galaxy", reports.anomalies_by_galaxy, reports.ANOMALIES_BY_GALAXY_SQL),
     ("anomalies_by_detector_day", reports.anomalies_by_detector_day, reports.ANOMALIES_BY_DETECTOR_DAY_SQL),
+    ("anomaly_rate_by_detector_hour", reports.anomaly_rate_by_detector_hour, reports.ANOMALY_RATE_BY_DETECTOR_HOUR_SQL),
     ("anomalies_by_astrophysicist", reports.anomalies_by_astrophysicist, reports.ANOMALIES_BY_ASTROPHYSICIST_SQL),
     ("anomalies_by_galaxy_type", reports.anomalies_by_galaxy_type, reports.ANOMALIES_BY_GALAXY_TYPE_SQL),
     ("coincident_anomalies", reports.coincident_anomalies, reports.COINCIDENT_ANOMALIES_SQL),
