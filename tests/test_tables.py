@@ -146,3 +146,76 @@ def test_ingest_fact_cap(spark, small, tmp_path):
     assert len(rows) == 100
     source = norm_rows(spark.read.parquet(f"{small}/measurements.parquet").collect())
     assert all(source[r] >= n for r, n in norm_rows(rows).items())
+
+
+class FailingFact:
+    """A source whose fact table cannot be read (made up for the test)."""
+
+    def __init__(self, inner):
+        self.inner = inner
+
+    def table(self, name):
+        return self.inner.table(name)
+
+    def filtered(self, name, where=None, max_rows=None):
+        df = self.inner.filtered(name, where, max_rows)
+        return df.select(F.raise_error(F.lit("extract failed")).alias("x"), *df.columns)
+
+
+def test_load_and_transform_stops_at_first_failure(spark, small, tmp_path):
+    from astroflux.sources.relational import ParquetFolderSource
+
+    db = "refresh_tests"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    with pytest.raises(ingest.StepFailed, match="ingest_fact"):
+        ingest.load_and_transform(spark, FailingFact(ParquetFolderSource(spark, small)), str(tmp_path), db)
+    assert not spark.catalog.tableExists(f"{db}.detection_wide")
+    assert not spark.catalog.tableExists(f"{db}.measurements")
+
+
+def test_direct_import_all_strings(spark, small):
+    from astroflux.sources.relational import ParquetFolderSource
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS table_tests")
+    src = ParquetFolderSource(spark, small)
+    for _ in range(2):
+        out = ingest.jdbc_to_table(src, "galaxies", "table_tests.galaxies_text", all_strings=True)
+    assert {f.dataType.simpleString() for f in out.schema.fields} == {"string"}
+    typed = spark.read.parquet(f"{small}/galaxies.parquet")
+    assert out.count() == typed.count()
+    back = out.select(
+        F.col("galaxy_id").cast("int").alias("galaxy_id"),
+        "galaxy_name",
+        "galaxy_type",
+        *[F.col(c).cast("double").alias(c) for c in ("distance_ly", "absolute_magnitude", "apparent_magnitude")],
+        "galaxy_group",
+    )
+    assert norm_rows(back.collect()) == norm_rows(typed.collect())
+
+
+def test_external_table_reregister_keeps_files(spark, tmp_path):
+    from astroflux.schemas import FACT_WIRE_SCHEMA
+
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    # made-up extract lines: short, long, padded, 'null' and badly typed fields, a blank line
+    (folder / "part-1.txt").write_text(
+        "a|1|2|3|1700000000000|0.5|0.5|0.5\n"
+        "b| 4 |61\n"
+        "c|x|12.7|null|1.0E3|NaN|-1|7|extra\n"
+        "\n"
+        "null|5|6|7| 8 |0.1|0.2|0.3\r\n"
+    )
+    db = "external_tests"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    first = delimited.external_table(spark, f"{db}.extract", str(folder), FACT_WIRE_SCHEMA).collect()
+    again = delimited.external_table(spark, f"{db}.extract", str(folder), FACT_WIRE_SCHEMA).collect()
+    scan = delimited.delimited_scan(spark, str(folder), FACT_WIRE_SCHEMA).collect()
+    assert norm_rows(first) == norm_rows(again) == norm_rows(scan)
+    assert os.path.exists(folder / "part-1.txt")
+    rows = {r.measurement_id: r for r in scan}
+    assert len(scan) == 4
+    assert rows["b"].detector_id == 4 and rows["b"].galaxy_id == 61 and rows["b"].amplitude_1 is None
+    assert rows["c"].detector_id is None and rows["c"].galaxy_id is None and rows["c"].astrophysicist_id is None
+    assert rows["c"].measurement_time == 1000.0 and rows["c"].amplitude_3 == 7.0
+    assert rows["null"].measurement_time == 8.0 and rows["null"].amplitude_3 == 0.3
