@@ -186,3 +186,33 @@ def test_reset_starts_an_empty_table_and_keeps_old_files(spark, tmp_path):
     )
     assert spark.table(table).count() == 0
     assert spark.read.parquet(f"{gen0}/table").count() == 1
+
+
+def test_line_stream_reads_each_file_once_and_picks_up_new_files(spark, tmp_path):
+    from astroflux.streaming import archive
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up lines, including a blank line and a repeated line
+    for i in range(3):
+        (landing / f"f{i}.txt").write_text(f"x{i}\n\nsame\n")
+    state = str(tmp_path / "state")
+
+    def run():
+        stream = archive.line_stream(spark, str(landing), max_files=1)
+        q = (
+            stream.writeStream.format("parquet")
+            .option("path", f"{state}/out")
+            .option("checkpointLocation", f"{state}/ck")
+            .trigger(**AVAILABLE_NOW)
+            .start()
+        )
+        finish(q)
+        return q
+
+    first = run()
+    assert sum(1 for p in first.recentProgress if p["numInputRows"] > 0) == 3
+    (landing / "f9.txt").write_text("late\n")
+    run()
+    got = sorted(r.value for r in spark.read.parquet(f"{state}/out").collect())
+    assert got == sorted(["x0", "x1", "x2", "", "", "", "same", "same", "same", "late"])
