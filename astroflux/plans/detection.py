@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from astroflux import session
 from astroflux.operators import conform, detect, joins
-from astroflux.plans.reference_sql import CONFORMED_CTES, JOINED_CTE, WIDE_CTE, hit_sql
+from astroflux.plans.expected_sql import CONFORMED_CTES, JOINED_CTE, WIDE_CTE, hit_sql
 from astroflux.schemas import FACT_WIRE_COLUMNS
 from astroflux.sources import tables
 from astroflux.sources.catalog import read_table

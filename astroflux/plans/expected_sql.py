@@ -1,6 +1,6 @@
-"""Building blocks of the DuckDB reference queries that tests compare jobs with.
+"""Building blocks of the DuckDB statements of expected results that tests compare jobs with.
 
-The reference queries run over the raw input tables registered as views under
+The statements run over the raw input tables registered as views under
 their own names.  These fragments restate, in plain SQL, the conforming rules
 and the anomaly rule that the Spark jobs apply.
 """

@@ -13,7 +13,7 @@ from astroflux import session
 from astroflux.functions.text import is_finite, parse_double
 from astroflux.operators import cells as cell_ops
 from astroflux.operators import records
-from astroflux.plans.reference_sql import double_sql, hit_sql, int_sql, strip_sql
+from astroflux.plans.expected_sql import double_sql, hit_sql, int_sql, strip_sql
 from astroflux.functions.text import INT_PATTERN, NUMBER_PATTERN
 from astroflux.schemas import FACT_WIRE_COLUMNS
 from astroflux.sources import tables
@@ -142,7 +142,7 @@ def feed_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_audit(read_table(spark, data_dir, "reading_feed"))
 
 
-# --- reference SQL ----------------------------------------------------------------
+# --- expected results as SQL -------------------------------------------------------
 
 
 def _num_ok(x: str) -> str:

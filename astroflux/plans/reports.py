@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from astroflux.operators import audits, reports
 from astroflux.plans.detection import conformed_dimensions, conformed_fact, wide_rows
-from astroflux.plans.reference_sql import CONFORMED_CTES, JOINED_CTE, WIDE_CTE, hit_sql
+from astroflux.plans.expected_sql import CONFORMED_CTES, JOINED_CTE, WIDE_CTE, hit_sql
 from astroflux.schemas import FACT_WIRE_COLUMNS
 from astroflux.sources.catalog import read_table
 from astroflux.operators.conform import conform_measurements

@@ -18,7 +18,7 @@ from astroflux.operators import cells as cell_ops
 from astroflux.operators import records as rec
 from astroflux.plans.detection import conformed_dimensions
 from astroflux.plans.records import TEXT_REASON_SQL, TYPED_REASON_SQL
-from astroflux.plans.reference_sql import CONFORMED_CTES, double_sql, hit_sql, int_sql
+from astroflux.plans.expected_sql import CONFORMED_CTES, double_sql, hit_sql, int_sql
 from astroflux.schemas import CELL_SCHEMA, FACT_COLUMNS, FLAGGED_SCHEMA, TOPIC_RECORD_SCHEMA
 from astroflux.sources import tables, topics
 from astroflux.sources.catalog import stream_table
@@ -264,7 +264,7 @@ def stream_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     return read_batches(spark, f"{state}/preview", decoded.schema)
 
 
-# --- reference SQL ----------------------------------------------------------------
+# --- expected results as SQL -------------------------------------------------------
 
 
 _ARRIVAL_ASC = 'timestamp ASC, topic ASC, "partition" ASC, "offset" ASC'
