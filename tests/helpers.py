@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL, as multisets."""
+"""Comparison helpers: Spark results against DuckDB statements of expected results, as multisets."""
 
 from __future__ import annotations
 
