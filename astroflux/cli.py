@@ -21,7 +21,7 @@ from astroflux.streaming.control import generation
 
 
 def _spark() -> SparkSession:
-    return SparkSession.builder.appName("astroflux").getOrCreate()
+    return SparkSession.builder.appName("astroflux").config("spark.ui.enabled", "false").getOrCreate()
 
 
 def _jdbc_properties(args) -> dict:

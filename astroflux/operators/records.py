@@ -144,6 +144,14 @@ def parse_text(lines: DataFrame, line_col: str = "line", on_error: str = "fail",
     return _parse(lines, line_col, on_error, keep, text_reason, text_fields)
 
 
+def malformed_records(records_df: DataFrame) -> DataFrame:
+    """Topic records whose line fails the typed parse: topic, partition, offset, line and reason."""
+    lines = records_df.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", decode_utf8("value").alias("line")
+    )
+    return lines.withColumn("reason", typed_reason(F.col("line"))).where(F.col("reason").isNotNull())
+
+
 def text_anomaly_flag(df: DataFrame) -> DataFrame:
     """Append ``anomaly`` to text readings, reading the amplitudes as numbers."""
     from astroflux.functions.rule import anomaly_flag_column

@@ -73,18 +73,10 @@ def cell_state_snapshot(spark: SparkSession, data_dir: str, table: str | None =
     return spark.table(name)
 
 
-def malformed_lines(records_df: DataFrame) -> DataFrame:
-    """Topic records whose line fails the typed parse: position, line and reason."""
-    lines = records_df.where(F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", records.decode_utf8("value").alias("line")
-    )
-    return lines.withColumn("reason", records.typed_reason(F.col("line"))).where(F.col("reason").isNotNull())
-
-
 def malformed_line_quarantine(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write the feed's malformed records to their own quarantine table and read it back."""
     name = table or f"{session.scratch_database(spark, 'quarantine')}.quarantine"
-    tables.write_table(malformed_lines(read_table(spark, data_dir, "reading_feed")), name)
+    tables.write_table(records.malformed_records(read_table(spark, data_dir, "reading_feed")), name)
     return spark.table(name)
 
 

@@ -128,10 +128,10 @@ def stream_flagged_upsert(spark: SparkSession, data_dir: str, view: str = "flagg
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell puts applied as a stream; the current value of every cell (last write wins)."""
-    state = _state(spark, "keyed-upsert")
     puts = stream_table(spark, data_dir, "cell_puts", max_files=MAX_FILES_PER_TRIGGER).select(*CELL_SCHEMA.fieldNames())
-    finish(keyed.append_cells(puts, f"{state}/cells", f"{state}/checkpoint", AVAILABLE_NOW))
-    return keyed.cell_state(spark, f"{state}/cells")
+    query, cells = keyed.keyed_upsert(spark, puts, session.scratch_dir(spark, "keyed-upsert"), reset=True, trigger=AVAILABLE_NOW)
+    finish(query)
+    return keyed.cell_state(spark, cells)
 
 
 # --- insert route ---------------------------------------------------------------

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from astroflux.operators.cells import current_cells
 from astroflux.sources.tables import checked_name
-from astroflux.streaming.control import DEFAULT_TRIGGER
+from astroflux.streaming.control import DEFAULT_TRIGGER, generation
 
 # Columns that give the arrival order of topic records.
 ARRIVAL_ORDER = ["timestamp", "topic", "partition", "offset"]
@@ -39,6 +39,20 @@ def append_cells(cells: DataFrame, path: str, checkpoint: str, trigger: dict | N
     )
 
 
+def keyed_upsert(
+    spark: SparkSession, puts: DataFrame, state_root: str, reset: bool = False, trigger: dict | None = None
+) -> tuple[StreamingQuery, str]:
+    """Apply a stream of cell puts under ``state_root``; return the query and the cells folder.
+
+    The puts and the checkpoint live in the route's current state generation;
+    ``reset`` starts a new, empty generation.  Read the current state with
+    :func:`cell_state` on the returned folder.
+    """
+    state = generation(spark, state_root, reset=reset)
+    query = append_cells(puts, f"{state}/cells", f"{state}/checkpoint", trigger)
+    return query, f"{state}/cells"
+
+
 def cell_state(spark: SparkSession, path: str) -> DataFrame:
     """Current value of every cell appended under ``path``: the put with the largest seq."""
     return current_cells(spark.read.parquet(path))

@@ -60,6 +60,18 @@ def _rejects(rejected: DataFrame) -> DataFrame:
     return rejected.select(*REJECT_SCHEMA.fieldNames())
 
 
+def malformed_quarantine(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every record whose line fails the typed parse, with its position and reason."""
+    return (
+        rec.malformed_records(records)
+        .writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
+
+
 # --- flagged upsert -------------------------------------------------------------
 
 

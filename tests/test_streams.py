@@ -216,3 +216,27 @@ def test_line_stream_reads_each_file_once_and_picks_up_new_files(spark, tmp_path
     run()
     got = sorted(r.value for r in spark.read.parquet(f"{state}/out").collect())
     assert got == sorted(["x0", "x1", "x2", "", "", "", "same", "same", "same", "late"])
+
+
+def test_quarantine_stream_matches_batch(spark, small, split_feed, tmp_path):
+    from astroflux.plans import records as record_jobs
+
+    state = str(tmp_path)
+    finish(routes.malformed_quarantine(_records(spark, split_feed), f"{state}/q", f"{state}/ck", AVAILABLE_NOW))
+    assert_same_rows(spark.read.parquet(f"{state}/q"), record_jobs.MALFORMED_LINE_QUARANTINE_SQL, small)
+
+
+def test_keyed_upsert_reset_starts_empty(spark, small, tmp_path):
+    # made-up puts for one row key
+    _cells(spark, [("a", "cf1", "v", "1", 1), ("a", "cf1", "v", "2", 2)]).write.parquet(str(tmp_path / "puts"))
+    puts = spark.readStream.schema(CELL_SCHEMA).parquet(str(tmp_path / "puts"))
+    q, first = keyed.keyed_upsert(spark, puts, str(tmp_path / "state"), trigger=AVAILABLE_NOW)
+    finish(q)
+    q, again = keyed.keyed_upsert(spark, puts, str(tmp_path / "state"), trigger=AVAILABLE_NOW)
+    finish(q)
+    assert again == first and spark.read.parquet(first).count() == 2
+    q, second = keyed.keyed_upsert(spark, puts, str(tmp_path / "state"), reset=True, trigger=AVAILABLE_NOW)
+    assert second != first
+    finish(q)
+    assert [tuple(r) for r in keyed.cell_state(spark, second).collect()] == [("a", "cf1", "v", "2")]
+    assert spark.read.parquet(first).count() == 2
