@@ -15,7 +15,8 @@ INT_PATTERN = r"^[+-]?[0-9]+$"
 # A number: decimal or exponent form with optional sign, NaN, or a signed Infinity.
 NUMBER_PATTERN = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
 
-_OUTER_SPACE = r"^\s+|\s+$"
+# White space removed around numbers: space, tab, LF, CR, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c) -> Column:
@@ -23,8 +24,8 @@ def _col(c) -> Column:
 
 
 def strip_spaces(c) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, CR, LF)."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    """Remove leading and trailing white space (spaces, tabs, CR, LF, FF, VT)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_int(c, strip: bool = True) -> Column:

@@ -59,21 +59,25 @@ def _int_ok(s: Column) -> Column:
     return F.coalesce(s.rlike(INT_PATTERN) & s.try_cast("int").isNotNull(), F.lit(False))
 
 
-def _number_ok(s: Column) -> Column:
-    t = strip_spaces(s)
+def _number_ok(s: Column, stripped: bool = False) -> Column:
+    t = s if stripped else strip_spaces(s)
     return F.coalesce(t.rlike(NUMBER_PATTERN), F.lit(False))
 
 
-def typed_reason(line: Column, fields: Column | None = None) -> Column:
-    """Why a line fails the typed parse (NULL when it passes)."""
+def _stripped(fields: Column, i: int, strips: dict | None) -> Column:
+    return strips[i] if strips and i in strips else strip_spaces(_field(fields, i))
+
+
+def typed_reason(line: Column, fields: Column | None = None, strips: dict | None = None) -> Column:
+    """Why a line fails the typed parse (NULL when it passes).
+
+    ``strips`` may hold already-stripped fields by index, to avoid stripping twice.
+    """
     fields = split_line(line) if fields is None else fields
-    keys_ok = None
-    for i in range(1, 4):
-        ok = _int_ok(_field(fields, i))
-        keys_ok = ok if keys_ok is None else keys_ok & ok
+    keys_ok = _int_ok(_field(fields, 1)) & _int_ok(_field(fields, 2)) & _int_ok(_field(fields, 3))
     numbers_ok = None
     for i in range(4, 8):
-        ok = _number_ok(_field(fields, i))
+        ok = _number_ok(_stripped(fields, i, strips), stripped=True)
         numbers_ok = ok if numbers_ok is None else numbers_ok & ok
     return (
         F.when(F.size(fields) < WIRE_FIELDS, F.lit(TOO_FEW_FIELDS))
@@ -82,25 +86,32 @@ def typed_reason(line: Column, fields: Column | None = None) -> Column:
     )
 
 
-def text_reason(line: Column, fields: Column | None = None) -> Column:
+def text_reason(line: Column, fields: Column | None = None, strips: dict | None = None) -> Column:
     """Why a line fails the text parse (NULL when it passes): only amplitudes are checked."""
     fields = split_line(line) if fields is None else fields
-    amps_ok = _number_ok(_field(fields, 5)) & _number_ok(_field(fields, 6)) & _number_ok(_field(fields, 7))
+    amps_ok = None
+    for i in range(5, 8):
+        ok = _number_ok(_stripped(fields, i, strips), stripped=True)
+        amps_ok = ok if amps_ok is None else amps_ok & ok
     return F.when(F.size(fields) < WIRE_FIELDS, F.lit(TOO_FEW_FIELDS)).when(~amps_ok, F.lit(BAD_NUMBER))
 
 
-def typed_fields(line: Column, fields: Column | None = None) -> list[Column]:
+def typed_fields(line: Column, fields: Column | None = None, strips: dict | None = None) -> list[Column]:
     """The eight typed columns of a line that passed :func:`typed_reason`."""
     fields = split_line(line) if fields is None else fields
     out = [_field(fields, 0).alias("measurement_id")]
     for i, name in enumerate(_KEY_FIELDS, start=1):
         out.append(_field(fields, i).try_cast("int").alias(name))
     for i, name in enumerate(_MEASURE_FIELDS, start=4):
-        out.append(parse_double(_field(fields, i)).alias(name))
+        if strips and i in strips:
+            # the line passed the grammar check, so the stripped field is a number
+            out.append(strips[i].try_cast("double").alias(name))
+        else:
+            out.append(parse_double(_field(fields, i)).alias(name))
     return out
 
 
-def text_fields(line: Column, fields: Column | None = None) -> list[Column]:
+def text_fields(line: Column, fields: Column | None = None, strips: dict | None = None) -> list[Column]:
     """The eight fields of a line as written."""
     fields = split_line(line) if fields is None else fields
     return [_field(fields, i).alias(name) for i, name in enumerate(FACT_WIRE_COLUMNS)]
@@ -116,16 +127,23 @@ def _checked(lines: DataFrame, reason: Column, on_error: str) -> DataFrame:
     return with_reason
 
 
+_STRIPPED = range(4, 8)
+
+
 def _split_once(lines: DataFrame, line_col: str) -> DataFrame:
-    # the split array is projected once and referenced by every check and field
-    return lines.withColumn("_line", F.col(line_col)).withColumn("_fields", split_line(F.col(line_col)))
+    # the split array and the stripped numeric fields are projected once and
+    # referenced by every check and field
+    split = lines.withColumn("_line", F.col(line_col)).withColumn("_fields", split_line(F.col(line_col)))
+    return split.select("*", *[strip_spaces(_field(F.col("_fields"), i)).alias(f"_s{i}") for i in _STRIPPED])
 
 
 def _parse(lines, line_col, on_error, keep, reason_fn, fields_fn):
     split = _split_once(lines, line_col)
-    checked = _checked(split, reason_fn(F.col("_line"), F.col("_fields")), on_error)
-    accepted = checked.where(F.col("reason").isNull()).select(*fields_fn(F.col("_line"), F.col("_fields")), *keep)
-    rejected = checked.where(F.col("reason").isNotNull()).drop("_line", "_fields")
+    strips = {i: F.col(f"_s{i}") for i in _STRIPPED}
+    helpers = ["_line", "_fields"] + [f"_s{i}" for i in _STRIPPED]
+    checked = _checked(split, reason_fn(F.col("_line"), F.col("_fields"), strips), on_error)
+    accepted = checked.where(F.col("reason").isNull()).select(*fields_fn(F.col("_line"), F.col("_fields"), strips), *keep)
+    rejected = checked.where(F.col("reason").isNotNull()).drop(*helpers)
     return accepted, rejected
 
 
