@@ -21,36 +21,56 @@ def orphan_key_audit(
 ) -> DataFrame:
     """Fact rows the star join drops, per (dimension, key value) with the reason.
 
-    One pass over the fact: each row contributes its three keys, which are
-    counted map-side; the small per-key counts are then anti-joined to the
-    union of dimension keys.  A NULL key never matches and is reported as
-    'null_key', an unmatched one as 'no_match'.
+    The fact is first counted per key combination (map-side, to a few
+    thousand rows at any scale); only those counts are split into one row per
+    dimension and anti-joined to the union of dimension keys.  A NULL key never
+    matches and is reported as 'null_key', an unmatched one as 'no_match'.
     """
-    keys = F.explode(
-        F.array(*[F.struct(F.lit(dim).alias("dimension"), F.col(key).alias("key_value")) for dim, key in DIMENSION_KEYS])
+    keys = [key for _, key in DIMENSION_KEYS]
+    combos = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    per_dim = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(dim).alias("dimension"), F.col(key).alias("key_value"), F.col("rows").alias("rows"))
+                for dim, key in DIMENSION_KEYS
+            ]
+        )
     )
-    counts = fact.select(keys.alias("k")).groupBy("k.dimension", "k.key_value").agg(F.count(F.lit(1)).alias("rows"))
+    split = combos.select(per_dim.alias("k")).select("k.dimension", "k.key_value", "k.rows")
     known = None
     for (dim, key), table in zip(DIMENSION_KEYS, (galaxies, detectors, astrophysicists)):
         part = table.where(F.col(key).isNotNull()).select(F.lit(dim).alias("dimension"), F.col(key).alias("key_value"))
         known = part if known is None else known.unionByName(part)
     known = bounded_broadcast(known.distinct(), max_broadcast_rows)
-    bad = counts.join(known, on=["dimension", "key_value"], how="left_anti")
+    bad = split.join(known, on=["dimension", "key_value"], how="left_anti")
     reason = F.when(F.col("key_value").isNull(), F.lit("null_key")).otherwise(F.lit("no_match"))
-    return bad.select("dimension", "key_value", reason.alias("reason"), "rows")
+    return bad.groupBy("dimension", "key_value").agg(F.sum("rows").alias("rows")).select(
+        "dimension", "key_value", reason.alias("reason"), "rows"
+    )
 
 
-def duplicate_measurement_audit(fact: DataFrame) -> DataFrame:
+def duplicate_measurement_audit(fact: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Ids present in two or more rows: row count, distinct versions and whether they conflict.
 
-    Rows are first collapsed to distinct versions (all columns, NULL = NULL,
-    NaN = NaN), then counted per id.  Both steps aggregate map-side, so an id
-    with a huge number of copies never concentrates its raw rows in one task.
+    Rows are first counted per 64-bit hash of the id, which shuffles eight
+    bytes per row instead of the id text.  The hashes seen twice or more are
+    checkpointed to the shared checkpoint folder (cutting the lineage and
+    giving an exact size); when a bounded count proves them small they are
+    broadcast, so the fact's rows are filtered map-side and never shuffled,
+    otherwise a shuffle join is used.  Only those rows are then collapsed to
+    distinct versions (all columns, NULL = NULL, NaN = NaN) and counted per id;
+    an id that only shared its hash with another is dropped by the final
+    ``rows >= 2``, so the result is exact.  Every aggregation is partial
+    map-side, so an id with a huge number of copies never concentrates its raw
+    rows in one task.
     """
-    versions = fact.where(F.col("measurement_id").isNotNull()).groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("n"))
-    per_id = versions.groupBy("measurement_id").agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions")
-    )
+    with_id = fact.where(F.col("measurement_id").isNotNull()).withColumn("_h", F.xxhash64("measurement_id"))
+    repeated = (
+        with_id.groupBy("_h").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= 2).select("_h")
+    ).checkpoint(eager=True)
+    candidates = with_id.join(bounded_broadcast(repeated, max_broadcast_rows), on="_h", how="left_semi").drop("_h")
+    versions = candidates.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_id = versions.groupBy("measurement_id").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
     return per_id.where(F.col("rows") >= 2).withColumn("conflict", F.col("versions") > 1)
 
 

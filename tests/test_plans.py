@@ -106,3 +106,31 @@ def test_gaps_match_brute_force(spark):
             if b - a > 3.6e6:
                 want[(d, a)] = b
     assert got == want
+
+
+def test_duplicate_audit_correct_with_a_hot_id(spark):
+    from astroflux.operators.audits import duplicate_measurement_audit
+
+    # made-up readings: one id holds a third of the rows in three versions, NaN copies compare equal
+    rows = []
+    for i in range(600):
+        if i % 3 == 0:
+            rows.append(("hot", 1, 2, 3, 1.0, float("nan") if i % 2 else 0.5, 0.1 * (i % 9 == 0), 0.2, ))
+        elif i % 7 == 0:
+            rows.append((f"twice{i % 5}", 1, 2, 3, 2.0, 0.5, 0.5, 0.5))
+        else:
+            rows.append((f"once{i}", 1, 2, 3, 3.0, 0.5, 0.5, 0.5))
+    rows.append((None, 1, 2, 3, 3.0, 0.5, 0.5, 0.5))
+    rows.append((None, 1, 2, 3, 3.0, 0.5, 0.5, 0.5))
+    from astroflux.schemas import FACT_WIRE_SCHEMA
+
+    df = spark.createDataFrame(rows, FACT_WIRE_SCHEMA)
+    got = {r.measurement_id: (r.rows, r.versions, r.conflict) for r in duplicate_measurement_audit(df).collect()}
+    from tests.helpers import norm_value
+
+    per_id = {}
+    for r in rows:
+        if r[0] is not None:
+            per_id.setdefault(r[0], []).append(tuple(norm_value(v) for v in r))
+    want = {k: (len(v), len(set(v)), len(set(v)) > 1) for k, v in per_id.items() if len(v) >= 2}
+    assert got == want
