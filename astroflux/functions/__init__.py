@@ -1,6 +1,6 @@
 """Column expressions shared by batch and streaming jobs."""
 
-from astroflux.functions.rule import HIGH, LOW, anomaly_flag_column, is_anomalous
+from astroflux.functions.rule import HIGH, LOW, anomaly_condition, anomaly_flag_column, is_anomalous
 from astroflux.functions.text import (
     INT_PATTERN,
     NUMBER_PATTERN,
@@ -15,6 +15,7 @@ __all__ = [
     "LOW",
     "INT_PATTERN",
     "NUMBER_PATTERN",
+    "anomaly_condition",
     "anomaly_flag_column",
     "is_anomalous",
     "is_finite",

@@ -19,13 +19,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def anomaly_condition(
+    a1="amplitude_1", a2="amplitude_2", a3="amplitude_3", high: float = HIGH, low: float = LOW
+) -> Column:
+    """The rule as a filter condition: NULL when an amplitude is NULL, which a filter treats as false.
+
+    Unlike :func:`is_anomalous` it is a bare conjunction of comparisons, so the
+    comparisons reach the Parquet scan as pushed filters.
+    """
+    a1, a2, a3 = _col(a1), _col(a2), _col(a3)
+    return (a1 > F.lit(high)) & (a3 > F.lit(high)) & (a2 < F.lit(low)) & ~F.isnan(a1) & ~F.isnan(a3)
+
+
 def is_anomalous(
     a1="amplitude_1", a2="amplitude_2", a3="amplitude_3", high: float = HIGH, low: float = LOW
 ) -> Column:
     """Boolean column, never NULL: does the row meet the anomaly rule?"""
-    a1, a2, a3 = _col(a1), _col(a2), _col(a3)
-    rule = (a1 > F.lit(high)) & (a3 > F.lit(high)) & (a2 < F.lit(low)) & ~F.isnan(a1) & ~F.isnan(a3)
-    return F.coalesce(rule, F.lit(False))
+    return F.coalesce(anomaly_condition(a1, a2, a3, high, low), F.lit(False))
 
 
 def anomaly_flag_column(

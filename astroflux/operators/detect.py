@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from astroflux.functions.rule import HIGH, LOW, anomaly_flag_column, is_anomalous
+from astroflux.functions.rule import HIGH, LOW, anomaly_condition, anomaly_flag_column
 
 
 def detect_filter(fact: DataFrame, high: float = HIGH, low: float = LOW) -> DataFrame:
@@ -12,7 +12,7 @@ def detect_filter(fact: DataFrame, high: float = HIGH, low: float = LOW) -> Data
     stay as often as they occur.  The comparisons reach the Parquet scan as
     pushed filters.
     """
-    return fact.where(is_anomalous(high=high, low=low))
+    return fact.where(anomaly_condition(high=high, low=low))
 
 
 def anomaly_flag(df: DataFrame, high: float = HIGH, low: float = LOW) -> DataFrame:

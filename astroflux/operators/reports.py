@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from astroflux.functions.rule import HIGH, LOW, is_anomalous
+from astroflux.functions.rule import HIGH, LOW, anomaly_condition, is_anomalous
 from astroflux.functions.text import is_finite, strip_spaces
 from astroflux.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, join_dimensions
 from astroflux.schemas import AMPLITUDES, FACT_WIRE_COLUMNS
@@ -108,7 +108,7 @@ def coincident_anomalies(
     """
     w = float(window_ms)
     cand = fact.where(
-        is_anomalous(high=high, low=low)
+        anomaly_condition(high=high, low=low)
         & F.col("measurement_id").isNotNull()
         & F.col("galaxy_id").isNotNull()
         & F.col("detector_id").isNotNull()
