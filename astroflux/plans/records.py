@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from astroflux import session
-from astroflux.functions.text import is_finite, parse_double
+from astroflux.functions.text import INT_PATTERN, NUMBER_PATTERN, is_finite, parse_double
 from astroflux.operators import cells as cell_ops
 from astroflux.operators import records
-from astroflux.plans.expected_sql import double_sql, hit_sql, int_sql, strip_sql
-from astroflux.functions.text import INT_PATTERN, NUMBER_PATTERN
+from astroflux.plans.expected_sql import double_sql, int_sql, strip_sql
 from astroflux.schemas import FACT_WIRE_COLUMNS
 from astroflux.sources import tables
 from astroflux.sources.catalog import read_table

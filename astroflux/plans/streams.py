@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from astroflux import session
-from astroflux.operators import cells as cell_ops
 from astroflux.operators import records as rec
 from astroflux.plans.detection import conformed_dimensions
 from astroflux.plans.records import TEXT_REASON_SQL, TYPED_REASON_SQL
