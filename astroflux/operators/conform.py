@@ -62,8 +62,11 @@ def conform_astrophysicists(stage: DataFrame) -> DataFrame:
 def conform_measurements(stage: DataFrame) -> DataFrame:
     """Keys to int, time and amplitudes to double, galaxy_id moved last.
 
-    The staged fact is in wire order (measurement_id, detector_id, galaxy_id,
-    astrophysicist_id, time, amplitudes); ids are copied exactly.
+    Columns are taken by name when the stage has all eight, else by position
+    in wire order (measurement_id, detector_id, galaxy_id, astrophysicist_id,
+    time, amplitudes); ids are copied exactly.
     """
+    if set(FACT_WIRE_SCHEMA.fieldNames()) <= set(stage.columns):
+        stage = stage.select(*FACT_WIRE_SCHEMA.fieldNames())
     typed = conform_by_position(stage, FACT_WIRE_SCHEMA)
     return typed.select(*FACT_COLUMNS)
