@@ -72,6 +72,14 @@ def cmd_stream_flagged_upsert(args) -> None:
     q.awaitTermination()
 
 
+def cmd_compact_cells(args) -> None:
+    from astroflux.plans.streams import UPSERT_CELL_SCHEMA
+
+    spark = _spark()
+    state = generation(spark, args.state)
+    keyed.compact_cells(spark, f"{state}/cells", f"{state}/checkpoint", f"{state}/snapshots", UPSERT_CELL_SCHEMA)
+
+
 def cmd_stream_raw_to_files(args) -> None:
     spark = _spark()
     state = generation(spark, args.state, reset=args.reset)
@@ -118,6 +126,10 @@ def main(argv=None) -> None:
             p.add_argument("--buckets", type=int, default=3)
         p.set_defaults(fn=fn)
 
+    p = sub.add_parser("compact-cells", help="fold committed upsert batches into a new cell snapshot")
+    p.add_argument("--state", required=True, help="state folder of the upsert stream")
+    p.set_defaults(fn=cmd_compact_cells)
+
     p = sub.add_parser("stream-raw-to-files", help="archive lines dropped in a landing folder")
     p.add_argument("--landing", required=True)
     p.add_argument("--archive", required=True)

@@ -10,6 +10,7 @@ removes them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,11 +53,40 @@ def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -
     df.write.mode("overwrite").format(fmt).save(f"{base.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
-    """All micro-batch outputs under ``base`` (empty with ``schema`` when none exist yet)."""
+def numbered_children(spark: SparkSession, base: str, prefix: str) -> list[int]:
+    """Numbers N of the sub-folders (or files) named ``<prefix>N`` directly under ``base``."""
+    fs, p = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
+    """Ids of the micro-batches a streaming query has committed, from its checkpoint."""
+    return numbered_children(spark, f"{checkpoint.rstrip('/')}/commits", "")
+
+
+def read_batches(
+    spark: SparkSession, base: str, schema: T.StructType, after: int | None = None, upto: int | None = None
+) -> DataFrame:
+    """Micro-batch outputs under ``base``, optionally only batch ids in (after, upto].
+
+    Empty (with ``schema``) when none exist yet.  The batch-id bounds prune
+    folders at planning time.
+    """
     if not path_exists(spark, base):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", base).parquet(f"{base.rstrip('/')}/batch_id=*")
+    with_id = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    df = spark.read.schema(with_id).option("basePath", base).parquet(f"{base.rstrip('/')}/batch_id=*")
+    if after is not None:
+        df = df.where(F.col("batch_id") > F.lit(after))
+    if upto is not None:
+        df = df.where(F.col("batch_id") <= F.lit(upto))
     return df.select(*schema.fieldNames())
 
 

@@ -22,7 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from astroflux.operators.cells import current_cells
 from astroflux.sources.tables import checked_name
-from astroflux.streaming.control import DEFAULT_TRIGGER, generation
+from astroflux.streaming.control import (
+    DEFAULT_TRIGGER,
+    committed_batches,
+    generation,
+    numbered_children,
+    read_batches,
+)
 
 # Columns that give the arrival order of topic records.
 ARRIVAL_ORDER = ["timestamp", "topic", "partition", "offset"]
@@ -153,3 +159,49 @@ def measurement_lookup(spark: SparkSession, table: str, ids, key: str = "measure
         return df.join(ids.select(key).distinct(), on=key, how="left_semi")
     wanted = sorted({i for i in ids if i is not None})
     return df.where(F.col(key).isin(wanted))
+
+
+# --- compaction of appended cells ---------------------------------------------------
+
+
+def latest_puts(cells: DataFrame) -> DataFrame:
+    """The put with the largest ``seq`` per cell, keeping its ``seq`` so results can be merged again."""
+    best = cells.groupBy("row_key", "family", "qualifier").agg(F.max(F.struct("seq", "value")).alias("m"))
+    return best.select("row_key", "family", "qualifier", F.col("m.value").alias("value"), F.col("m.seq").alias("seq"))
+
+
+def compact_cells(
+    spark: SparkSession, cells_path: str, checkpoint: str, snapshot_root: str, schema: T.StructType
+) -> int | None:
+    """Fold the committed micro-batches of a cell stream into a new snapshot of current cells.
+
+    The snapshot ``snapshot_root/upto=N`` holds the last put per cell over all
+    batches up to N, merged from the previous snapshot and the batches after
+    it.  Only batches the streaming query has committed are folded, so a
+    batch being written or replayed is never included.  Each snapshot goes to
+    a new folder; readers switch to it once it exists.  Returns N, or None
+    when nothing new was committed.
+    """
+    committed = committed_batches(spark, checkpoint)
+    if not committed:
+        return None
+    upto = committed[-1]
+    previous = numbered_children(spark, snapshot_root, "upto=")
+    done = previous[-1] if previous else None
+    if done is not None and done >= upto:
+        return done
+    new = read_batches(spark, cells_path, schema, after=done, upto=upto)
+    if done is not None:
+        new = spark.read.schema(schema).parquet(f"{snapshot_root.rstrip('/')}/upto={done}").unionByName(new)
+    latest_puts(new).select(*schema.fieldNames()).write.parquet(f"{snapshot_root.rstrip('/')}/upto={upto}")
+    return upto
+
+
+def cells_with_snapshot(spark: SparkSession, cells_path: str, snapshot_root: str, schema: T.StructType) -> DataFrame:
+    """The latest snapshot plus the cells of every batch after it: all a reader needs to resolve."""
+    previous = numbered_children(spark, snapshot_root, "upto=")
+    if not previous:
+        return read_batches(spark, cells_path, schema)
+    done = previous[-1]
+    base = spark.read.schema(schema).parquet(f"{snapshot_root.rstrip('/')}/upto={done}")
+    return base.unionByName(read_batches(spark, cells_path, schema, after=done))

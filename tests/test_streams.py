@@ -239,3 +239,26 @@ def test_keyed_upsert_reset_starts_empty(spark, small, tmp_path):
     finish(q)
     assert [tuple(r) for r in keyed.cell_state(spark, second).collect()] == [("a", "cf1", "v", "2")]
     assert spark.read.parquet(first).count() == 2
+
+
+def test_compacted_cells_serve_the_same_rows(spark, small, split_feed, tmp_path):
+    state = str(tmp_path)
+    files = sorted(f for f in os.listdir(split_feed) if f.endswith(".parquet"))
+    first_half = tmp_path / "feed"
+    first_half.mkdir()
+    # feed the first three files, compact, then the rest
+    for name in files[:3]:
+        os.symlink(os.path.join(split_feed, name), first_half / name)
+    src = lambda: spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(first_half))
+    finish(routes.flagged_upsert(src(), f"{state}/cells", f"{state}/rej", f"{state}/ck", AVAILABLE_NOW))
+    upto = keyed.compact_cells(spark, f"{state}/cells", f"{state}/ck", f"{state}/snap", streams.UPSERT_CELL_SCHEMA)
+    assert upto is not None
+    for name in files[3:]:
+        os.symlink(os.path.join(split_feed, name), first_half / name)
+    finish(routes.flagged_upsert(src(), f"{state}/cells", f"{state}/rej", f"{state}/ck", AVAILABLE_NOW))
+    cells = keyed.cells_with_snapshot(spark, f"{state}/cells", f"{state}/snap", streams.UPSERT_CELL_SCHEMA)
+    assert_same_rows(routes.serve_cells(spark, cells, "compacted_view"), streams.STREAM_FLAGGED_UPSERT_SQL, small)
+    again = keyed.compact_cells(spark, f"{state}/cells", f"{state}/ck", f"{state}/snap", streams.UPSERT_CELL_SCHEMA)
+    assert again > upto
+    cells = keyed.cells_with_snapshot(spark, f"{state}/cells", f"{state}/snap", streams.UPSERT_CELL_SCHEMA)
+    assert_same_rows(routes.serve_cells(spark, cells, "compacted_view"), streams.STREAM_FLAGGED_UPSERT_SQL, small)
