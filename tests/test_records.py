@@ -25,6 +25,7 @@ def test_matches_expected_sql(spark, small, odd, name, job, sql):
         assert_same_rows(job(spark, folder), sql, folder)
 
 
+# made-up reading lines for the test: (line, typed-parse flag or None if rejected, text-parse flag)
 LINES = [
     ("a,1,2,3,1700000000000,0.999,4.0E-4,0.999", "Y", "Y"),
     ("b,1,2,3,1700000000000,0.5,0.5,0.5,extra", "N", "N"),
