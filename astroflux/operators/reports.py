@@ -149,23 +149,26 @@ def coincident_anomalies(
     )
 
 
-def detector_gaps(fact: DataFrame, gap_ms: float = 3_600_000.0) -> DataFrame:
-    """Periods longer than ``gap_ms`` in which a detector recorded no reading.
+def time_bucket_summary(fact: DataFrame, gap_ms: float = 3_600_000.0) -> DataFrame:
+    """Earliest and latest finite time per (detector_id, bucket of width ``gap_ms``).
 
-    With time cut into buckets of width ``gap_ms``, two consecutive readings
-    more than ``gap_ms`` apart can never share a bucket, so every such gap runs
-    from the latest time of one non-empty bucket to the earliest time of the
-    detector's next non-empty bucket.  Only the per-bucket min/max summary is
-    ordered, never the readings themselves.
+    Summaries of different parts of the data merge by taking the min of the
+    minima and the max of the maxima, so they can be built per batch.
     """
     g = float(gap_ms)
     valid = fact.where(F.col("detector_id").isNotNull() & is_finite("measurement_time"))
-    per_bucket = valid.groupBy("detector_id", F.floor(F.col("measurement_time") / F.lit(g)).alias("bucket")).agg(
+    return valid.groupBy("detector_id", F.floor(F.col("measurement_time") / F.lit(g)).alias("bucket")).agg(
         F.min("measurement_time").alias("t_min"), F.max("measurement_time").alias("t_max")
     )
+
+
+def gaps_from_summary(summary: DataFrame, gap_ms: float = 3_600_000.0) -> DataFrame:
+    """Gaps longer than ``gap_ms`` from (possibly partial, repeated) bucket summaries."""
+    g = float(gap_ms)
+    merged = summary.groupBy("detector_id", "bucket").agg(F.min("t_min").alias("t_min"), F.max("t_max").alias("t_max"))
     following = F.lead("t_min").over(Window.partitionBy("detector_id").orderBy("bucket"))
     return (
-        per_bucket.withColumn("next_min", following)
+        merged.withColumn("next_min", following)
         .where(F.col("next_min") - F.col("t_max") > F.lit(g))
         .select(
             "detector_id",
@@ -176,6 +179,19 @@ def detector_gaps(fact: DataFrame, gap_ms: float = 3_600_000.0) -> DataFrame:
     )
 
 
+def detector_gaps(fact: DataFrame, gap_ms: float = 3_600_000.0) -> DataFrame:
+    """Periods longer than ``gap_ms`` in which a detector recorded no reading.
+
+    With time cut into buckets of width ``gap_ms``, two consecutive readings
+    more than ``gap_ms`` apart can never share a bucket, so every such gap runs
+    from the latest time of one non-empty bucket to the earliest time of the
+    detector's next non-empty bucket.  Only the per-bucket min/max summary is
+    ordered, never the readings: its size is detectors times the time span
+    over ``gap_ms``, which does not grow with the number of readings.
+    """
+    return gaps_from_summary(time_bucket_summary(fact, gap_ms), gap_ms)
+
+
 def latest_reading_per_detector(fact: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Each detector's reading with the greatest measurement_time (ties: smallest id, NULL last).
 

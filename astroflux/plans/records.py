@@ -161,8 +161,8 @@ TEXT_REASON_SQL = (
 
 PARSE_TYPED_SQL = f"""
 WITH {_SPLIT_LINES}
-SELECT f[1] AS measurement_id, CAST(f[2] AS INTEGER) AS detector_id, CAST(f[3] AS INTEGER) AS galaxy_id,
-       CAST(f[4] AS INTEGER) AS astrophysicist_id, {double_sql('f[5]')} AS measurement_time,
+SELECT f[1] AS measurement_id, TRY_CAST(f[2] AS INTEGER) AS detector_id, TRY_CAST(f[3] AS INTEGER) AS galaxy_id,
+       TRY_CAST(f[4] AS INTEGER) AS astrophysicist_id, {double_sql('f[5]')} AS measurement_time,
        {double_sql('f[6]')} AS amplitude_1, {double_sql('f[7]')} AS amplitude_2, {double_sql('f[8]')} AS amplitude_3
 FROM s WHERE ({TYPED_REASON_SQL}) IS NULL"""
 

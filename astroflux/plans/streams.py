@@ -243,6 +243,19 @@ def stream_anomaly_minute_counts(spark: SparkSession, data_dir: str) -> DataFram
     return routes.current_minute_counts(read_batches(spark, f"{state}/deltas", routes.MINUTE_COUNT_SCHEMA))
 
 
+def stream_detector_gaps(spark: SparkSession, data_dir: str, gap_ms: float = 3_600_000.0) -> DataFrame:
+    """Silences over one hour per detector on the topic stream, from per-batch time summaries."""
+    from astroflux.operators.reports import gaps_from_summary
+
+    state = _state(spark, "detector-gaps")
+    finish(
+        routes.detector_time_summaries(
+            feed_records(spark, data_dir), f"{state}/summaries", f"{state}/checkpoint", gap_ms, AVAILABLE_NOW
+        )
+    )
+    return gaps_from_summary(read_batches(spark, f"{state}/summaries", routes.TIME_SUMMARY_SCHEMA), gap_ms)
+
+
 def stream_enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parsed, flagged reading enriched with dimension names as it arrives."""
     state = _state(spark, "enriched")
@@ -275,8 +288,8 @@ s AS (SELECT *, string_split(line, ',') AS f FROM l)"""
 
 _TYPED_FEED = f"""
 typed AS (
-  SELECT f[1] AS measurement_id, CAST(f[2] AS INTEGER) AS detector_id, CAST(f[3] AS INTEGER) AS galaxy_id,
-         CAST(f[4] AS INTEGER) AS astrophysicist_id, {double_sql('f[5]')} AS measurement_time,
+  SELECT f[1] AS measurement_id, TRY_CAST(f[2] AS INTEGER) AS detector_id, TRY_CAST(f[3] AS INTEGER) AS galaxy_id,
+         TRY_CAST(f[4] AS INTEGER) AS astrophysicist_id, {double_sql('f[5]')} AS measurement_time,
          {double_sql('f[6]')} AS amplitude_1, {double_sql('f[7]')} AS amplitude_2, {double_sql('f[8]')} AS amplitude_3,
          timestamp, topic, "partition", "offset"
   FROM s WHERE ({TYPED_REASON_SQL}) IS NULL),
@@ -378,3 +391,12 @@ FROM flagged r
 JOIN gal g ON r.galaxy_id = g.galaxy_id
 JOIN det d ON r.detector_id = d.detector_id
 JOIN ast a ON r.astrophysicist_id = a.astrophysicist_id"""
+
+STREAM_DETECTOR_GAPS_SQL = f"""
+WITH {_FEED_SPLIT}, {_TYPED_FEED},
+t AS (SELECT DISTINCT detector_id, measurement_time FROM typed
+      WHERE detector_id IS NOT NULL AND isfinite(measurement_time)),
+n AS (SELECT detector_id, measurement_time AS t1,
+             lead(measurement_time) OVER (PARTITION BY detector_id ORDER BY measurement_time) AS t2
+      FROM t)
+SELECT detector_id, t1 AS gap_start, t2 AS gap_end, t2 - t1 AS gap_ms FROM n WHERE t2 - t1 > 3600000"""

@@ -219,6 +219,38 @@ def current_minute_counts(deltas: DataFrame) -> DataFrame:
     )
 
 
+TIME_SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("detector_id", T.IntegerType()),
+        T.StructField("bucket", T.LongType()),
+        T.StructField("t_min", T.DoubleType()),
+        T.StructField("t_max", T.DoubleType()),
+    ]
+)
+
+
+def detector_time_summaries(
+    records: DataFrame, path: str, checkpoint: str, gap_ms: float = 3_600_000.0, trigger: dict | None = None
+) -> StreamingQuery:
+    """Write, per micro-batch, the per-(detector, bucket) time range of its typed readings.
+
+    Merging the summaries of all batches gives the same gaps whatever the batch
+    boundaries; a replayed batch replaces its own summary.
+    """
+    from astroflux.operators.reports import time_bucket_summary
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows, _ = flagged_rows(record_lines(batch))
+        write_batch(time_bucket_summary(rows, gap_ms), path, batch_id)
+
+    return (
+        records.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
+
+
 # --- enrichment -----------------------------------------------------------------
 
 ENRICHED_COLUMNS = FLAGGED_COLUMNS + ["galaxy_name", "detector_name", "country", "astrophysicist_name", "event_time"]

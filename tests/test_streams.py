@@ -24,6 +24,7 @@ CASES = [
     ("stream_anomaly_alerts", streams.stream_anomaly_alerts, streams.STREAM_ANOMALY_ALERTS_SQL),
     ("stream_anomaly_minute_counts", streams.stream_anomaly_minute_counts, streams.STREAM_ANOMALY_MINUTE_COUNTS_SQL),
     ("stream_enriched_readings", streams.stream_enriched_readings, streams.STREAM_ENRICHED_READINGS_SQL),
+    ("stream_detector_gaps", streams.stream_detector_gaps, streams.STREAM_DETECTOR_GAPS_SQL),
 ]
 
 
@@ -262,3 +263,12 @@ def test_compacted_cells_serve_the_same_rows(spark, small, split_feed, tmp_path)
     assert again > upto
     cells = keyed.cells_with_snapshot(spark, f"{state}/cells", f"{state}/snap", streams.UPSERT_CELL_SCHEMA)
     assert_same_rows(routes.serve_cells(spark, cells, "compacted_view"), streams.STREAM_FLAGGED_UPSERT_SQL, small)
+
+
+def test_detector_gaps_do_not_depend_on_batches(spark, small, split_feed, tmp_path):
+    from astroflux.operators.reports import gaps_from_summary
+
+    state = str(tmp_path)
+    finish(routes.detector_time_summaries(_records(spark, split_feed), f"{state}/s", f"{state}/ck", trigger=AVAILABLE_NOW))
+    gaps = gaps_from_summary(read_batches(spark, f"{state}/s", routes.TIME_SUMMARY_SCHEMA))
+    assert_same_rows(gaps, streams.STREAM_DETECTOR_GAPS_SQL, small)
