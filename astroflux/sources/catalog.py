@@ -6,6 +6,7 @@ A data folder holds one Parquet dataset per table, named ``<table>.parquet``.
 from pyspark.sql import DataFrame, SparkSession
 
 from astroflux.schemas import TOPIC_RECORD_SCHEMA
+from astroflux.session import is_directory
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,14 +22,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema=None, max
     """Read the table ``name`` of a data folder as a stream of its files.
 
     The file source replays a captured dataset as a stream: files present now
-    and files added later are each read once, tracked by the checkpoint.
+    and files added later are each read once, tracked by the checkpoint.  A
+    table stored as a folder of part files is streamed from that folder; one
+    stored as a single file is picked out of the data folder by name.
     """
+    path = table_path(data_dir, name)
     if schema is None:
-        schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+        schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def topic_dump_stream(spark: SparkSession, path: str, max_files: int | None = None, glob: str | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from astroflux.session import hadoop_fs
+
 # The default trigger: a micro-batch every two seconds.
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
 # Process everything available now, in as many batches as the intake bounds need, then stop.
@@ -21,9 +23,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    return hadoop_fs(spark, path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

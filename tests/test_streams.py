@@ -272,3 +272,10 @@ def test_detector_gaps_do_not_depend_on_batches(spark, small, split_feed, tmp_pa
     finish(routes.detector_time_summaries(_records(spark, split_feed), f"{state}/s", f"{state}/ck", trigger=AVAILABLE_NOW))
     gaps = gaps_from_summary(read_batches(spark, f"{state}/s", routes.TIME_SUMMARY_SCHEMA))
     assert_same_rows(gaps, streams.STREAM_DETECTOR_GAPS_SQL, small)
+
+
+def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
+    folder = str(tmp_path / "data")
+    for name in ("reading_feed", "measurements", "galaxies", "detectors", "astrophysicists"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert_same_rows(streams.stream_raw_to_files(spark, folder), streams.STREAM_RAW_TO_FILES_SQL, small)
