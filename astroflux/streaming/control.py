@@ -9,6 +9,10 @@ removes them.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +52,21 @@ def generation(spark: SparkSession, root: str, reset: bool = False) -> str:
     return f"{root.rstrip('/')}/gen-{max(numbers)}"
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep ``df`` (memory, spilling to disk) while a micro-batch writes several outputs from it.
+
+    Without it each output would read the batch from the source again (for a
+    topic source, fetch it from the brokers again).  A lost executor's blocks
+    are recomputed from the batch's fixed source offsets.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch's output to its own folder, replacing it if the batch is replayed."""
     df.write.mode("overwrite").format(fmt).save(f"{base.rstrip('/')}/batch_id={batch_id}")

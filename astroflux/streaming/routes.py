@@ -23,7 +23,7 @@ from astroflux.operators.reports import time_bucket_summary
 from astroflux.schemas import CELL_FAMILY, FACT_WIRE_COLUMNS, FLAGGED_COLUMNS, FLAGGED_SCHEMA
 from astroflux.streaming import keyed
 from astroflux.streaming.archive import keyed_cells
-from astroflux.streaming.control import DEFAULT_TRIGGER, write_batch
+from astroflux.streaming.control import DEFAULT_TRIGGER, persisted, write_batch
 
 ARRIVAL = keyed.ARRIVAL_ORDER
 
@@ -89,9 +89,10 @@ def flagged_upsert(
     """Parse lines as text, flag them and append 8 cells per reading (last write wins on read)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cells, rejects = flagged_cells(record_lines(batch))
-        write_batch(rejects, rejects_path, batch_id)
-        write_batch(cells, cells_path, batch_id)
+        with persisted(record_lines(batch)) as lines:
+            cells, rejects = flagged_cells(lines)
+            write_batch(rejects, rejects_path, batch_id)
+            write_batch(cells, cells_path, batch_id)
 
     return (
         records.writeStream.foreachBatch(write)
@@ -116,9 +117,10 @@ def flagged_insert(
     """Parse lines into typed rows, flag them and insert them first-write-wins into ``table``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows, rejects = flagged_rows(record_lines(batch))
-        write_batch(rejects, rejects_path, batch_id)
-        keyed.insert_new_keys(keyed.first_rows(rows, "measurement_id"), table, "measurement_id")
+        with persisted(record_lines(batch)) as lines:
+            rows, rejects = flagged_rows(lines)
+            write_batch(rejects, rejects_path, batch_id)
+            keyed.insert_new_keys(keyed.first_rows(rows, "measurement_id"), table, "measurement_id")
 
     return (
         records.writeStream.foreachBatch(write)
