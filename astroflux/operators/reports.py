@@ -93,12 +93,14 @@ def anomalies_by_galaxy_type(
     )
 
 
-def coincident_anomalies(
+def coincident_partners(
     fact: DataFrame, window_ms: float = 1000.0, high: float = HIGH, low: float = LOW
 ) -> DataFrame:
-    """Anomalous readings that another detector of the same galaxy also flagged within ``window_ms``.
+    """(candidate, partner detector) pairs: anomalous readings and the other detectors that saw one nearby.
 
-    Time is cut into buckets of width ``window_ms``.  Any two times in one
+    A candidate is an anomalous reading with id, galaxy, detector and a finite
+    time.  A partner detector is another detector with an anomalous reading
+    of the same galaxy within ``window_ms``.  Time is cut into buckets of width ``window_ms``.  Any two times in one
     bucket are within the window; a partner in the previous bucket exists iff
     that bucket's latest time is within the window, and in the next bucket iff
     its earliest time is.  So each candidate probes a per-(galaxy, detector,
@@ -144,11 +146,36 @@ def coincident_anomalies(
         (F.col("galaxy_id") == F.col("s_galaxy")) & (F.col("bucket") == F.col("probe_bucket")),
         "inner",
     ).where((F.col("s_detector") != F.col("detector_id")) & near)
-    return pairs.groupBy("measurement_id", "galaxy_id", "detector_id", "measurement_time").agg(
-        F.count_distinct("s_detector").alias("partner_detectors")
+    return pairs.select(
+        "measurement_id", "galaxy_id", "detector_id", "measurement_time", F.col("s_detector").alias("partner_detector")
     )
 
 
+CANDIDATE_KEY = ["measurement_id", "galaxy_id", "detector_id", "measurement_time"]
+
+
+def coincident_anomalies(
+    fact: DataFrame, window_ms: float = 1000.0, high: float = HIGH, low: float = LOW
+) -> DataFrame:
+    """Anomalous readings that another detector of the same galaxy also flagged within ``window_ms``,
+    with the number of distinct partner detectors (see :func:`coincident_partners`)."""
+    pairs = coincident_partners(fact, window_ms, high, low)
+    return pairs.groupBy(*CANDIDATE_KEY).agg(F.count_distinct("partner_detector").alias("partner_detectors"))
+
+
+def coincidence_matrix(
+    fact: DataFrame, window_ms: float = 1000.0, high: float = HIGH, low: float = LOW
+) -> DataFrame:
+    """Per ordered detector pair (a, b): distinct anomalous readings of a that b also saw nearby.
+
+    A detector that rarely agrees with the others flags noise; pairs that
+    agree often are the ones to trust.  Built from the same bounded partner
+    search as :func:`coincident_anomalies`, never from all pairs of readings.
+    """
+    pairs = coincident_partners(fact, window_ms, high, low).distinct()
+    return pairs.groupBy("detector_id", "partner_detector").agg(F.count(F.lit(1)).alias("anomalies"))
+
+
 def time_bucket_summary(fact: DataFrame, gap_ms: float = 3_600_000.0) -> DataFrame:
     """Earliest and latest finite time per (detector_id, bucket of width ``gap_ms``).
 

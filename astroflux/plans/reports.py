@@ -102,6 +102,25 @@ FROM cand c JOIN cand p
 GROUP BY ALL"""
 
 
+def coincidence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each detector's anomalies are confirmed by each other detector within one second."""
+    return reports.coincidence_matrix(conformed_fact(spark, data_dir), window_ms=1000.0)
+
+
+COINCIDENCE_MATRIX_SQL = f"""
+WITH {CONFORMED_CTES},
+cand AS (
+  SELECT DISTINCT measurement_id, galaxy_id, detector_id, measurement_time FROM fact
+  WHERE {hit_sql()} AND measurement_id IS NOT NULL AND galaxy_id IS NOT NULL
+    AND detector_id IS NOT NULL AND isfinite(measurement_time)),
+pairs AS (
+  SELECT DISTINCT c.measurement_id, c.galaxy_id, c.detector_id, c.measurement_time, p.detector_id AS partner_detector
+  FROM cand c JOIN cand p
+    ON c.galaxy_id = p.galaxy_id AND c.detector_id <> p.detector_id
+   AND abs(c.measurement_time - p.measurement_time) <= 1000)
+SELECT detector_id, partner_detector, count(*) AS anomalies FROM pairs GROUP BY ALL"""
+
+
 def detector_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps of more than one hour between consecutive readings of a detector."""
     return reports.detector_gaps(conformed_fact(spark, data_dir), gap_ms=3_600_000.0)

@@ -11,6 +11,7 @@ CASES = [
     ("anomalies_by_astrophysicist", reports.anomalies_by_astrophysicist, reports.ANOMALIES_BY_ASTROPHYSICIST_SQL),
     ("anomalies_by_galaxy_type", reports.anomalies_by_galaxy_type, reports.ANOMALIES_BY_GALAXY_TYPE_SQL),
     ("coincident_anomalies", reports.coincident_anomalies, reports.COINCIDENT_ANOMALIES_SQL),
+    ("coincidence_matrix", reports.coincidence_matrix, reports.COINCIDENCE_MATRIX_SQL),
     ("detector_gaps", reports.detector_gaps, reports.DETECTOR_GAPS_SQL),
     ("latest_reading_per_detector", reports.latest_reading_per_detector, reports.LATEST_READING_PER_DETECTOR_SQL),
     ("orphan_key_audit", reports.orphan_key_audit, reports.ORPHAN_KEY_AUDIT_SQL),
