@@ -107,6 +107,27 @@ def flag_by_id_match(rows: DataFrame, detections: DataFrame) -> DataFrame:
     )
 
 
+def flag_by_id_match_colocated(rows: DataFrame, detections: DataFrame) -> DataFrame:
+    """:func:`flag_by_id_match` for rows stored bucketed by measurement_id.
+
+    Joining on the id itself keeps the buckets aligned, so neither the hit
+    counts nor the rows are shuffled.  Rows with a NULL id (always 'N') are
+    taken apart instead of salted, since a salted key would break the
+    alignment.
+    """
+    cols = rows.columns
+    counts = hit_counts(detections)
+    keyed = rows.where(F.col("measurement_id").isNotNull()).join(counts, on="measurement_id", how="left")
+    copies = F.coalesce(F.col("_hits"), F.lit(1)).cast("int")
+    flagged = (
+        keyed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
+        .withColumn("detected", F.when(F.col("_hits").isNull(), F.lit("N")).otherwise(F.lit("Y")))
+        .select(*[F.col(f"`{c}`") for c in cols], "detected")
+    )
+    unkeyed = rows.where(F.col("measurement_id").isNull()).withColumn("detected", F.lit("N"))
+    return flagged.unionByName(unkeyed)
+
+
 def detected_flag_join(joined: DataFrame, detections: DataFrame) -> DataFrame:
     """The 21 star-join columns plus ``detected`` (see :func:`flag_by_id_match`)."""
     return flag_by_id_match(joined, detections).select(*JOINED_COLUMNS, "detected")
@@ -119,16 +140,19 @@ def wide_detection_rows(
     astrophysicists: DataFrame,
     detections: DataFrame | None = None,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    colocated: bool = False,
 ) -> DataFrame:
     """The 22-column wide table: star join plus the id-match ``detected`` flag.
 
     Equal to ``detected_flag_join(star_join(...), detections)``, but the flag is
     computed on the 8-column fact before the dimensions are attached, so the
     only shuffle (fact against per-id hit counts) moves narrow rows; the
-    dimension joins that follow are broadcast and need no shuffle.
+    dimension joins that follow are broadcast and need no shuffle.  With
+    ``colocated`` (a fact stored bucketed by measurement_id) that shuffle goes
+    away too.
     """
     if detections is None:
         detections = detect_filter(fact)
-    flagged = flag_by_id_match(fact, detections)
+    flagged = (flag_by_id_match_colocated if colocated else flag_by_id_match)(fact, detections)
     joined = join_dimensions(flagged, galaxies, detectors, astrophysicists, max_broadcast_rows)
     return joined.select(*JOINED_COLUMNS, "detected")

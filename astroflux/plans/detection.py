@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from astroflux import session
 from astroflux.operators import conform, detect, joins
 from astroflux.plans.expected_sql import CONFORMED_CTES, JOINED_CTE, WIDE_CTE, hit_sql
-from astroflux.schemas import FACT_WIRE_COLUMNS
+from astroflux.schemas import FACT_COLUMNS, FACT_WIRE_COLUMNS
 from astroflux.sources import tables
 from astroflux.sources.catalog import read_table
 
@@ -119,3 +119,42 @@ def detection_wide_table(spark: SparkSession, data_dir: str, table: str | None =
 
 
 DETECTION_WIDE_TABLE_SQL = DETECTED_FLAG_JOIN_SQL
+
+
+# Rows per id bucket of the curated fact (about a hundred megabytes of readings), and the most buckets.
+ROWS_PER_ID_BUCKET = 1_000_000
+MAX_ID_BUCKETS = 4096
+
+
+def id_buckets(rows: int) -> int:
+    """Bucket count for a fact of ``rows`` readings."""
+    return max(1, min(MAX_ID_BUCKETS, -(-rows // ROWS_PER_ID_BUCKET)))
+
+
+def curated_fact(spark: SparkSession, data_dir: str, table: str, buckets: int | None = None) -> DataFrame:
+    """Store the conformed fact partitioned by galaxy and bucketed by measurement_id.
+
+    Without ``buckets`` the count follows the fact's size (a row count that
+    reads only Parquet footers).
+    """
+    fact = conformed_fact(spark, data_dir)
+    n = buckets or id_buckets(fact.count())
+    return tables.partitioned_load(spark, fact, table, bucket_by="measurement_id", buckets=n)
+
+
+def detection_wide_table_colocated(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The wide detection table rebuilt from a curated fact bucketed by id, without shuffling the fact.
+
+    The curated fact (partitioned by galaxy for pruning, bucketed by
+    measurement_id) is written once; every rebuild of the wide table then
+    aggregates hits and joins them bucket by bucket.
+    """
+    db = session.scratch_database(spark, "colocated")
+    fact = curated_fact(spark, data_dir, f"{db}.measurements").select(*FACT_COLUMNS)
+    wide = joins.wide_detection_rows(fact, *conformed_dimensions(spark, data_dir), colocated=True)
+    name = table or f"{db}.detection_wide"
+    tables.write_table(wide, name)
+    return spark.table(name)
+
+
+DETECTION_WIDE_TABLE_COLOCATED_SQL = DETECTION_WIDE_TABLE_SQL

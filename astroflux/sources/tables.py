@@ -48,11 +48,20 @@ def table_scan(spark: SparkSession, name: str, galaxy_ids=None, by: str = "galax
     return df
 
 
-def write_table(df: DataFrame, name: str, codec: str = "snappy", partition_by=None) -> None:
-    """Replace a managed Parquet table with the rows of ``df``."""
+def write_table(
+    df: DataFrame,
+    name: str,
+    codec: str = "snappy",
+    partition_by=None,
+    bucket_by: str | None = None,
+    buckets: int | None = None,
+) -> None:
+    """Replace a managed Parquet table with the rows of ``df`` (optionally partitioned and bucketed)."""
     writer = df.write.mode("overwrite").format("parquet").option("compression", codec)
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+    if bucket_by:
+        writer = writer.bucketBy(buckets or 64, bucket_by)
     writer.saveAsTable(name)
 
 
@@ -77,6 +86,8 @@ def partitioned_load(
     by: str = "galaxy_id",
     max_partitions: int = MAX_PARTITIONS,
     codec: str = "snappy",
+    bucket_by: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Rebuild a table with one storage partition per value of ``by``, NULL included.
 
@@ -84,7 +95,9 @@ def partitioned_load(
     ``max_partitions`` nothing is written, the earlier table stays as it was
     and :class:`PartitionLimitExceeded` is raised.  The partition column moves
     last.  The write is rebalanced so that a hot value is split over several
-    tasks and files instead of one.
+    tasks and files instead of one.  With ``bucket_by`` the rows of every
+    partition are also bucketed by that column, so later joins and
+    aggregations on it read co-located buckets instead of shuffling.
     """
     found = count_partitions(df, by, max_partitions)
     if found > max_partitions:
@@ -92,8 +105,13 @@ def partitioned_load(
             f"{name}: {by} has more than {max_partitions} distinct values; table left unchanged"
         )
     others = [c for c in df.columns if c != by]
-    ordered = df.select(*others, by).hint("rebalance", by)
-    write_table(ordered, name, codec, partition_by=by)
+    ordered = df.select(*others, by)
+    if bucket_by:
+        # one task per bucket, so each task writes one file per partition value
+        ordered = ordered.repartition(buckets or 64, bucket_by)
+    else:
+        ordered = ordered.hint("rebalance", by)
+    write_table(ordered, name, codec, partition_by=by, bucket_by=bucket_by, buckets=buckets)
     return spark.table(name)
 
 

@@ -13,6 +13,11 @@ CASES = [
     ("star_join", detection.star_join, detection.STAR_JOIN_SQL),
     ("detected_flag_join", detection.detected_flag_join, detection.DETECTED_FLAG_JOIN_SQL),
     ("detection_wide_table", detection.detection_wide_table, detection.DETECTION_WIDE_TABLE_SQL),
+    (
+        "detection_wide_table_colocated",
+        detection.detection_wide_table_colocated,
+        detection.DETECTION_WIDE_TABLE_COLOCATED_SQL,
+    ),
 ]
 
 

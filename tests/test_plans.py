@@ -134,3 +134,18 @@ def test_duplicate_audit_correct_with_a_hot_id(spark):
             per_id.setdefault(r[0], []).append(tuple(norm_value(v) for v in r))
     want = {k: (len(v), len(set(v)), len(set(v)) > 1) for k, v in per_id.items() if len(v) >= 2}
     assert got == want
+
+
+def test_colocated_flag_join_shuffles_nothing_but_dimensions(spark, small):
+    from astroflux import session
+    from astroflux.schemas import FACT_COLUMNS
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        db = session.scratch_database(spark, "colocated-plan")
+        fact = detection.curated_fact(spark, small, f"{db}.m").select(*FACT_COLUMNS)
+        plan = _plan(joins.wide_detection_rows(fact, *detection.conformed_dimensions(spark, small), colocated=True))
+        assert "SortMergeJoin [measurement_id" in plan
+        assert "Exchange hashpartitioning" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
