@@ -29,8 +29,8 @@ _CELL_COLUMN_TYPES = {
 # Column -> qualifier as this package writes cells (singular astrophysicist_id).
 CELL_QUALIFIERS = {c: c for c in _CELL_COLUMN_TYPES}
 
-# Column -> qualifier as the legacy writer spelled them ('astrophysicists_id').
-LEGACY_CELL_QUALIFIERS = dict(CELL_QUALIFIERS, astrophysicist_id="astrophysicists_id")
+# Column -> qualifier for cell tables that spell the astrophysicist qualifier 'astrophysicists_id'.
+PLURAL_CELL_QUALIFIERS = dict(CELL_QUALIFIERS, astrophysicist_id="astrophysicists_id")
 
 
 def rows_to_cells(

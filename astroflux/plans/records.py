@@ -60,7 +60,7 @@ def rows_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_table_view(spark: SparkSession, data_dir: str, view: str = "measurement_cells") -> DataFrame:
     """The captured cell puts served as a typed SQL view (last write per cell)."""
     cells = read_table(spark, data_dir, "cell_puts")
-    cell_ops.cell_rows(cells, cell_ops.LEGACY_CELL_QUALIFIERS).createOrReplaceTempView(view)
+    cell_ops.cell_rows(cells, cell_ops.PLURAL_CELL_QUALIFIERS).createOrReplaceTempView(view)
     return spark.table(view)
 
 
@@ -68,7 +68,7 @@ def cell_state_snapshot(spark: SparkSession, data_dir: str, table: str | None =
     """Replace a Parquet table with the resolved typed state of the cells, and read it back."""
     name = table or f"{session.scratch_database(spark, 'cells')}.cell_state"
     cells = read_table(spark, data_dir, "cell_puts")
-    tables.write_table(cell_ops.cell_rows(cells, cell_ops.LEGACY_CELL_QUALIFIERS), name)
+    tables.write_table(cell_ops.cell_rows(cells, cell_ops.PLURAL_CELL_QUALIFIERS), name)
     return spark.table(name)
 
 
@@ -215,7 +215,7 @@ SELECT row_key AS measurement_id,
 FROM l GROUP BY row_key"""
 
 
-CELL_TABLE_VIEW_SQL = _cell_sql(cell_ops.LEGACY_CELL_QUALIFIERS)
+CELL_TABLE_VIEW_SQL = _cell_sql(cell_ops.PLURAL_CELL_QUALIFIERS)
 CELL_STATE_SNAPSHOT_SQL = CELL_TABLE_VIEW_SQL
 
 ARRIVAL_LAG_BY_PARTITION_SQL = f"""
