@@ -279,3 +279,25 @@ def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
     for name in ("reading_feed", "measurements", "galaxies", "detectors", "astrophysicists"):
         spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
     assert_same_rows(streams.stream_raw_to_files(spark, folder), streams.STREAM_RAW_TO_FILES_SQL, small)
+
+
+def test_topic_stream_restart_delivers_each_record_once(spark, small, split_feed, tmp_path):
+    from astroflux.sources import topics
+
+    state = str(tmp_path)
+
+    def start(trigger):
+        decoded = topics.topic_stream(_records(spark, split_feed), streams.READING_TOPIC)
+        return (
+            decoded.writeStream.format("parquet")
+            .option("path", f"{state}/out")
+            .option("checkpointLocation", f"{state}/ck")
+            .trigger(**trigger)
+            .start()
+        )
+
+    first = start({"processingTime": "0 seconds"})
+    first.processAllAvailable()
+    first.stop()
+    finish(start(AVAILABLE_NOW))
+    assert_same_rows(spark.read.parquet(f"{state}/out"), streams.TOPIC_STREAM_SQL, small)
