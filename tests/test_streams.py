@@ -50,6 +50,17 @@ def split_feed(spark, small, tmp_path_factory):
     return folder
 
 
+def _stop_after_first_batch(query, timeout=120):
+    """Let a processing-time query run its first micro-batch, then stop it mid-stream."""
+    import time
+
+    deadline = time.time() + timeout
+    while not any(p["numInputRows"] > 0 for p in query.recentProgress) and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    return sum(p["numInputRows"] for p in query.recentProgress)
+
+
 def _records(spark, folder):
     return spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
 
@@ -88,9 +99,8 @@ def test_raw_archive_restart_loses_and_repeats_nothing(spark, small, split_feed,
 
     state = str(tmp_path)
     lines = routes.raw_lines(_records(spark, split_feed))
-    first = archive.raw_file_archive(lines, f"{state}/a", f"{state}/ck", 50, trigger={"processingTime": "0 seconds"})
-    first.processAllAvailable()
-    first.stop()
+    first = archive.raw_file_archive(lines, f"{state}/a", f"{state}/ck", 50, trigger={"processingTime": "30 seconds"})
+    assert _stop_after_first_batch(first) > 0
     finish(archive.raw_file_archive(routes.raw_lines(_records(spark, split_feed)), f"{state}/a", f"{state}/ck", 50, trigger=AVAILABLE_NOW))
     assert_same_rows(spark.read.text(f"{state}/a"), streams.STREAM_RAW_TO_FILES_SQL, small)
     for name in os.listdir(f"{state}/a"):
@@ -162,11 +172,10 @@ def test_minute_counts_over_batches_with_a_replay(spark, small, split_feed, tmp_
         spark, "route_tests.first_readings", routes.FIRST_READING_SCHEMA, "measurement_id", 3, reset=True
     )
     first = routes.anomaly_minute_counts(
-        _records(spark, split_feed), table, f"{state}/deltas", f"{state}/ck", {"processingTime": "0 seconds"}
+        _records(spark, split_feed), table, f"{state}/deltas", f"{state}/ck", {"processingTime": "30 seconds"}
     )
-    first.processAllAvailable()
-    first.stop()
-    # restart from the checkpoint: the second run finds no new files and changes no counts
+    assert _stop_after_first_batch(first) > 0
+    # restart from the checkpoint: the second run picks up the remaining files
     finish(routes.anomaly_minute_counts(_records(spark, split_feed), table, f"{state}/deltas", f"{state}/ck", AVAILABLE_NOW))
     counts = routes.current_minute_counts(read_batches(spark, f"{state}/deltas", routes.MINUTE_COUNT_SCHEMA))
     assert_same_rows(counts, streams.STREAM_ANOMALY_MINUTE_COUNTS_SQL, small)
@@ -296,8 +305,7 @@ def test_topic_stream_restart_delivers_each_record_once(spark, small, split_feed
             .start()
         )
 
-    first = start({"processingTime": "0 seconds"})
-    first.processAllAvailable()
-    first.stop()
+    done_first = _stop_after_first_batch(start({"processingTime": "30 seconds"}))
+    assert 0 < done_first < spark.read.parquet(split_feed).count()
     finish(start(AVAILABLE_NOW))
     assert_same_rows(spark.read.parquet(f"{state}/out"), streams.TOPIC_STREAM_SQL, small)
