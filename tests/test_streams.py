@@ -69,9 +69,14 @@ def test_insert_route_over_batches_and_restart(spark, small, split_feed, tmp_pat
     state = str(tmp_path)
     spark.sql("CREATE DATABASE IF NOT EXISTS route_tests")
     table = keyed.hash_bucketed_table(spark, "route_tests.readings", FLAGGED_SCHEMA, "measurement_id", 3, reset=True)
+    # stop after the first micro-batch, then resume from the checkpoint
+    first = routes.flagged_insert(
+        _records(spark, split_feed), table, f"{state}/rejects", f"{state}/ck", {"processingTime": "30 seconds"}
+    )
+    assert _stop_after_first_batch(first) > 0
     q = routes.flagged_insert(_records(spark, split_feed), table, f"{state}/rejects", f"{state}/ck", AVAILABLE_NOW)
     finish(q)
-    assert len(q.recentProgress) >= 6
+    assert len(q.recentProgress) >= 5
     spark.catalog.refreshTable(table)
     assert_same_rows(spark.table(table), streams.STREAM_FLAGGED_INSERT_SQL, small)
     # a restart from the checkpoint finds nothing new and changes nothing
