@@ -83,8 +83,11 @@ def cmd_compact_cells(args) -> None:
 def cmd_stream_raw_to_files(args) -> None:
     spark = _spark()
     state = generation(spark, args.state, reset=args.reset)
+    # each state generation archives into its own folder: the file sink's log in an
+    # archive folder belongs to one checkpoint
+    target = f"{args.archive.rstrip('/')}/{state.rstrip('/').rsplit('/', 1)[-1]}"
     lines = archive.line_stream(spark, args.landing, max_files=args.max_files)
-    q = archive.raw_file_archive(lines, args.archive, f"{state}/checkpoint", args.max_records)
+    q = archive.raw_file_archive(lines, target, f"{state}/checkpoint", args.max_records)
     q.awaitTermination()
 
 

@@ -38,7 +38,8 @@ def raw_file_archive(
 
     The file sink commits each batch to its metadata log, so readers of
     ``path`` never see the files of an unfinished batch, and a restart from the
-    checkpoint neither loses nor repeats lines.
+    checkpoint neither loses nor repeats lines.  ``path`` belongs to one
+    checkpoint: starting afresh means a new checkpoint and a new ``path``.
     """
     writer = (
         lines.select(F.col(line_col).alias("value"))
