@@ -17,7 +17,7 @@ from astroflux.schemas import FLAGGED_SCHEMA
 from astroflux.sources import tables, topics
 from astroflux.sources.relational import JdbcSource
 from astroflux.streaming import archive, keyed, routes
-from astroflux.streaming.control import generation
+from astroflux.streaming.control import AVAILABLE_NOW, DEFAULT_TRIGGER, finish, generation
 
 
 def _spark() -> SparkSession:
@@ -50,6 +50,15 @@ def cmd_limit_to_table(args) -> None:
     tables.limit_to_table(_spark(), args.source, args.n, args.target)
 
 
+def _trigger(args) -> dict:
+    return AVAILABLE_NOW if getattr(args, "available_now", False) else DEFAULT_TRIGGER
+
+
+def _run(query) -> None:
+    # an available-now run stops by itself once the input is consumed
+    finish(query)
+
+
 def _kafka(spark, args):
     return topics.kafka_records(spark, args.brokers, args.topics, max_offsets_per_trigger=args.max_offsets)
 
@@ -61,15 +70,17 @@ def cmd_stream_flagged_insert(args) -> None:
         spark, args.table, FLAGGED_SCHEMA, "measurement_id", args.buckets, reset=args.reset, location=f"{state}/table"
     )
     keyed.keyed_table_view(spark, args.alias or f"{args.table}_view", table)
-    q = routes.flagged_insert(_kafka(spark, args), table, f"{state}/rejects", f"{state}/checkpoint")
-    q.awaitTermination()
+    q = routes.flagged_insert(_kafka(spark, args), table, f"{state}/rejects", f"{state}/checkpoint", _trigger(args))
+    _run(q)
 
 
 def cmd_stream_flagged_upsert(args) -> None:
     spark = _spark()
     state = generation(spark, args.state, reset=args.reset)
-    q = routes.flagged_upsert(_kafka(spark, args), f"{state}/cells", f"{state}/rejects", f"{state}/checkpoint")
-    q.awaitTermination()
+    q = routes.flagged_upsert(
+        _kafka(spark, args), f"{state}/cells", f"{state}/rejects", f"{state}/checkpoint", _trigger(args)
+    )
+    _run(q)
 
 
 def cmd_compact_cells(args) -> None:
@@ -87,8 +98,8 @@ def cmd_stream_raw_to_files(args) -> None:
     # archive folder belongs to one checkpoint
     target = f"{args.archive.rstrip('/')}/{state.rstrip('/').rsplit('/', 1)[-1]}"
     lines = archive.line_stream(spark, args.landing, max_files=args.max_files)
-    q = archive.raw_file_archive(lines, target, f"{state}/checkpoint", args.max_records)
-    q.awaitTermination()
+    q = archive.raw_file_archive(lines, target, f"{state}/checkpoint", args.max_records, trigger=_trigger(args))
+    _run(q)
 
 
 def main(argv=None) -> None:
@@ -123,6 +134,7 @@ def main(argv=None) -> None:
         p.add_argument("--state", required=True, help="folder for checkpoints and outputs")
         p.add_argument("--reset", action="store_true", help="start with an empty table and checkpoint")
         p.add_argument("--max-offsets", type=int, default=None)
+        p.add_argument("--available-now", action="store_true", help="consume what is there now, then stop")
         if name == "stream-flagged-insert":
             p.add_argument("--table", required=True)
             p.add_argument("--alias")
@@ -140,6 +152,7 @@ def main(argv=None) -> None:
     p.add_argument("--reset", action="store_true")
     p.add_argument("--max-files", type=int, default=100)
     p.add_argument("--max-records", type=int, default=100_000)
+    p.add_argument("--available-now", action="store_true", help="archive what is there now, then stop")
     p.set_defaults(fn=cmd_stream_raw_to_files)
 
     args = parser.parse_args(argv)

@@ -20,3 +20,20 @@ def test_wide_table_from_the_command_line(spark, tiny):
 def test_unknown_command_is_refused():
     with pytest.raises(SystemExit):
         cli.main(["no-such-job"])
+
+
+def test_raw_archive_command_resets_into_a_new_folder(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up lines for the test
+    (landing / "a.txt").write_text("one\ntwo\n")
+    args = ["stream-raw-to-files", "--landing", str(landing), "--archive", str(tmp_path / "archive"),
+            "--state", str(tmp_path / "state"), "--available-now"]
+    cli.main(args)
+    (landing / "b.txt").write_text("three\n")
+    cli.main(args)
+    cli.main(args + ["--reset"])
+    first = spark.read.text(str(tmp_path / "archive" / "gen-0")).collect()
+    second = spark.read.text(str(tmp_path / "archive" / "gen-1")).collect()
+    assert sorted(r.value for r in first) == ["one", "three", "two"]
+    assert sorted(r.value for r in second) == ["one", "three", "two"]
