@@ -82,6 +82,29 @@ def hit_counts(detections: DataFrame) -> DataFrame:
     )
 
 
+# Column holding the id, or a salt for rows without one; used as join and bucket key.
+ID_KEY = "_id_key"
+
+
+def salted_id_key(cols) -> F.Column:
+    """The measurement_id, or for a NULL id a salt text derived from the row (spread over buckets)."""
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.lit(NULL_KEY_SALT_BUCKETS))
+    return F.coalesce(F.col("measurement_id"), F.concat(F.lit("\u0000null-id-"), salt.cast("string")))
+
+
+def _flag_on_key(rows: DataFrame, counts: DataFrame, out_cols) -> DataFrame:
+    """Join rows on ``ID_KEY`` to hit counts (``_hit_id``, ``_hits``) and repeat each row per hit."""
+    matched = rows.join(
+        counts, (rows[ID_KEY] == counts["_hit_id"]) & rows["measurement_id"].isNotNull(), how="left"
+    )
+    copies = F.coalesce(F.col("_hits"), F.lit(1)).cast("int")
+    return (
+        matched.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
+        .withColumn("detected", F.when(F.col("_hits").isNull(), F.lit("N")).otherwise(F.lit("Y")))
+        .select(*[F.col(f"`{c}`") for c in out_cols], "detected")
+    )
+
+
 def flag_by_id_match(rows: DataFrame, detections: DataFrame) -> DataFrame:
     """Append ``detected`` by matching each row's id against the anomalous rows.
 
@@ -93,39 +116,26 @@ def flag_by_id_match(rows: DataFrame, detections: DataFrame) -> DataFrame:
     """
     cols = rows.columns
     counts = hit_counts(detections).select(F.col("measurement_id").alias("_hit_id"), "_hits")
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.lit(NULL_KEY_SALT_BUCKETS))
-    key = F.coalesce(F.col("measurement_id"), F.concat(F.lit("\u0000null-id-"), salt.cast("string")))
-    left = rows.withColumn("_key", key)
-    matched = left.join(
-        counts, (left["_key"] == counts["_hit_id"]) & left["measurement_id"].isNotNull(), how="left"
-    )
-    copies = F.coalesce(F.col("_hits"), F.lit(1)).cast("int")
-    return (
-        matched.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
-        .withColumn("detected", F.when(F.col("_hits").isNull(), F.lit("N")).otherwise(F.lit("Y")))
-        .select(*[F.col(f"`{c}`") for c in cols], "detected")
-    )
+    return _flag_on_key(rows.withColumn(ID_KEY, salted_id_key(cols)), counts, cols)
 
 
 def flag_by_id_match_colocated(rows: DataFrame, detections: DataFrame) -> DataFrame:
-    """:func:`flag_by_id_match` for rows stored bucketed by measurement_id.
+    """:func:`flag_by_id_match` for rows stored bucketed by their ``ID_KEY`` column.
 
-    Joining on the id itself keeps the buckets aligned, so neither the hit
-    counts nor the rows are shuffled.  Rows with a NULL id (always 'N') are
-    taken apart instead of salted, since a salted key would break the
-    alignment.
+    The join is on the stored key, so the buckets stay aligned and neither the
+    hit counts nor the rows are shuffled; NULL ids were spread over buckets by
+    their salt when the rows were stored.
     """
-    cols = rows.columns
-    counts = hit_counts(detections)
-    keyed = rows.where(F.col("measurement_id").isNotNull()).join(counts, on="measurement_id", how="left")
-    copies = F.coalesce(F.col("_hits"), F.lit(1)).cast("int")
-    flagged = (
-        keyed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
-        .withColumn("detected", F.when(F.col("_hits").isNull(), F.lit("N")).otherwise(F.lit("Y")))
-        .select(*[F.col(f"`{c}`") for c in cols], "detected")
+    cols = [c for c in rows.columns if c != ID_KEY]
+    # grouped by the stored key (equal to the id wherever there is one), so the
+    # counts keep the buckets' partitioning
+    counts = (
+        detections.where(F.col("measurement_id").isNotNull())
+        .groupBy(ID_KEY)
+        .agg(F.count(F.lit(1)).alias("_hits"))
+        .select(F.col(ID_KEY).alias("_hit_id"), "_hits")
     )
-    unkeyed = rows.where(F.col("measurement_id").isNull()).withColumn("detected", F.lit("N"))
-    return flagged.unionByName(unkeyed)
+    return _flag_on_key(rows, counts, cols)
 
 
 def detected_flag_join(joined: DataFrame, detections: DataFrame) -> DataFrame:

@@ -132,14 +132,16 @@ def id_buckets(rows: int) -> int:
 
 
 def curated_fact(spark: SparkSession, data_dir: str, table: str, buckets: int | None = None) -> DataFrame:
-    """Store the conformed fact partitioned by galaxy and bucketed by measurement_id.
+    """Store the conformed fact partitioned by galaxy and bucketed by its id key.
 
-    Without ``buckets`` the count follows the fact's size (a row count that
-    reads only Parquet footers).
+    The id key is the measurement_id, or a salt for rows without one, so that
+    NULL ids spread over buckets.  Without ``buckets`` the count follows the
+    fact's size (a row count that reads only Parquet footers).
     """
     fact = conformed_fact(spark, data_dir)
     n = buckets or id_buckets(fact.count())
-    return tables.partitioned_load(spark, fact, table, bucket_by="measurement_id", buckets=n)
+    keyed = fact.withColumn(joins.ID_KEY, joins.salted_id_key(FACT_COLUMNS))
+    return tables.partitioned_load(spark, keyed, table, bucket_by=joins.ID_KEY, buckets=n)
 
 
 def detection_wide_table_colocated(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -150,7 +152,7 @@ def detection_wide_table_colocated(spark: SparkSession, data_dir: str, table: st
     aggregates hits and joins them bucket by bucket.
     """
     db = session.scratch_database(spark, "colocated")
-    fact = curated_fact(spark, data_dir, f"{db}.measurements").select(*FACT_COLUMNS)
+    fact = curated_fact(spark, data_dir, f"{db}.measurements").select(*FACT_COLUMNS, joins.ID_KEY)
     wide = joins.wide_detection_rows(fact, *conformed_dimensions(spark, data_dir), colocated=True)
     name = table or f"{db}.detection_wide"
     tables.write_table(wide, name)

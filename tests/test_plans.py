@@ -41,7 +41,7 @@ def test_null_ids_do_not_share_one_join_key(spark, small):
     try:
         fact = detection.conformed_fact(spark, small)
         plan = _plan(joins.flag_by_id_match(fact, fact))
-        assert "SortMergeJoin [_key" in plan
+        assert "SortMergeJoin [_id_key" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
@@ -143,9 +143,32 @@ def test_colocated_flag_join_shuffles_nothing_but_dimensions(spark, small):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         db = session.scratch_database(spark, "colocated-plan")
-        fact = detection.curated_fact(spark, small, f"{db}.m").select(*FACT_COLUMNS)
+        fact = detection.curated_fact(spark, small, f"{db}.m").select(*FACT_COLUMNS, joins.ID_KEY)
         plan = _plan(joins.wide_detection_rows(fact, *detection.conformed_dimensions(spark, small), colocated=True))
-        assert "SortMergeJoin [measurement_id" in plan
+        assert "SortMergeJoin [_id_key" in plan
         assert "Exchange hashpartitioning" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_colocated_flag_correct_under_skew(spark):
+    from astroflux.sources import tables
+
+    fact = _skewed_fact(spark)
+    spark.sql("CREATE DATABASE IF NOT EXISTS plan_tests")
+    keyed = fact.withColumn(joins.ID_KEY, joins.salted_id_key(fact.columns))
+    stored = tables.partitioned_load(spark, keyed, "plan_tests.bucketed_fact", bucket_by=joins.ID_KEY, buckets=8)
+    got = Counter(
+        (r.measurement_id, r.detected)
+        for r in joins.flag_by_id_match_colocated(stored, stored.where("amplitude_1 > 0.995")).collect()
+    )
+    rows = fact.collect()
+    hits = Counter(r.measurement_id for r in rows if r.amplitude_1 > 0.995 and r.measurement_id is not None)
+    want = Counter()
+    for r in rows:
+        k = hits.get(r.measurement_id, 0) if r.measurement_id is not None else 0
+        want[(r.measurement_id, "Y" if k else "N")] += max(k, 1)
+    assert got == want
+    # the NULL ids (a third of the rows) are spread over the buckets, not stored in one
+    null_keys = stored.where("measurement_id IS NULL").select(joins.ID_KEY).distinct().count()
+    assert null_keys > 8
