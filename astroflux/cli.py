@@ -43,7 +43,10 @@ def cmd_load_and_transform(args) -> None:
     spark = _spark()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {tables.checked_name(args.database)}")
     source = JdbcSource(spark, args.jdbc_url, _jdbc_properties(args))
-    ingest.load_and_transform(spark, source, args.root, args.database, args.max_rows)
+    args.max_rows = args.max_rows or None
+    ingest.load_and_transform(
+        spark, source, args.root, args.database, args.max_rows, split_by=args.split_by, partitions=args.partitions
+    )
 
 
 def cmd_limit_to_table(args) -> None:
@@ -118,7 +121,9 @@ def main(argv=None) -> None:
     p.add_argument("--driver")
     p.add_argument("--root", required=True, help="landing folder")
     p.add_argument("--database", required=True)
-    p.add_argument("--max-rows", type=int, default=ingest.MAX_FACT_ROWS)
+    p.add_argument("--max-rows", type=int, default=ingest.MAX_FACT_ROWS, help="0 for no cap")
+    p.add_argument("--split-by", help="integer column to read the fact in parallel slices of")
+    p.add_argument("--partitions", type=int, help="number of parallel slices")
     p.set_defaults(fn=cmd_load_and_transform)
 
     p = sub.add_parser("limit-to-table", help="copy any n rows of a table into an output table")

@@ -219,3 +219,14 @@ def test_external_table_reregister_keeps_files(spark, tmp_path):
     assert rows["c"].detector_id is None and rows["c"].galaxy_id is None and rows["c"].astrophysicist_id is None
     assert rows["c"].measurement_time == 1000.0 and rows["c"].amplitude_3 == 7.0
     assert rows["null"].measurement_time == 8.0 and rows["null"].amplitude_3 == 0.3
+
+
+def test_ingest_fact_in_parallel_slices(spark, small, tmp_path):
+    from astroflux.sources.relational import ParquetFolderSource
+
+    db = "ingest_tests"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    staged = ingest.ingest_fact(
+        spark, ParquetFolderSource(spark, small), str(tmp_path), db, max_rows=None, split_by="galaxy_id", partitions=8
+    )
+    assert norm_rows(staged.collect()) == norm_rows(spark.read.parquet(f"{small}/measurements.parquet").collect())
