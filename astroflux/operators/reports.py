@@ -222,13 +222,15 @@ def detector_gaps(fact: DataFrame, gap_ms: float = 3_600_000.0) -> DataFrame:
 def latest_reading_per_detector(fact: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Each detector's reading with the greatest measurement_time (ties: smallest id, NULL last).
 
-    The latest time per detector is a hash aggregate; only the readings at
-    that time are then kept (a broadcast join against one row per detector)
-    and the tie is broken among those few rows.
+    The latest time per detector is a hash aggregate, checkpointed to the
+    shared checkpoint folder so that its size check and the join read it
+    rather than recompute it; only the readings at that time are then kept (a
+    broadcast join against one row per detector) and the tie is broken among
+    those few rows.
     """
     cols = FACT_WIRE_COLUMNS
     valid = fact.where(F.col("detector_id").isNotNull() & is_finite("measurement_time")).select(*cols)
-    latest = valid.groupBy("detector_id").agg(F.max("measurement_time").alias("t_latest"))
+    latest = valid.groupBy("detector_id").agg(F.max("measurement_time").alias("t_latest")).checkpoint(eager=True)
     at_latest = valid.join(
         bounded_broadcast(latest, max_broadcast_rows),
         on=[valid.detector_id == latest.detector_id, valid.measurement_time == latest.t_latest],
