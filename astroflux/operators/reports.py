@@ -230,10 +230,15 @@ def latest_reading_per_detector(fact: DataFrame, max_broadcast_rows: int = BROAD
     """
     cols = FACT_WIRE_COLUMNS
     valid = fact.where(F.col("detector_id").isNotNull() & is_finite("measurement_time")).select(*cols)
-    latest = valid.groupBy("detector_id").agg(F.max("measurement_time").alias("t_latest")).checkpoint(eager=True)
+    latest = (
+        valid.groupBy("detector_id")
+        .agg(F.max("measurement_time").alias("t_latest"))
+        .select(F.col("detector_id").alias("l_detector"), "t_latest")
+        .checkpoint(eager=True)
+    )
     at_latest = valid.join(
         bounded_broadcast(latest, max_broadcast_rows),
-        on=[valid.detector_id == latest.detector_id, valid.measurement_time == latest.t_latest],
+        on=(F.col("detector_id") == F.col("l_detector")) & (F.col("measurement_time") == F.col("t_latest")),
         how="left_semi",
     )
     order = F.struct(F.col("measurement_id").isNull(), F.col("measurement_id"))
