@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from astroflux.plans import detection, ingest
 from astroflux.schemas import FLAGGED_SCHEMA
-from astroflux.sources import tables, topics
+from astroflux.sources import catalog, tables, topics
 from astroflux.sources.relational import JdbcSource
 from astroflux.streaming import archive, keyed, routes
 from astroflux.streaming.control import AVAILABLE_NOW, DEFAULT_TRIGGER, finish, generation
@@ -63,6 +63,12 @@ def _run(query) -> None:
 
 
 def _kafka(spark, args):
+    """The topic records to consume: a live subscription, or captured records replayed from a folder."""
+    if args.replay:
+        records = catalog.topic_dump_stream(spark, args.replay, max_files=args.max_files)
+        return topics.subscribed(records, args.topics)
+    if not args.brokers:
+        raise SystemExit("give --brokers, or --replay with a folder of captured topic records")
     return topics.kafka_records(spark, args.brokers, args.topics, max_offsets_per_trigger=args.max_offsets)
 
 
@@ -134,7 +140,9 @@ def main(argv=None) -> None:
 
     for name, fn in (("stream-flagged-insert", cmd_stream_flagged_insert), ("stream-flagged-upsert", cmd_stream_flagged_upsert)):
         p = sub.add_parser(name)
-        p.add_argument("--brokers", required=True)
+        p.add_argument("--brokers")
+        p.add_argument("--replay", help="folder of captured topic records (Parquet) to consume instead")
+        p.add_argument("--max-files", type=int, default=100, help="captured files per trigger with --replay")
         p.add_argument("--topics", required=True, help="comma-separated topic list")
         p.add_argument("--state", required=True, help="folder for checkpoints and outputs")
         p.add_argument("--reset", action="store_true", help="start with an empty table and checkpoint")

@@ -37,3 +37,19 @@ def test_raw_archive_command_resets_into_a_new_folder(spark, tmp_path):
     second = spark.read.text(str(tmp_path / "archive" / "gen-1")).collect()
     assert sorted(r.value for r in first) == ["one", "three", "two"]
     assert sorted(r.value for r in second) == ["one", "three", "two"]
+
+
+def test_insert_route_over_replayed_records(spark, small, tmp_path):
+    from tests.helpers import assert_same_rows
+    from astroflux.plans import streams
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS cli_tests")
+    replay = str(tmp_path / "records")
+    spark.read.parquet(f"{small}/reading_feed.parquet").repartition(3).write.parquet(replay)
+    cli.main([
+        "stream-flagged-insert", "--replay", replay, "--topics", "detector_readings,detector_readings_backfill",
+        "--table", "cli_tests.readings", "--alias", "cli_tests.readings_alias",
+        "--state", str(tmp_path / "state"), "--available-now",
+    ])
+    spark.catalog.refreshTable("cli_tests.readings")
+    assert_same_rows(spark.table("cli_tests.readings_alias"), streams.STREAM_FLAGGED_INSERT_SQL, small)
