@@ -13,7 +13,7 @@ import os
 from pyspark.sql import SparkSession
 
 from astroflux.plans import detection, ingest
-from astroflux.schemas import FLAGGED_SCHEMA
+from astroflux.schemas import FLAGGED_SCHEMA, UPSERT_CELL_SCHEMA
 from astroflux.sources import catalog, tables, topics
 from astroflux.sources.relational import JdbcSource
 from astroflux.streaming import archive, keyed, routes
@@ -87,14 +87,19 @@ def cmd_stream_flagged_upsert(args) -> None:
     spark = _spark()
     state = generation(spark, args.state, reset=args.reset)
     q = routes.flagged_upsert(
-        _kafka(spark, args), f"{state}/cells", f"{state}/rejects", f"{state}/checkpoint", _trigger(args)
+        _kafka(spark, args),
+        f"{state}/cells",
+        f"{state}/rejects",
+        f"{state}/checkpoint",
+        _trigger(args),
+        snapshot_root=f"{state}/snapshots",
+        compact_every=args.compact_every,
+        cell_schema=UPSERT_CELL_SCHEMA,
     )
     _run(q)
 
 
 def cmd_compact_cells(args) -> None:
-    from astroflux.plans.streams import UPSERT_CELL_SCHEMA
-
     spark = _spark()
     state = generation(spark, args.state)
     keyed.compact_cells(spark, f"{state}/cells", f"{state}/checkpoint", f"{state}/snapshots", UPSERT_CELL_SCHEMA)
@@ -148,6 +153,8 @@ def main(argv=None) -> None:
         p.add_argument("--reset", action="store_true", help="start with an empty table and checkpoint")
         p.add_argument("--max-offsets", type=int, default=None)
         p.add_argument("--available-now", action="store_true", help="consume what is there now, then stop")
+        if name == "stream-flagged-upsert":
+            p.add_argument("--compact-every", type=int, help="fold committed batches into a snapshot every N batches")
         if name == "stream-flagged-insert":
             p.add_argument("--table", required=True)
             p.add_argument("--alias")

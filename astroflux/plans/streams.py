@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from astroflux import session
 from astroflux.operators import records as rec
@@ -19,7 +18,7 @@ from astroflux.operators.reports import gaps_from_summary
 from astroflux.plans.detection import conformed_dimensions
 from astroflux.plans.expected_sql import CONFORMED_CTES, double_sql, hit_sql, int_sql
 from astroflux.plans.records import TEXT_REASON_SQL, TYPED_REASON_SQL
-from astroflux.schemas import CELL_SCHEMA, FACT_COLUMNS, FLAGGED_SCHEMA, TOPIC_RECORD_SCHEMA
+from astroflux.schemas import CELL_SCHEMA, FACT_COLUMNS, FLAGGED_SCHEMA, TOPIC_RECORD_SCHEMA, UPSERT_CELL_SCHEMA
 from astroflux.sources import tables, topics
 from astroflux.sources.catalog import stream_table
 from astroflux.streaming import archive, keyed, routes
@@ -30,20 +29,6 @@ READING_TOPIC = "detector_readings"
 # Captured topic files taken per trigger: bounds the intake of each micro-batch.
 MAX_FILES_PER_TRIGGER = 8
 
-UPSERT_CELL_SCHEMA = T.StructType(
-    [
-        T.StructField("row_key", T.StringType()),
-        T.StructField("family", T.StringType()),
-        T.StructField("qualifier", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField(
-            "seq",
-            T.StructType([TOPIC_RECORD_SCHEMA[c] for c in keyed.ARRIVAL_ORDER]),
-        ),
-    ]
-)
-
-
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured reading feed as a stream of topic records."""
     return stream_table(spark, data_dir, "reading_feed", TOPIC_RECORD_SCHEMA, max_files=MAX_FILES_PER_TRIGGER)

@@ -128,3 +128,17 @@ CELL_SCHEMA = T.StructType(
 )
 
 CELL_FAMILY = "cf1"
+
+# A cell put by the topic routes: its arrival order is the record's position.
+UPSERT_CELL_SCHEMA = T.StructType(
+    [
+        T.StructField("row_key", T.StringType()),
+        T.StructField("family", T.StringType()),
+        T.StructField("qualifier", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField(
+            "seq",
+            T.StructType([TOPIC_RECORD_SCHEMA[c] for c in ("timestamp", "topic", "partition", "offset")]),
+        ),
+    ]
+)

@@ -84,15 +84,31 @@ def flagged_cells(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def flagged_upsert(
-    records: DataFrame, cells_path: str, rejects_path: str, checkpoint: str, trigger: dict | None = None
+    records: DataFrame,
+    cells_path: str,
+    rejects_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    snapshot_root: str | None = None,
+    compact_every: int | None = None,
+    cell_schema: T.StructType | None = None,
 ) -> StreamingQuery:
-    """Parse lines as text, flag them and append 8 cells per reading (last write wins on read)."""
+    """Parse lines as text, flag them and append 8 cells per reading (last write wins on read).
+
+    With ``snapshot_root`` and ``compact_every`` every ``compact_every``-th
+    batch also folds the batches committed so far into a new snapshot of
+    current cells (see :func:`astroflux.streaming.keyed.compact_cells`), so
+    serving reads stay small as puts accumulate.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with persisted(record_lines(batch)) as lines:
             cells, rejects = flagged_cells(lines)
             write_batch(rejects, rejects_path, batch_id)
             write_batch(cells, cells_path, batch_id)
+        if snapshot_root and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            schema = cell_schema or cells.schema
+            keyed.compact_cells(batch.sparkSession, cells_path, checkpoint, snapshot_root, schema)
 
     return (
         records.writeStream.foreachBatch(write)

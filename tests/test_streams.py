@@ -314,3 +314,18 @@ def test_topic_stream_restart_delivers_each_record_once(spark, small, split_feed
     assert 0 < done_first < spark.read.parquet(split_feed).count()
     finish(start(AVAILABLE_NOW))
     assert_same_rows(spark.read.parquet(f"{state}/out"), streams.TOPIC_STREAM_SQL, small)
+
+
+def test_upsert_route_compacts_as_it_goes(spark, small, split_feed, tmp_path):
+    from astroflux.streaming.control import numbered_children
+
+    state = str(tmp_path)
+    finish(
+        routes.flagged_upsert(
+            _records(spark, split_feed), f"{state}/cells", f"{state}/rej", f"{state}/ck", AVAILABLE_NOW,
+            snapshot_root=f"{state}/snap", compact_every=2, cell_schema=streams.UPSERT_CELL_SCHEMA,
+        )
+    )
+    assert numbered_children(spark, f"{state}/snap", "upto=")
+    cells = keyed.cells_with_snapshot(spark, f"{state}/cells", f"{state}/snap", streams.UPSERT_CELL_SCHEMA)
+    assert_same_rows(routes.serve_cells(spark, cells, "auto_compacted"), streams.STREAM_FLAGGED_UPSERT_SQL, small)
