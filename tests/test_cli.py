@@ -53,3 +53,24 @@ def test_insert_route_over_replayed_records(spark, small, tmp_path):
     ])
     spark.catalog.refreshTable("cli_tests.readings")
     assert_same_rows(spark.table("cli_tests.readings_alias"), streams.STREAM_FLAGGED_INSERT_SQL, small)
+
+
+def test_upsert_then_compact_from_the_command_line(spark, small, tmp_path):
+    from tests.helpers import assert_same_rows
+    from astroflux.plans import streams
+    from astroflux.schemas import UPSERT_CELL_SCHEMA
+    from astroflux.streaming import keyed, routes
+    from astroflux.streaming.control import generation, numbered_children
+
+    replay = str(tmp_path / "records")
+    spark.read.parquet(f"{small}/reading_feed.parquet").repartition(4).write.parquet(replay)
+    state = str(tmp_path / "state")
+    cli.main([
+        "stream-flagged-upsert", "--replay", replay, "--topics", "detector_readings,detector_readings_backfill",
+        "--state", state, "--available-now", "--max-files", "1",
+    ])
+    cli.main(["compact-cells", "--state", state])
+    gen = generation(spark, state)
+    assert numbered_children(spark, f"{gen}/snapshots", "upto=")
+    cells = keyed.cells_with_snapshot(spark, f"{gen}/cells", f"{gen}/snapshots", UPSERT_CELL_SCHEMA)
+    assert_same_rows(routes.serve_cells(spark, cells, "cli_upsert"), streams.STREAM_FLAGGED_UPSERT_SQL, small)
