@@ -15,6 +15,8 @@ from appends:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,11 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from astroflux.operators.cells import current_cells
 from astroflux.sources.tables import checked_name
+from astroflux.session import hadoop_fs
 from astroflux.streaming.control import (
     DEFAULT_TRIGGER,
     committed_batches,
     generation,
-    numbered_children,
+    path_exists,
     read_batches,
 )
 
@@ -170,38 +173,60 @@ def latest_puts(cells: DataFrame) -> DataFrame:
     return best.select("row_key", "family", "qualifier", F.col("m.value").alias("value"), F.col("m.seq").alias("seq"))
 
 
+def snapshots(spark: SparkSession, snapshot_root: str) -> list[tuple[int, str]]:
+    """Complete snapshots under ``snapshot_root`` as (last batch folded, folder), oldest first.
+
+    A snapshot counts only once its write committed (Spark's ``_SUCCESS``
+    marker); the folder of an attempt that failed is ignored.
+    """
+    fs, root = hadoop_fs(spark, snapshot_root)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("upto=")):
+            continue
+        number = name[len("upto="):].split("_", 1)[0]
+        path = f"{snapshot_root.rstrip('/')}/{name}"
+        if number.isdigit() and path_exists(spark, f"{path}/_SUCCESS"):
+            found.append((int(number), path))
+    return sorted(found)
+
+
 def compact_cells(
     spark: SparkSession, cells_path: str, checkpoint: str, snapshot_root: str, schema: T.StructType
 ) -> int | None:
     """Fold the committed micro-batches of a cell stream into a new snapshot of current cells.
 
-    The snapshot ``snapshot_root/upto=N`` holds the last put per cell over all
-    batches up to N, merged from the previous snapshot and the batches after
-    it.  Only batches the streaming query has committed are folded, so a
-    batch being written or replayed is never included.  Each snapshot goes to
-    a new folder; readers switch to it once it exists.  Returns N, or None
-    when nothing new was committed.
+    The snapshot ``snapshot_root/upto=N_<attempt>`` holds the last put per cell
+    over all batches up to N, merged from the previous snapshot and the batches
+    after it.  Only batches the streaming query has committed are folded, so a
+    batch being written or replayed is never included.  Each attempt writes a
+    new folder and readers only use committed ones.  Returns N, or None when
+    nothing was committed yet.
     """
     committed = committed_batches(spark, checkpoint)
     if not committed:
         return None
     upto = committed[-1]
-    previous = numbered_children(spark, snapshot_root, "upto=")
-    done = previous[-1] if previous else None
+    previous = snapshots(spark, snapshot_root)
+    done, done_path = previous[-1] if previous else (None, None)
     if done is not None and done >= upto:
         return done
     new = read_batches(spark, cells_path, schema, after=done, upto=upto)
-    if done is not None:
-        new = spark.read.schema(schema).parquet(f"{snapshot_root.rstrip('/')}/upto={done}").unionByName(new)
-    latest_puts(new).select(*schema.fieldNames()).write.parquet(f"{snapshot_root.rstrip('/')}/upto={upto}")
+    if done_path is not None:
+        new = spark.read.schema(schema).parquet(done_path).unionByName(new)
+    target = f"{snapshot_root.rstrip('/')}/upto={upto}_{uuid.uuid4().hex[:8]}"
+    latest_puts(new).select(*schema.fieldNames()).write.parquet(target)
     return upto
 
 
 def cells_with_snapshot(spark: SparkSession, cells_path: str, snapshot_root: str, schema: T.StructType) -> DataFrame:
     """The latest snapshot plus the cells of every batch after it: all a reader needs to resolve."""
-    previous = numbered_children(spark, snapshot_root, "upto=")
+    previous = snapshots(spark, snapshot_root)
     if not previous:
         return read_batches(spark, cells_path, schema)
-    done = previous[-1]
-    base = spark.read.schema(schema).parquet(f"{snapshot_root.rstrip('/')}/upto={done}")
+    done, done_path = previous[-1]
+    base = spark.read.schema(schema).parquet(done_path)
     return base.unionByName(read_batches(spark, cells_path, schema, after=done))

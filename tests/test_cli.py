@@ -60,7 +60,7 @@ def test_upsert_then_compact_from_the_command_line(spark, small, tmp_path):
     from astroflux.plans import streams
     from astroflux.schemas import UPSERT_CELL_SCHEMA
     from astroflux.streaming import keyed, routes
-    from astroflux.streaming.control import generation, numbered_children
+    from astroflux.streaming.control import generation
 
     replay = str(tmp_path / "records")
     spark.read.parquet(f"{small}/reading_feed.parquet").repartition(4).write.parquet(replay)
@@ -71,6 +71,6 @@ def test_upsert_then_compact_from_the_command_line(spark, small, tmp_path):
     ])
     cli.main(["compact-cells", "--state", state])
     gen = generation(spark, state)
-    assert numbered_children(spark, f"{gen}/snapshots", "upto=")
+    assert keyed.snapshots(spark, f"{gen}/snapshots")
     cells = keyed.cells_with_snapshot(spark, f"{gen}/cells", f"{gen}/snapshots", UPSERT_CELL_SCHEMA)
     assert_same_rows(routes.serve_cells(spark, cells, "cli_upsert"), streams.STREAM_FLAGGED_UPSERT_SQL, small)

@@ -317,8 +317,6 @@ def test_topic_stream_restart_delivers_each_record_once(spark, small, split_feed
 
 
 def test_upsert_route_compacts_as_it_goes(spark, small, split_feed, tmp_path):
-    from astroflux.streaming.control import numbered_children
-
     state = str(tmp_path)
     finish(
         routes.flagged_upsert(
@@ -326,6 +324,14 @@ def test_upsert_route_compacts_as_it_goes(spark, small, split_feed, tmp_path):
             snapshot_root=f"{state}/snap", compact_every=2, cell_schema=streams.UPSERT_CELL_SCHEMA,
         )
     )
-    assert numbered_children(spark, f"{state}/snap", "upto=")
+    assert keyed.snapshots(spark, f"{state}/snap")
     cells = keyed.cells_with_snapshot(spark, f"{state}/cells", f"{state}/snap", streams.UPSERT_CELL_SCHEMA)
     assert_same_rows(routes.serve_cells(spark, cells, "auto_compacted"), streams.STREAM_FLAGGED_UPSERT_SQL, small)
+
+
+def test_an_unfinished_snapshot_is_ignored(spark, tmp_path):
+    root = tmp_path / "snap"
+    # a made-up snapshot folder left by an attempt that never committed
+    (root / "upto=9_deadbeef").mkdir(parents=True)
+    (root / "upto=9_deadbeef" / "part-0.parquet").write_bytes(b"not parquet")
+    assert keyed.snapshots(spark, str(root)) == []
