@@ -222,11 +222,21 @@ def compact_cells(
     return upto
 
 
-def cells_with_snapshot(spark: SparkSession, cells_path: str, snapshot_root: str, schema: T.StructType) -> DataFrame:
-    """The latest snapshot plus the cells of every batch after it: all a reader needs to resolve."""
+def cells_with_snapshot(
+    spark: SparkSession, cells_path: str, snapshot_root: str, schema: T.StructType, checkpoint: str | None = None
+) -> DataFrame:
+    """The latest snapshot plus the cells of every batch after it: all a reader needs to resolve.
+
+    With the stream's ``checkpoint`` only committed batches are read, so a
+    batch still being written (or waiting to be replayed) never shows.
+    """
+    upto = None
+    if checkpoint is not None:
+        committed = committed_batches(spark, checkpoint)
+        upto = committed[-1] if committed else -1
     previous = snapshots(spark, snapshot_root)
     if not previous:
-        return read_batches(spark, cells_path, schema)
+        return read_batches(spark, cells_path, schema, upto=upto)
     done, done_path = previous[-1]
     base = spark.read.schema(schema).parquet(done_path)
-    return base.unionByName(read_batches(spark, cells_path, schema, after=done))
+    return base.unionByName(read_batches(spark, cells_path, schema, after=done, upto=upto))

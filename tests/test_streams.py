@@ -325,8 +325,18 @@ def test_upsert_route_compacts_as_it_goes(spark, small, split_feed, tmp_path):
         )
     )
     assert keyed.snapshots(spark, f"{state}/snap")
-    cells = keyed.cells_with_snapshot(spark, f"{state}/cells", f"{state}/snap", streams.UPSERT_CELL_SCHEMA)
+    cells = keyed.cells_with_snapshot(
+        spark, f"{state}/cells", f"{state}/snap", streams.UPSERT_CELL_SCHEMA, checkpoint=f"{state}/ck"
+    )
     assert_same_rows(routes.serve_cells(spark, cells, "auto_compacted"), streams.STREAM_FLAGGED_UPSERT_SQL, small)
+    # a batch folder the stream has not committed is not served
+    spark.createDataFrame([("x", "cf1", "galaxy_id", "1", None)], streams.UPSERT_CELL_SCHEMA).write.parquet(
+        f"{state}/cells/batch_id=999"
+    )
+    cells = keyed.cells_with_snapshot(
+        spark, f"{state}/cells", f"{state}/snap", streams.UPSERT_CELL_SCHEMA, checkpoint=f"{state}/ck"
+    )
+    assert cells.where("row_key = 'x'").count() == 0
 
 
 def test_an_unfinished_snapshot_is_ignored(spark, tmp_path):
