@@ -22,7 +22,7 @@ from astroflux.schemas import CELL_SCHEMA, FACT_COLUMNS, FLAGGED_SCHEMA, TOPIC_R
 from astroflux.sources import tables, topics
 from astroflux.sources.catalog import stream_table
 from astroflux.streaming import archive, keyed, routes
-from astroflux.streaming.control import AVAILABLE_NOW, finish, generation, read_batches
+from astroflux.streaming.control import AVAILABLE_NOW, finish, generation, read_committed_batches
 
 READING_TOPIC = "detector_readings"
 
@@ -96,19 +96,21 @@ def archived_lines_to_fact(spark: SparkSession, data_dir: str, table: str | None
 # --- upsert route ---------------------------------------------------------------
 
 
-def run_flagged_upsert(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+def run_flagged_upsert(spark: SparkSession, data_dir: str) -> str:
+    """Run the upsert route into a fresh state folder; return the folder."""
     state = _state(spark, "flagged-upsert")
     q = routes.flagged_upsert(
         feed_records(spark, data_dir), f"{state}/cells", f"{state}/rejects", f"{state}/checkpoint", AVAILABLE_NOW
     )
     finish(q)
-    return f"{state}/cells", f"{state}/rejects"
+    return state
 
 
 def stream_flagged_upsert(spark: SparkSession, data_dir: str, view: str = "flagged_readings") -> DataFrame:
     """Topic lines parsed as text, flagged, put as cells (last write wins), served as a typed view."""
-    cells_path, _ = run_flagged_upsert(spark, data_dir)
-    return routes.serve_cells(spark, read_batches(spark, cells_path, UPSERT_CELL_SCHEMA), view)
+    state = run_flagged_upsert(spark, data_dir)
+    cells = read_committed_batches(spark, f"{state}/cells", UPSERT_CELL_SCHEMA, f"{state}/checkpoint")
+    return routes.serve_cells(spark, cells, view)
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +228,8 @@ def stream_anomaly_minute_counts(spark: SparkSession, data_dir: str) -> DataFram
         feed_records(spark, data_dir), table, f"{state}/deltas", f"{state}/checkpoint", AVAILABLE_NOW
     )
     finish(q)
-    return routes.current_minute_counts(read_batches(spark, f"{state}/deltas", routes.MINUTE_COUNT_SCHEMA))
+    deltas = read_committed_batches(spark, f"{state}/deltas", routes.MINUTE_COUNT_SCHEMA, f"{state}/checkpoint")
+    return routes.current_minute_counts(deltas)
 
 
 def stream_detector_gaps(spark: SparkSession, data_dir: str, gap_ms: float = 3_600_000.0) -> DataFrame:
@@ -237,7 +240,8 @@ def stream_detector_gaps(spark: SparkSession, data_dir: str, gap_ms: float = 3_6
             feed_records(spark, data_dir), f"{state}/summaries", f"{state}/checkpoint", gap_ms, AVAILABLE_NOW
         )
     )
-    return gaps_from_summary(read_batches(spark, f"{state}/summaries", routes.TIME_SUMMARY_SCHEMA), gap_ms)
+    summaries = read_committed_batches(spark, f"{state}/summaries", routes.TIME_SUMMARY_SCHEMA, f"{state}/checkpoint")
+    return gaps_from_summary(summaries, gap_ms)
 
 
 def stream_enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +261,7 @@ def stream_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     state = _state(spark, "preview")
     decoded = topics.topic_stream(feed_records(spark, data_dir), READING_TOPIC)
     finish(archive.preview_batches(decoded, n, f"{state}/preview", f"{state}/checkpoint", AVAILABLE_NOW))
-    return read_batches(spark, f"{state}/preview", decoded.schema)
+    return read_committed_batches(spark, f"{state}/preview", decoded.schema, f"{state}/checkpoint")
 
 
 # --- expected results as SQL -------------------------------------------------------

@@ -109,6 +109,12 @@ def read_batches(
     return df.select(*schema.fieldNames())
 
 
+def read_committed_batches(spark: SparkSession, base: str, schema: T.StructType, checkpoint: str) -> DataFrame:
+    """Micro-batch outputs under ``base`` of the batches the query has committed (per its checkpoint)."""
+    committed = committed_batches(spark, checkpoint)
+    return read_batches(spark, base, schema, upto=committed[-1] if committed else -1)
+
+
 def finish(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an available-now trigger and surface its failure."""
     query.awaitTermination()
