@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from astroflux.llm.storage import stored
 from astroflux.llm.words import TextBlock, text_blocks
 
-DEPTH = 5
+DEPTH = 6
 #: A context is kept only if it makes up this share of all positions, so there are at most DEPTH / RARE of them.
-RARE = 1e-5
+RARE = 1e-6
 #: Nats that a context must save over all its occurrences, for each byte that can follow it.
-GAIN = 2.0
+GAIN = 1.0
 #: Words of at least this share of all tokens are looked up in memory, at most 1 / FREQUENT of them.
 FREQUENT = 5e-7
 _FOLD = np.arange(256, dtype=np.uint64)
