@@ -25,7 +25,7 @@ LABELLED_PAGES = """
 <html><head rest><title>a - b</title></head><body rest><header rest><h1>Site name</h1><p>Our slogan</p></header><nav rest><ul><li><a>Home</a></li><li><a>News</a></li></ul></nav><article main><header main><h1>A headline</h1></header><p>First words of a story, and some more of them.</p><p>Short.</p><ul><li>An item of a list</li></ul><blockquote>A quote from someone.</blockquote></article><footer rest><p>All rights reserved</p></footer></body></html>
 <html><body rest><div class="menu" rest><a>Home</a><a>About</a></div><div class="content" main><h2>Title</h2><p>Text of the page with <a>a link</a> in it.</p><pre>code here</pre><table><tr><td>A cell</td><td>12</td></tr></table><div class="share" rest><a>Share</a></div></div><div class="sidebar" rest><h3>Related</h3><p>Another story you may like</p></div><div class="comments" rest><h3>Comments</h3><p>I liked this very much, thank you for it.</p></div></body></html>
 <html><body rest><div class="cookie-notice" rest><p>We use cookies to make this site better.</p><button>Accept</button></div><main main><section><h1>Title</h1><p>A long paragraph of text, as in a story.</p><p>More.</p><aside rest><p>Read also this one</p></aside><form rest><label>Your mail</label><input></form></section></main><div id="comments" rest><article class="comment" rest><p>First comment by a reader of the page.</p></article></div><div class="footer" rest><p>Imprint and contact</p></div></body></html>
-<html><body rest><div id="header" rest><p>Name</p></div><div class="ad" rest><p>Buy this thing now, it is cheap.</p></div><div id="main" main><div class="post" main><div class="post-body"><p>The text of a post goes on for a while.</p><p>End.</p></div></div><div class="ads" rest><p>Sponsored words about a thing</p></div><div class="comment-list" rest><li><p>A reader says something about it.</p></li></div></div><div class="banner" rest><p>Sale</p></div><div role="navigation" class="nav" rest><a>Next</a></div></body></html>
+<html><body rest><div id="header" rest><p>Name</p></div><div class="ad" rest><p>Buy this thing now, it is cheap.</p></div><div id="main" main><div class="post" main><div class="post-body"><p>The text of a post goes on for a while.</p><p>End.</p></div></div><div class="ads" rest><p>Sponsored words about a thing</p></div><div class="comments" rest><li><p>A reader says something about it.</p></li></div></div><div class="banner" rest><p>Sale</p></div><div role="navigation" class="nav" rest><a>Next</a></div></body></html>
 <html><body rest><div class="popup newsletter" rest><p>Subscribe to our letter</p></div><div class="wrapper"><div class="article-text" main><h1>Title</h1><p>Words of the article, some of them <b>bold</b>.</p><figure><figcaption>What a picture shows</figcaption></figure></div><div class="widget" rest><p>Popular today</p></div><div class="disqus" rest><p>Nice one, I will come back.</p></div></div><div class="alert notice" rest><p>This site will be down tonight.</p></div></body></html>
 <html><body main><h1>A plain page</h1><p>Only its text stands here.</p></body></html>
 <html><body rest><div class="top-bar topnav navbar breadcrumb" rest><a>Home</a></div><div class="story entry" main><p>A story in some words.</p><div class="related promo" rest><p>More stories</p></div><div class="advert sponsor" rest><p>Buy it</p></div><div class="social" rest><a>Follow</a></div><div class="replies reviews" rest><p>So true</p></div></div><aside rest><p>Most read</p></aside><form rest><p>Sign in</p></form><dialog class="consent gdpr" rest><p>We value your privacy</p></dialog></body></html>

@@ -150,8 +150,9 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     marks = sets.select("node", "elements").mapInArrow(spread, "node long, mark int")
     own = marks.groupBy("mark").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
-    near = sets.select("node", "size").join(own, "node", "left").where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("size"))
-    shared = stored(shared.join(near.select("node"), "node", "semi"), "near-signatures")
+    near = sets.select("node", "size").join(own, "node", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    near = near.where(100 * F.col("own") <= (100 - percent) * F.col("size"))
+    shared = stored(shared.join(near, "node"), "near-signatures")
 
     # First the ends of each signature's nodes against the others; then whatever these links leave apart.
     ends = shared.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
@@ -159,11 +160,16 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     first = stored(first.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct(), "pairs")
     links = stored(_alike(first, sets, percent), "links")
     roots = components(links)
-    placed = shared.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root"))
+    placed = shared.join(roots, "node", "left").select("signature", "node", "size", "own", F.coalesce("root", "node").alias("root"))
     apart = placed.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("signature")
     placed = stored(placed.join(apart, "signature", "semi"), "apart")
-    other = placed.toDF("signature", "b", "other_root")
-    pairs = placed.withColumnRenamed("node", "a").join(other, "signature").where("a < b AND root != other_root").select("a", "b").distinct()
+    other = placed.toDF("signature", "b", "other_size", "other_own", "other_root")
+    # What either set has alone is part of their difference, which is small between alike sets.
+    sizes = F.col("size") + F.col("other_size")
+    close = ((100 + percent) * (F.col("own") + F.col("other_own")) <= (100 - percent) * sizes) & (
+        100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    )
+    pairs = placed.withColumnRenamed("node", "a").join(other, "signature").where("a < b AND root != other_root").where(close).select("a", "b").distinct()
     more = stored(_alike(pairs.join(first, ["a", "b"], "anti"), sets, percent), "links")
     if more.count():
         roots = components(roots.union(more))
