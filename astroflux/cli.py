@@ -132,7 +132,7 @@ def main(argv=None) -> None:
     p.add_argument("--driver")
     p.add_argument("--root", required=True, help="landing folder")
     p.add_argument("--database", required=True)
-    p.add_argument("--max-rows", type=int, default=ingest.MAX_FACT_ROWS, help="0 for no cap")
+    p.add_argument("--max-rows", type=int, default=0, help="0 for no cap")
     p.add_argument("--split-by", help="integer column to read the fact in parallel slices of")
     p.add_argument("--partitions", type=int, help="number of parallel slices")
     p.set_defaults(fn=cmd_load_and_transform)

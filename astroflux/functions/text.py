@@ -9,11 +9,11 @@ and then ``try_cast``, which also turns out-of-range integers into NULL.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An integer: optional sign, then digits.  No spaces.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# An integer: optional sign, then digits.  No spaces, nor a line break at the end.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A number: decimal or exponent form with optional sign, NaN, or a signed Infinity.
-NUMBER_PATTERN = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+NUMBER_PATTERN = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 
 # White space removed around numbers: space, tab, LF, CR, form feed, vertical tab.
 WHITE_SPACE = " \t\n\r\f\u000b"
@@ -40,6 +40,16 @@ def parse_double(c, strip: bool = True) -> Column:
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
 
 
+def typed_sql(column: str, kind: str) -> str:
+    """SQL for the named text column read as ``kind``, by the rules of :func:`parse_int` and :func:`parse_double`."""
+    name = f"`{column}`"
+    if kind == "string":
+        return name
+    pattern = {"int": INT_PATTERN, "double": NUMBER_PATTERN}[kind]
+    text = f"trim(BOTH ' \\t\\n\\r\\u000c\\u000b' FROM {name})"
+    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {kind}) END"
+
+
 def is_finite(c) -> Column:
     """True for a non-NULL double that is neither NaN nor infinite."""
     x = _col(c)

@@ -121,14 +121,13 @@ def detection_wide_table(spark: SparkSession, data_dir: str, table: str | None =
 DETECTION_WIDE_TABLE_SQL = DETECTED_FLAG_JOIN_SQL
 
 
-# Rows per id bucket of the curated fact (about a hundred megabytes of readings), and the most buckets.
+# Rows per id bucket of the curated fact (about a hundred megabytes of readings).
 ROWS_PER_ID_BUCKET = 1_000_000
-MAX_ID_BUCKETS = 4096
 
 
 def id_buckets(rows: int) -> int:
     """Bucket count for a fact of ``rows`` readings."""
-    return max(1, min(MAX_ID_BUCKETS, -(-rows // ROWS_PER_ID_BUCKET)))
+    return max(1, -(-rows // ROWS_PER_ID_BUCKET))
 
 
 def curated_fact(spark: SparkSession, data_dir: str, table: str, buckets: int | None = None) -> DataFrame:

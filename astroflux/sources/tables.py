@@ -69,8 +69,9 @@ def parquet_load(
     spark: SparkSession, stage: DataFrame, name: str, schema: T.StructType, codec: str = "snappy"
 ) -> DataFrame:
     """Drop and recreate a managed compressed Parquet table, filled by column position."""
+    rows = conform_by_position(stage, schema)  # fails on a wrong width before the earlier table is dropped
     spark.sql(f"DROP TABLE IF EXISTS {checked_name(name)}")
-    write_table(conform_by_position(stage, schema), name, codec)
+    write_table(rows, name, codec)
     return spark.table(name)
 
 

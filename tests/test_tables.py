@@ -3,9 +3,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from astroflux import session
+from astroflux.functions import text
 from astroflux.plans import ingest, tables as jobs
-from astroflux.schemas import GALAXY_SCHEMA
+from astroflux.schemas import FACT_WIRE_SCHEMA, GALAXY_SCHEMA
 from astroflux.sources import delimited, tables
+from astroflux.sources.relational import ParquetFolderSource
 from tests.helpers import assert_same_rows, duck_rows, norm_rows
 
 CASES = [
@@ -230,3 +233,41 @@ def test_ingest_fact_in_parallel_slices(spark, small, tmp_path):
         spark, ParquetFolderSource(spark, small), str(tmp_path), db, max_rows=None, split_by="galaxy_id", partitions=8
     )
     assert norm_rows(staged.collect()) == norm_rows(spark.read.parquet(f"{small}/measurements.parquet").collect())
+
+
+def test_failed_ingest_leaves_earlier_staging_tables(spark, small, tmp_path):
+    class Broken(ParquetFolderSource):
+        def table(self, name):
+            rows = super().table(name)
+            return rows.selectExpr("raise_error('lost')") if name == "detectors" else rows.limit(1)
+
+    db = session.scratch_database(spark, "again")
+    ingest.ingest_dimensions(spark, ParquetFolderSource(spark, small), str(tmp_path), db)
+    before = {t: sorted(map(str, spark.table(f"{db}.{t}_stage").collect())) for t in ingest.DIMENSIONS}
+    with pytest.raises(ingest.StepFailed):
+        ingest.ingest_dimensions(spark, Broken(spark, small), str(tmp_path), db)
+    for t, rows in before.items():
+        spark.catalog.refreshTable(f"{db}.{t}_stage")
+        assert sorted(map(str, spark.table(f"{db}.{t}_stage").collect())) == rows
+
+
+def test_refused_partitioned_load_returns_the_earlier_rows(spark):
+    name = f"{session.scratch_database(spark, 'kept')}.rows"
+    tables.partitioned_load(spark, spark.range(3).selectExpr("id AS a", "id AS galaxy_id"), name)
+    kept = tables.partitioned_load_or_keep(spark, spark.range(9).selectExpr("id AS a", "id AS galaxy_id"), name, max_partitions=5)
+    assert sorted(r.a for r in kept.collect()) == [0, 1, 2]
+
+
+def test_external_table_replaces_a_table_for_every_session(spark, tmp_path):
+    name = f"{session.scratch_database(spark, 'names')}.extract"
+    spark.range(3).write.saveAsTable(name)
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "a").write_text("id-1| 4 |2|x|1000|0.5|NaN|1.0d\n")
+    delimited.external_table(spark, name, str(tmp_path / "lines"), FACT_WIRE_SCHEMA)
+    found = spark.newSession().table(name).collect()
+    assert [tuple(map(str, r)) for r in found] == [tuple(map(str, r)) for r in delimited.delimited_scan(spark, str(tmp_path / "lines"), FACT_WIRE_SCHEMA).collect()]
+
+
+def test_integers_with_a_line_break_are_no_integers(spark):
+    rows = spark.createDataFrame([("1\n",), ("1\r",), ("1",)], "x string")
+    assert [r[0] for r in rows.select(text.parse_int("x", strip=False)).collect()] == [None, None, 1]
