@@ -57,7 +57,7 @@ def _grams(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 class _Tally:
     """Counts of keys, added up as they come."""
 
-    def __init__(self, most: int = 1 << 22) -> None:
+    def __init__(self, most: int = 1 << 21) -> None:
         self.keys, self.counts, self.size, self.most = [], [], 0, most
 
     def add(self, keys: np.ndarray) -> None:
