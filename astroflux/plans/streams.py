@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from astroflux import session
 from astroflux.operators import records as rec
@@ -38,6 +39,13 @@ def _state(spark: SparkSession, purpose: str, reset: bool = True) -> str:
     return generation(spark, session.scratch_dir(spark, purpose), reset=reset)
 
 
+def _insert_only_table(spark: SparkSession, purpose: str, schema: T.StructType, buckets: int) -> tuple[str, str]:
+    """(state folder, table name) of a fresh insert-only table keyed by measurement_id."""
+    state = _state(spark, purpose)
+    name = f"{session.scratch_database(spark, purpose)}.readings"
+    return state, keyed.hash_bucketed_table(spark, name, schema, "measurement_id", buckets, location=f"{state}/table")
+
+
 def topic_stream(spark: SparkSession, data_dir: str, topic_names: str = READING_TOPIC) -> DataFrame:
     """Records of the subscribed topics, key and value decoded, each exactly once."""
     state = _state(spark, "topic-stream")
@@ -126,11 +134,7 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_flagged_insert(spark: SparkSession, data_dir: str, buckets: int = 3) -> str:
     """Run the insert route into a fresh bucketed table; return the table name."""
-    state = _state(spark, "flagged-insert")
-    db = session.scratch_database(spark, "flagged-insert")
-    table = keyed.hash_bucketed_table(
-        spark, f"{db}.readings", FLAGGED_SCHEMA, "measurement_id", buckets, reset=True, location=f"{state}/table"
-    )
+    state, table = _insert_only_table(spark, "flagged-insert", FLAGGED_SCHEMA, buckets)
     q = routes.flagged_insert(feed_records(spark, data_dir), table, f"{state}/rejects", f"{state}/checkpoint", AVAILABLE_NOW)
     finish(q)
     return table
@@ -139,24 +143,18 @@ def run_flagged_insert(spark: SparkSession, data_dir: str, buckets: int = 3) ->
 def stream_flagged_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed flagged readings inserted first-write-wins into a bucketed table, read via its alias."""
     table = run_flagged_insert(spark, data_dir)
-    alias = f"{table}_alias"
-    keyed.keyed_table_view(spark, alias, table)
-    return keyed.read_alias(spark, alias, table)
+    return keyed.keyed_table_view(spark, f"{table}_alias", table)
 
 
 def keyed_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insert-only keyed table after the feed is consumed: first row per id."""
-    table = run_flagged_insert(spark, data_dir)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return keyed.first_rows(spark, run_flagged_insert(spark, data_dir))
 
 
 def keyed_table_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table exposed under an alias defined after it exists, read fresh."""
     table = run_flagged_insert(spark, data_dir)
-    alias = f"{table}_view"
-    keyed.keyed_table_view(spark, alias, table)
-    return keyed.read_alias(spark, alias, table)
+    return keyed.keyed_table_view(spark, f"{table}_view", table)
 
 
 # Ids looked up per run: the first ones in binary order, a bounded list.
@@ -166,8 +164,7 @@ LOOKUP_SAMPLE = 20
 def measurement_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up a bounded list of ids (the smallest stored ids plus absent ones) in the keyed table."""
     table = run_flagged_insert(spark, data_dir)
-    spark.catalog.refreshTable(table)
-    first = [r[0] for r in spark.table(table).select("measurement_id").orderBy("measurement_id").limit(LOOKUP_SAMPLE).collect()]
+    first = [r[0] for r in spark.table(table).select("measurement_id").distinct().orderBy("measurement_id").limit(LOOKUP_SAMPLE).collect()]
     wanted = first + first[:3] + ["no-such-reading", ""] + [i.upper() for i in first[:2]]
     return keyed.measurement_lookup(spark, table, wanted)
 
@@ -204,32 +201,18 @@ def compare_served(upsert: DataFrame, insert: DataFrame) -> DataFrame:
 # --- alerts, counts, enrichment, preview ----------------------------------------
 
 
-def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomaly_alerts(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
     """One alert per reading id: its first anomalous line by arrival, with broker time."""
-    state = _state(spark, "alerts")
-    db = session.scratch_database(spark, "alerts")
-    table = keyed.hash_bucketed_table(
-        spark, f"{db}.alerts", routes.ALERT_SCHEMA, "measurement_id", 3, reset=True, location=f"{state}/table"
-    )
+    state, table = _insert_only_table(spark, "alerts", routes.ALERT_SCHEMA, buckets)
     finish(routes.anomaly_alerts(feed_records(spark, data_dir), table, f"{state}/checkpoint", AVAILABLE_NOW))
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return keyed.first_rows(spark, table)
 
 
-def stream_anomaly_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings and anomalies per galaxy per event-time minute, first row per id, kept up to date per batch."""
-    state = _state(spark, "minute-counts")
-    db = session.scratch_database(spark, "minute-counts")
-    table = keyed.hash_bucketed_table(
-        spark, f"{db}.first_readings", routes.FIRST_READING_SCHEMA, "measurement_id", 3, reset=True,
-        location=f"{state}/table",
-    )
-    q = routes.anomaly_minute_counts(
-        feed_records(spark, data_dir), table, f"{state}/deltas", f"{state}/checkpoint", AVAILABLE_NOW
-    )
-    finish(q)
-    deltas = read_committed_batches(spark, f"{state}/deltas", routes.MINUTE_COUNT_SCHEMA, f"{state}/checkpoint")
-    return routes.current_minute_counts(deltas)
+def stream_anomaly_minute_counts(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+    """Readings and anomalies per galaxy per event-time minute, over the first row per id."""
+    state, table = _insert_only_table(spark, "minute-counts", routes.FIRST_READING_SCHEMA, buckets)
+    finish(routes.first_readings(feed_records(spark, data_dir), table, f"{state}/checkpoint", AVAILABLE_NOW))
+    return routes.minute_counts(keyed.first_rows(spark, table))
 
 
 def stream_detector_gaps(spark: SparkSession, data_dir: str, gap_ms: float = 3_600_000.0) -> DataFrame:

@@ -6,11 +6,11 @@ from appends:
 * Upsert (last write wins): every put is appended with its arrival order;
   the current state is the put with the greatest order per cell, resolved on
   read (or materialized into a snapshot table).
-* Insert-only (first write wins): each micro-batch keeps its first row per key
-  by arrival and anti-joins the keys already in the table before appending.
-  A replayed batch therefore inserts nothing twice.  The table is bucketed by
-  its key, so the anti-join shuffles only the micro-batch, and key lookups
-  read one bucket.
+* Insert-only (first write wins): each micro-batch appends its first row per
+  key together with the row's place in the arrival order, and readers take the
+  earliest row per key.  No batch reads the table, and neither the order of
+  batches nor a replayed one changes what readers see.  The table is bucketed
+  by its key, so reading it shuffles nothing and a key lookup reads one bucket.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from astroflux.operators.cells import current_cells
+from astroflux.schemas import TOPIC_RECORD_SCHEMA
 from astroflux.sources.tables import checked_name
 from astroflux.session import hadoop_fs
 from astroflux.streaming.control import (
@@ -35,6 +36,7 @@ from astroflux.streaming.control import (
 
 # Columns that give the arrival order of topic records.
 ARRIVAL_ORDER = ["timestamp", "topic", "partition", "offset"]
+ARRIVAL_SCHEMA = T.StructType([TOPIC_RECORD_SCHEMA[c] for c in ARRIVAL_ORDER])
 
 
 def append_cells(cells: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -75,39 +77,49 @@ def hash_bucketed_table(
     buckets: int = 3,
     reset: bool = False,
     location: str | None = None,
+    order: T.StructType = ARRIVAL_SCHEMA,
 ) -> str:
-    """Create a Parquet table bucketed by a hash of ``key`` (with ``reset``, start it empty).
+    """Create a Parquet table of ``schema`` and the arrival columns, bucketed by a hash of ``key``.
 
-    With ``location`` the table is external and lives there: a reset
-    re-registers the name over a new, empty location (such as a new state
-    generation) and leaves the earlier files untouched.
+    With ``location`` the table is external and lives there: a new session
+    registers the rows it already holds, and a ``reset`` re-registers the name
+    over a new, empty location (such as a new state generation) and leaves the
+    earlier files untouched.
     """
     checked_name(name)
     if reset:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    if not spark.catalog.tableExists(name):
-        writer = spark.createDataFrame([], schema).write.format("parquet").bucketBy(buckets, key).sortBy(key)
-        if location:
-            writer = writer.option("path", location)
-        writer.saveAsTable(name)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*schema.fields, *order.fields])
+    place = " LOCATION '{}'".format(location.replace("\\", "\\\\").replace("'", "\\'")) if location else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {int(buckets)} BUCKETS{place}"
+    )
     return name
 
 
-def first_rows(batch: DataFrame, key: str, order=ARRIVAL_ORDER) -> DataFrame:
-    """The earliest row per ``key`` in arrival order (ties broken by all order columns)."""
-    cols = [c for c in batch.columns if c not in order]
-    best = batch.groupBy(key).agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("r"))
-    return best.select("r.*")
+def append_first_rows(rows: DataFrame, table: str, key: str, order=ARRIVAL_ORDER) -> None:
+    """Append the earliest of ``rows`` per key, with its arrival columns, to a table of :func:`hash_bucketed_table`."""
+    columns = rows.sparkSession.table(table).columns
+    best = rows.groupBy(key).agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("r"))
+    best.select("r.*").write.insertInto(table)
 
 
-def insert_new_keys(rows: DataFrame, table: str, key: str) -> DataFrame:
-    """Append the rows whose key is not yet in ``table``; return the rows inserted."""
-    spark = rows.sparkSession
-    spark.catalog.refreshTable(table)
-    target = spark.table(table)
-    new = rows.join(target.select(key), on=key, how="left_anti").select(*target.columns)
-    new.write.insertInto(table)
-    return new
+def _first_rows_sql(spark: SparkSession, table: str, key: str, order) -> str:
+    columns = [c for c in spark.table(checked_name(table)).columns if c not in order]
+    values = ", ".join(f"`{c}`" for c in columns)
+    arrival = ", ".join(f"`{c}`" for c in order)
+    fields = ", ".join(f"`{key}`" if c == key else f"r.`{c}` AS `{c}`" for c in columns)
+    return (
+        f"SELECT {fields} FROM (SELECT `{key}`, min_by(struct({values}), struct({arrival})) AS r "
+        f"FROM {table} GROUP BY `{key}`)"
+    )
+
+
+def first_rows(spark: SparkSession, table: str, key: str = "measurement_id", order=ARRIVAL_ORDER) -> DataFrame:
+    """The rows of an insert-only table as they stand: the earliest arrival per key, without arrival columns."""
+    spark.catalog.refreshTable(checked_name(table))
+    return spark.sql(_first_rows_sql(spark, table, key, order))
 
 
 def keyed_insert(
@@ -118,14 +130,10 @@ def keyed_insert(
     order=ARRIVAL_ORDER,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Insert a stream of rows into ``table``, never overwriting: the first row per key wins.
-
-    ``rows`` carries the arrival-order columns; within a batch the earliest row
-    per key is kept, and keys already in the table are left untouched.
-    """
+    """Insert a stream of rows (with arrival columns) into ``table``: the first row per key wins."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        insert_new_keys(first_rows(batch, key, order), table, key)
+        append_first_rows(batch, table, key, order)
 
     return (
         rows.writeStream.foreachBatch(write)
@@ -135,13 +143,13 @@ def keyed_insert(
     )
 
 
-def keyed_table_view(spark: SparkSession, alias: str, table: str) -> DataFrame:
-    """Expose ``table`` under ``alias``; the alias re-reads the table's files on every read."""
+def keyed_table_view(
+    spark: SparkSession, alias: str, table: str, key: str = "measurement_id", order=ARRIVAL_ORDER
+) -> DataFrame:
+    """Expose the current rows of an insert-only ``table`` under ``alias``, resolved on every read."""
     checked_name(alias)
-    checked_name(table)
-    spark.catalog.refreshTable(table)
-    spark.sql(f"CREATE OR REPLACE VIEW {alias} AS SELECT * FROM {table}")
-    return spark.table(alias)
+    spark.sql(f"CREATE OR REPLACE VIEW {alias} AS {_first_rows_sql(spark, table, key, order)}")
+    return read_alias(spark, alias, table)
 
 
 def read_alias(spark: SparkSession, alias: str, table: str) -> DataFrame:
@@ -150,14 +158,16 @@ def read_alias(spark: SparkSession, alias: str, table: str) -> DataFrame:
     return spark.table(alias)
 
 
-def measurement_lookup(spark: SparkSession, table: str, ids, key: str = "measurement_id") -> DataFrame:
-    """Rows of a key-bucketed table for the given ids (exact match; repeats collapse).
+def measurement_lookup(
+    spark: SparkSession, table: str, ids, key: str = "measurement_id", order=ARRIVAL_ORDER
+) -> DataFrame:
+    """Current rows of an insert-only table for the given ids (exact match; repeats collapse).
 
-    An equality or IN filter on the bucket column lets the scan read only the
+    The filter on the bucket column reaches the scan, which reads only the
     buckets that can hold the ids.  ``ids`` is a list of key texts or a
     DataFrame with a ``key`` column (for long lists, joined instead).
     """
-    df = spark.table(table)
+    df = first_rows(spark, table, key, order)
     if isinstance(ids, DataFrame):
         return df.join(ids.select(key).distinct(), on=key, how="left_semi")
     wanted = sorted({i for i in ids if i is not None})

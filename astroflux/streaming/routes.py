@@ -136,7 +136,7 @@ def flagged_insert(
         with persisted(record_lines(batch)) as lines:
             rows, rejects = flagged_rows(lines)
             write_batch(rejects, rejects_path, batch_id)
-            keyed.insert_new_keys(keyed.first_rows(rows, "measurement_id"), table, "measurement_id")
+            keyed.append_first_rows(rows, table, "measurement_id")
 
     return (
         records.writeStream.foreachBatch(write)
@@ -153,31 +153,22 @@ ALERT_SCHEMA = T.StructType(
 )
 
 FIRST_READING_SCHEMA = T.StructType(
-    [f for f in FLAGGED_SCHEMA.fields]
-    + [T.StructField("arrival_time", T.TimestampType()), T.StructField("batch_id", T.LongType())]
-)
-
-MINUTE_COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("galaxy_id", T.IntegerType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("readings", T.LongType()),
-        T.StructField("anomalies", T.LongType()),
-    ]
+    [FLAGGED_SCHEMA[c] for c in ("measurement_id", "galaxy_id", "measurement_time", "anomaly")]
 )
 
 
 def anomaly_alerts(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append one alert per reading id: its earliest anomalous row by arrival, with the broker time.
+    """Raise one alert per reading id: its earliest anomalous row by arrival, with the broker time.
 
-    The alerts table is keyed and insert-only, so a later anomalous row for an
-    id, a replayed batch or a restart adds nothing.
+    The alerts table is keyed and insert-only (read it with
+    :func:`astroflux.streaming.keyed.first_rows`), so a later anomalous row for
+    an id, a replayed batch or a restart adds no alert.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows, _ = flagged_rows(record_lines(batch))
-        hits = rows.where(F.col("anomaly") == "Y").withColumn("alert_time", F.col("timestamp")).drop("anomaly")
-        keyed.insert_new_keys(keyed.first_rows(hits, "measurement_id"), table, "measurement_id")
+        hits = rows.where(F.col("anomaly") == "Y").withColumn("alert_time", F.col("timestamp"))
+        keyed.append_first_rows(hits, table, "measurement_id")
 
     return (
         records.writeStream.foreachBatch(write)
@@ -201,26 +192,16 @@ def minute_counts(first: DataFrame, window_ms: int = 60_000) -> DataFrame:
     )
 
 
-def anomaly_minute_counts(
-    records: DataFrame, table: str, deltas_path: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Count readings and anomalies per galaxy and event-time minute, first row per id.
+def first_readings(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep what :func:`minute_counts` needs of the first row per id in an insert-only table.
 
-    Each batch inserts the first row of every id not seen before into an
-    insert-only table, tagged with the batch id, and then writes the count
-    deltas of exactly the rows tagged with that batch.  Late rows add to the
-    windows they belong to; a replayed batch recomputes the same deltas from
-    the same tagged rows, so nothing is lost or counted twice.
+    Counting on read lets a late row, a correction or a replayed batch settle
+    in whichever window its id's first arrival belongs to.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows, _ = flagged_rows(record_lines(batch))
-        rows = rows.withColumn("arrival_time", F.col("timestamp")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        keyed.insert_new_keys(keyed.first_rows(rows, "measurement_id"), table, "measurement_id")
-        spark = batch.sparkSession
-        spark.catalog.refreshTable(table)
-        mine = spark.table(table).where(F.col("batch_id") == F.lit(batch_id))
-        write_batch(minute_counts(mine), deltas_path, batch_id)
+        keyed.append_first_rows(rows, table, "measurement_id")
 
     return (
         records.writeStream.foreachBatch(write)
@@ -230,13 +211,6 @@ def anomaly_minute_counts(
     )
 
 
-def current_minute_counts(deltas: DataFrame) -> DataFrame:
-    """The counts so far: per-batch deltas summed per (galaxy_id, window_start)."""
-    return deltas.groupBy("galaxy_id", "window_start").agg(
-        F.sum("readings").alias("readings"), F.sum("anomalies").alias("anomalies")
-    )
-
-
 TIME_SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("detector_id", T.IntegerType()),

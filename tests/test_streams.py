@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from astroflux.operators import cells as cell_ops
 from astroflux.plans import streams
@@ -77,12 +78,10 @@ def test_insert_route_over_batches_and_restart(spark, small, split_feed, tmp_pat
     q = routes.flagged_insert(_records(spark, split_feed), table, f"{state}/rejects", f"{state}/ck", AVAILABLE_NOW)
     finish(q)
     assert len(q.recentProgress) >= 5
-    spark.catalog.refreshTable(table)
-    assert_same_rows(spark.table(table), streams.STREAM_FLAGGED_INSERT_SQL, small)
+    assert_same_rows(keyed.first_rows(spark, table), streams.STREAM_FLAGGED_INSERT_SQL, small)
     # a restart from the checkpoint finds nothing new and changes nothing
     finish(routes.flagged_insert(_records(spark, split_feed), table, f"{state}/rejects", f"{state}/ck", AVAILABLE_NOW))
-    spark.catalog.refreshTable(table)
-    assert_same_rows(spark.table(table), streams.STREAM_FLAGGED_INSERT_SQL, small)
+    assert_same_rows(keyed.first_rows(spark, table), streams.STREAM_FLAGGED_INSERT_SQL, small)
     # rejected lines were set aside with a reason: accepted + rejected = all non-NULL records
     rejects = read_batches(spark, f"{state}/rejects", routes.REJECT_SCHEMA)
     typed = duck_rows(
@@ -118,6 +117,14 @@ def _cells(spark, rows):
     return spark.createDataFrame(rows, CELL_SCHEMA)
 
 
+KEY_VALUE = T.StructType().add("k", "string").add("v", "string")
+SEQ = T.StructType().add("seq", "long")
+
+
+def _arrivals(spark, rows):
+    return spark.createDataFrame(rows, "k string, v string, seq long")
+
+
 def test_last_write_and_first_write_across_batches(spark, tmp_path):
     # made-up puts: batch 1 writes a=1, b=1, a=2; batch 2 writes b=2, c=1
     b1 = [("a", "cf1", "v", "1", 1), ("b", "cf1", "v", "1", 2), ("a", "cf1", "v", "2", 3)]
@@ -131,15 +138,11 @@ def test_last_write_and_first_write_across_batches(spark, tmp_path):
     assert state == {"a": "2", "b": "2", "c": "1"}
 
     spark.sql("CREATE DATABASE IF NOT EXISTS route_tests")
-    schema = "k string, v string, seq long"
-    table = "route_tests.first_wins"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.createDataFrame([], "k string, v string").write.bucketBy(3, "k").saveAsTable(table)
-    for batch in (b1, b2, b2):  # the second batch is replayed
-        rows = spark.createDataFrame([(r[0], r[3], r[4]) for r in batch], schema)
-        keyed.insert_new_keys(keyed.first_rows(rows, "k", ["seq"]), table, "k")
-    spark.catalog.refreshTable(table)
-    assert sorted(tuple(r) for r in spark.table(table).collect()) == [("a", "1"), ("b", "1"), ("c", "1")]
+    table = keyed.hash_bucketed_table(spark, "route_tests.first_wins", KEY_VALUE, "k", reset=True, order=SEQ)
+    for batch in (b2, b1, b2):  # the later batch comes first and is replayed
+        keyed.append_first_rows(_arrivals(spark, [(r[0], r[3], r[4]) for r in batch]), table, "k", ["seq"])
+    got = keyed.first_rows(spark, table, "k", ["seq"])
+    assert sorted(tuple(r) for r in got.collect()) == [("a", "1"), ("b", "1"), ("c", "1")]
 
 
 def test_reset_starts_a_new_generation(spark, tmp_path):
@@ -156,34 +159,51 @@ def test_cell_view_absent_qualifier_is_null(spark):
     assert len(rows) == 1 and rows[0].galaxy_id == 7 and rows[0].detector_id is None
 
 
-def test_lookup_reads_only_matching_buckets(spark):
+def test_lookup_reads_only_matching_buckets_and_shuffles_nothing(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS route_tests")
-    table = keyed.hash_bucketed_table(spark, "route_tests.lookup", FLAGGED_SCHEMA, "measurement_id", 3, reset=True)
-    spark.createDataFrame([(f"id{i}", 1, 2, 3, 1.0, 0.1, 0.2, 0.3, "N") for i in range(30)], FLAGGED_SCHEMA).write.insertInto(table)
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
-    try:
-        one = keyed.measurement_lookup(spark, table, ["id3"])
-        assert "SelectedBucketsCount: 1 out of 3" in one._jdf.queryExecution().executedPlan().toString()
-        df = keyed.measurement_lookup(spark, table, ["id3", "id3", "ID3", "missing"])
-        assert [r.measurement_id for r in df.collect()] == ["id3"]
-    finally:
-        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
-
-
-def test_minute_counts_over_batches_with_a_replay(spark, small, split_feed, tmp_path):
-    state = str(tmp_path)
+    table = keyed.hash_bucketed_table(spark, "route_tests.lookup", KEY_VALUE, "k", 3, reset=True, order=SEQ)
+    keyed.append_first_rows(_arrivals(spark, [(f"id{i}", "x", i) for i in range(30)]), table, "k", ["seq"])
+    one = keyed.measurement_lookup(spark, table, ["id3"], "k", ["seq"])
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "SelectedBucketsCount: 1 out of 3" in plan and "Exchange" not in plan
+    df = keyed.measurement_lookup(spark, table, ["id3", "id3", "ID3", "missing"], "k", ["seq"])
+    assert [r.k for r in df.collect()] == ["id3"]
+
+
+@pytest.fixture(scope="module")
+def shuffled_feed(spark, small, tmp_path_factory):
+    """The captured feed cut into 24 files by topic, partition and offset, so batches are far from arrival order."""
+    folder = str(tmp_path_factory.mktemp("feed") / "by-partition")
+    feed = spark.read.parquet(f"{small}/reading_feed.parquet")
+    feed.repartitionByRange(24, "topic", "partition", "offset").write.parquet(folder)
+    return folder
+
+
+def test_first_arrival_wins_whatever_the_batches(spark, small, shuffled_feed, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS route_tests")
-    table = keyed.hash_bucketed_table(
-        spark, "route_tests.first_readings", routes.FIRST_READING_SCHEMA, "measurement_id", 3, reset=True
-    )
-    first = routes.anomaly_minute_counts(
-        _records(spark, split_feed), table, f"{state}/deltas", f"{state}/ck", {"processingTime": "30 seconds"}
-    )
-    assert _stop_after_first_batch(first) > 0
-    # restart from the checkpoint: the second run picks up the remaining files
-    finish(routes.anomaly_minute_counts(_records(spark, split_feed), table, f"{state}/deltas", f"{state}/ck", AVAILABLE_NOW))
-    counts = routes.current_minute_counts(read_batches(spark, f"{state}/deltas", routes.MINUTE_COUNT_SCHEMA))
-    assert_same_rows(counts, streams.STREAM_ANOMALY_MINUTE_COUNTS_SQL, small)
+
+    def run(name, schema, route, *paths):
+        table = keyed.hash_bucketed_table(spark, f"route_tests.{name}", schema, "measurement_id", reset=True)
+        q = route(_records(spark, shuffled_feed), table, *[f"{tmp_path}/{name}/{p}" for p in paths], AVAILABLE_NOW)
+        assert len(finish(q).recentProgress) >= 20
+        return keyed.first_rows(spark, table)
+
+    inserted = run("any_order", FLAGGED_SCHEMA, routes.flagged_insert, "rejects", "ck")
+    assert_same_rows(inserted, streams.STREAM_FLAGGED_INSERT_SQL, small)
+    alerts = run("alerts_any_order", routes.ALERT_SCHEMA, routes.anomaly_alerts, "ck")
+    assert_same_rows(alerts, streams.STREAM_ANOMALY_ALERTS_SQL, small)
+    first = run("minutes_any_order", routes.FIRST_READING_SCHEMA, routes.first_readings, "ck")
+    assert_same_rows(routes.minute_counts(first), streams.STREAM_ANOMALY_MINUTE_COUNTS_SQL, small)
+
+
+def test_a_new_session_registers_the_rows_a_table_holds(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS route_tests")
+    place = str(tmp_path / "table")
+    table = keyed.hash_bucketed_table(spark, "route_tests.reopened", KEY_VALUE, "k", location=place, order=SEQ)
+    keyed.append_first_rows(_arrivals(spark, [("a", "1", 5), ("a", "0", 9)]), table, "k", ["seq"])
+    spark.sql(f"DROP TABLE {table}")  # an external table: this forgets the name, as a new catalog would
+    keyed.hash_bucketed_table(spark, table, KEY_VALUE, "k", location=place, order=SEQ)
+    assert [tuple(r) for r in keyed.first_rows(spark, table, "k", ["seq"]).collect()] == [("a", "1")]
 
 
 def test_reset_starts_an_empty_table_and_keeps_old_files(spark, tmp_path):
@@ -191,12 +211,12 @@ def test_reset_starts_an_empty_table_and_keeps_old_files(spark, tmp_path):
     root = str(tmp_path / "insert")
     gen0 = generation(spark, root)
     table = keyed.hash_bucketed_table(
-        spark, "route_tests.resettable", FLAGGED_SCHEMA, "measurement_id", 3, location=f"{gen0}/table"
+        spark, "route_tests.resettable", KEY_VALUE, "k", 3, location=f"{gen0}/table", order=SEQ
     )
-    spark.createDataFrame([("a", 1, 2, 3, 1.0, 0.1, 0.2, 0.3, "N")], FLAGGED_SCHEMA).write.insertInto(table)
+    keyed.append_first_rows(_arrivals(spark, [("a", "1", 1)]), table, "k", ["seq"])
     gen1 = generation(spark, root, reset=True)
     keyed.hash_bucketed_table(
-        spark, "route_tests.resettable", FLAGGED_SCHEMA, "measurement_id", 3, reset=True, location=f"{gen1}/table"
+        spark, "route_tests.resettable", KEY_VALUE, "k", 3, reset=True, location=f"{gen1}/table", order=SEQ
     )
     assert spark.table(table).count() == 0
     assert spark.read.parquet(f"{gen0}/table").count() == 1
