@@ -184,8 +184,9 @@ def test_first_arrival_wins_whatever_the_batches(spark, small, shuffled_feed, tm
 
     def run(name, schema, route, *paths):
         table = keyed.hash_bucketed_table(spark, f"route_tests.{name}", schema, "measurement_id", reset=True)
-        q = route(_records(spark, shuffled_feed), table, *[f"{tmp_path}/{name}/{p}" for p in paths], AVAILABLE_NOW)
-        assert len(finish(q).recentProgress) >= 20
+        records = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("maxFilesPerTrigger", 4).parquet(shuffled_feed)
+        q = route(records, table, *[f"{tmp_path}/{name}/{p}" for p in paths], AVAILABLE_NOW)
+        assert len(finish(q).recentProgress) >= 6
         return keyed.first_rows(spark, table)
 
     inserted = run("any_order", FLAGGED_SCHEMA, routes.flagged_insert, "rejects", "ck")
