@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from astroflux.functions.rule import anomaly_flag_column
+from astroflux.functions.text import parse_double, parse_int, strip_spaces
 from astroflux.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 
 # (dimension name, key column) in the order the star join applies them.
@@ -95,3 +99,27 @@ def flag_reconcile(wide: DataFrame) -> DataFrame:
         .groupBy("measurement_id", "detected", "anomaly")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def conversion_losses(stages: dict[str, tuple[DataFrame, T.StructType]], null_text: str | None = None) -> DataFrame:
+    """The staged values that typing turns into NULL: table_name, column_name, value, rows.
+
+    ``stages`` maps a table name to its staged text columns and the schema they
+    are typed to, column by column.  Only int and double columns can lose a
+    value.  NULL, empty text and ``null_text`` (how an extract writes NULL) hold
+    no value to lose.  Values are reported without surrounding spaces.
+    """
+    parse = {"int": parse_int, "double": parse_double}
+    found = []
+    for table, (staged, schema) in stages.items():
+        checked = []
+        for column, field in zip(staged.columns, schema.fields, strict=True):
+            kind = field.dataType.simpleString()
+            if kind in parse:
+                text = strip_spaces(F.col(f"`{column}`"))
+                empty = text.isin("", *([null_text] if null_text is not None else []))
+                lost = F.when(~empty & parse[kind](text).isNull(), text)
+                checked.append(F.struct(F.lit(field.name).alias("column_name"), lost.alias("value")))
+        values = staged.select(F.lit(table).alias("table_name"), F.inline(F.array(*checked)))
+        found.append(values.where("value IS NOT NULL"))
+    return reduce(DataFrame.unionByName, found).groupBy("table_name", "column_name", "value").agg(F.count("*").alias("rows"))

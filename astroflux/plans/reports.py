@@ -8,11 +8,12 @@ the approximate reports have none and are checked against their error bounds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from astroflux.operators import audits, reports
 from astroflux.plans.detection import conformed_dimensions, conformed_fact, wide_rows
-from astroflux.plans.expected_sql import CONFORMED_CTES, JOINED_CTE, WIDE_CTE, hit_sql
-from astroflux.schemas import FACT_WIRE_COLUMNS
+from astroflux.plans.expected_sql import CONFORMED_CTES, JOINED_CTE, WIDE_CTE, double_sql, hit_sql, int_sql, strip_sql
+from astroflux.schemas import ASTROPHYSICIST_SCHEMA, DETECTOR_SCHEMA, FACT_WIRE_COLUMNS, FACT_WIRE_SCHEMA
 from astroflux.sources.catalog import read_table
 from astroflux.operators.conform import conform_measurements
 
@@ -234,3 +235,43 @@ WITH {CONFORMED_CTES}, {JOINED_CTE}, {WIDE_CTE}
 SELECT measurement_id, detected, anomaly, count(*) AS rows
 FROM (SELECT measurement_id, detected, CASE WHEN {hit_sql()} THEN 'Y' ELSE 'N' END AS anomaly FROM wide)
 WHERE detected <> anomaly GROUP BY ALL"""
+
+
+def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged values that typing turns into NULL, per table and column, to notice data a refresh would lose."""
+    fields = F.split("line", r"\|", -1)
+    extract = read_table(spark, data_dir, "extract_lines").select(
+        *[F.get(fields, F.lit(i)).alias(c) for i, c in enumerate(FACT_WIRE_COLUMNS)]
+    )
+    dimensions = audits.conversion_losses(
+        {
+            "detectors": (read_table(spark, data_dir, "detectors"), DETECTOR_SCHEMA),
+            "astrophysicists": (read_table(spark, data_dir, "astrophysicists"), ASTROPHYSICIST_SCHEMA),
+        }
+    )
+    return dimensions.unionByName(audits.conversion_losses({"measurements": (extract, FACT_WIRE_SCHEMA)}, "null"))
+
+
+def _losses_sql(table: str, column: str, text: str, typed, source: str) -> str:
+    value = strip_sql(text)
+    none = "('', 'null')" if table == "measurements" else "('')"
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, {value} AS value, count(*) AS rows "
+        f"FROM {source} WHERE {value} NOT IN {none} AND {typed(text)} IS NULL GROUP BY ALL"
+    )
+
+
+CONVERSION_LOSSES_SQL = "WITH landed AS (SELECT string_split(line, '|') AS f FROM extract_lines)\n" + "\nUNION ALL ".join(
+    [
+        _losses_sql("detectors", "detector_id", "detector_id", int_sql, "detectors"),
+        _losses_sql("detectors", "latitude", "latitude", double_sql, "detectors"),
+        _losses_sql("detectors", "longitude", "longitude", double_sql, "detectors"),
+        _losses_sql("astrophysicists", "astrophysicist_id", "astrophysicist_id", int_sql, "astrophysicists"),
+        _losses_sql("astrophysicists", "year_of_birth", "year_of_birth", int_sql, "astrophysicists"),
+    ]
+    + [
+        _losses_sql("measurements", column, f"f[{i}]", int_sql if i < 5 else double_sql, "landed")
+        for i, column in enumerate(FACT_WIRE_COLUMNS, 1)
+        if i > 1
+    ]
+)

@@ -18,6 +18,7 @@ CASES = [
     ("duplicate_measurement_audit", reports.duplicate_measurement_audit, reports.DUPLICATE_MEASUREMENT_AUDIT_SQL),
     ("dimension_key_duplicates", reports.dimension_key_duplicates, reports.DIMENSION_KEY_DUPLICATES_SQL),
     ("flag_reconcile", reports.flag_reconcile, reports.FLAG_RECONCILE_SQL),
+    ("conversion_losses", reports.conversion_losses, reports.CONVERSION_LOSSES_SQL),
 ]
 
 
@@ -52,3 +53,17 @@ def test_quantiles_meet_rank_condition(spark, small):
         for q, v in ((0.5, row.p50), (0.99, row.p99)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (row, q)
+
+
+def test_conversion_losses_of_known_values(spark):
+    from pyspark.sql import types as T
+
+    from astroflux.operators import audits
+
+    # made-up staged values
+    staged = spark.createDataFrame(
+        [(" 4", "x"), ("1961.0", " x "), ("null", "1e3"), ("", None), ("3000000000", "null"), ("-7", "NaN")], "a string, b string"
+    )
+    schema = T.StructType().add("key", "integer").add("size", "double")
+    got = audits.conversion_losses({"t": (staged, schema)}, "null").collect()
+    assert sorted(map(tuple, got)) == [("t", "key", "1961.0", 1), ("t", "key", "3000000000", 1), ("t", "size", "x", 2)]
