@@ -4,6 +4,9 @@ A text is read as its lower-case words (A-Z folded) with one blank between them
 byte. The tree keeps a context of up to DEPTH preceding bytes when it is frequent and when what follows
 it differs from what follows its own longest kept suffix. The next byte is predicted from the longest kept
 suffix of what precedes it, smoothed by the shorter ones.
+
+The tree grows with the corpus, so it is a stored table. Contexts that end in the same NEAR bytes, and all that
+is asked about them, meet in one task; the few shorter ones are known to all tasks.
 """
 
 from __future__ import annotations
@@ -20,12 +23,15 @@ from astroflux.llm.storage import stored
 from astroflux.llm.words import TextBlock, text_blocks
 
 DEPTH = 6
-#: A context is kept only if it makes up this share of all positions, so there are at most DEPTH / RARE of them.
-RARE = 1e-6
+NEAR = 3
+#: A context seen only once says nothing about what follows it as a rule.
+LEAST = 2
 #: Nats that a context must save over all its occurrences, for each byte that can follow it.
 GAIN = 1.0
 #: Words of at least this share of all tokens are looked up in memory, at most 1 / FREQUENT of them.
 FREQUENT = 5e-7
+#: The same for runs of bytes, by their share of all positions.
+FREQUENT_RUNS = 1e-7
 _FOLD = np.arange(256, dtype=np.uint64)
 _FOLD[65:91] += np.uint64(32)
 _END, _BLANK = 10, 32
@@ -109,26 +115,60 @@ def count_corpus(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-class SuffixTree(NamedTuple):
-    """By depth: sorted contexts with the byte after them and its count; sorted contexts with their total and number of followers."""
-
-    grams: list[np.ndarray]
-    counts: list[np.ndarray]
-    contexts: list[np.ndarray]
-    totals: list[np.ndarray]
-    followers: list[np.ndarray]
-
-    def log_probability(self, grams: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each last byte after the others; a context unseen leaves it to the shorter ones."""
-        chance = np.full(len(grams), 1 / 256)
-        for depth, known in enumerate(self.contexts):
-            own = grams & np.uint64((1 << (8 * (depth + 1))) - 1)
-            at, there = _find(known, own >> np.uint64(8))
-            place, seen = _find(self.grams[depth], own)
-            weight = self.followers[depth][at]
-            count = np.where(seen, self.counts[depth][place], 0)
-            chance = np.where(there, (count + weight * chance) / (self.totals[depth][at] + weight), chance)
-        return np.log10(chance)
+def _mask(depth: int) -> np.uint64:
+    """The bits of a byte and so many before it."""
+    return np.uint64((1 << (8 * (depth + 1))) - 1)
+
+
+class Level(NamedTuple):
+    """Contexts of one length: sorted runs of a context and the byte after it, with counts; sorted contexts, with their total and number of followers."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+    contexts: np.ndarray
+    totals: np.ndarray
+    followers: np.ndarray
+
+
+def _level(grams: np.ndarray, counts: np.ndarray) -> Level:
+    """The level of some runs in any order; counts of equal ones are added up."""
+    if not len(grams):
+        return Level(grams, counts, grams, counts, counts)
+    order = np.argsort(grams)
+    grams, counts = grams[order], counts[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    grams, counts = grams[first], np.add.reduceat(counts, first)
+    contexts = grams >> np.uint64(8)
+    first = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1]))
+    return Level(grams, counts, contexts[first], np.add.reduceat(counts, first), np.diff(np.append(first, len(grams))))
+
+
+def _telling(level: Level, shorter: Level, depth: int, least: int, gain: float) -> np.ndarray:
+    """Which runs of a level belong to contexts that are kept. shorter: all runs with one byte less of context."""
+    if not len(level.grams):
+        return np.zeros(0, bool)
+    own = level.grams & _mask(depth - 1)
+    expected = shorter.counts[_find(shorter.grams, own)[0]] / shorter.totals[_find(shorter.contexts, own >> np.uint64(8))[0]]
+    begins = np.cumsum(level.followers) - level.followers
+    saved = np.add.reduceat(level.counts * np.log(level.counts / np.repeat(level.totals, level.followers) / expected), begins)
+    return np.repeat((level.totals >= least) & (saved > gain * level.followers), level.followers)
+
+
+def _log_probability(levels: list[Level], grams: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each last byte after the others; a context unseen leaves it to the shorter ones."""
+    if not len(levels[0].grams):
+        return np.full(len(grams), -np.inf)
+    chance = np.full(len(grams), 1 / 256)
+    for depth, level in enumerate(levels):
+        if not len(level.grams):
+            continue
+        own = grams & _mask(depth)
+        at, there = _find(level.contexts, own >> np.uint64(8))
+        place, seen = _find(level.grams, own)
+        weight = level.followers[at]
+        count = np.where(seen, level.counts[place], 0)
+        chance = np.where(there, (count + weight * chance) / (level.totals[at] + weight), chance)
+    return np.log10(chance)
 
 
 def _find(among: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,42 +177,79 @@ def _find(among: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, among[at] == values
 
 
-def grow_tree(counts: DataFrame, rare: float = RARE, gain: float = GAIN) -> SuffixTree:
-    """The suffix tree of a counted corpus. The contexts are tested on the cluster; only those kept reach this process."""
-    grams = counts.where(F.col("kind") == _BYTES)
-    depths = F.explode(F.sequence(F.lit(0), F.lit(DEPTH)))
-    mask = F.expr(f"shiftright({2 ** (8 * DEPTH + 8) - 1}L, 8 * ({DEPTH} - depth))")
-    levels = grams.select("key", "n", depths.alias("depth")).groupBy("depth", F.col("key").bitwiseAND(mask).alias("gram")).agg(F.sum("n").alias("n"))
-    levels = levels.withColumn("context", F.shiftright("gram", 8))
-    totals = levels.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
-    size = grams.agg(F.sum("n")).first()[0] or 0
-    frequent = totals.where((F.col("depth") == 0) | (F.col("total") >= max(2.0, rare * size)))
-    levels = stored(levels.join(frequent, ["depth", "context"]), "contexts")
-    shorter = F.expr(f"shiftright({2 ** (8 * DEPTH + 8) - 1}L, 8 * ({DEPTH} + 1 - depth))")
-    parent = levels.select((F.col("depth") + 1).alias("depth"), F.col("gram").alias("shorter"), (F.col("n") / F.col("total")).alias("expected"))
-    tested = levels.where("depth > 0").withColumn("shorter", F.col("gram").bitwiseAND(shorter)).join(parent, ["depth", "shorter"])
-    saved = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("expected")))
-    kept = tested.groupBy("depth", "context").agg(saved.alias("saved"), F.count("*").alias("k")).where(F.col("saved") > gain * F.col("k"))
-    rows = levels.join(kept.select("depth", "context"), ["depth", "context"], "semi").union(levels.where("depth = 0"))
-    table = rows.select("depth", "gram", "n", "context", "total", "followers").toArrow()
-    depth, gram, n, context, total, followers = (table.column(i).to_numpy() for i in range(6))
-    parts: list[list[np.ndarray]] = [[], [], [], [], []]
-    for d in range(DEPTH + 1):
-        at = np.flatnonzero(depth == d)
-        if not len(at):
-            break
-        at = at[np.argsort(gram[at])]
-        first = np.append(True, context[at][1:] != context[at][:-1])
-        for part, values in zip(parts, (gram[at].astype(np.uint64), n[at], context[at][first].astype(np.uint64), total[at][first], followers[at][first]), strict=True):
-            part.append(values)
-    return SuffixTree(*parts)
+def _together(runs: DataFrame) -> DataFrame:
+    """The rows with, in front, the last NEAR bytes of each gram's context; rows alike in these stand together in one task."""
+    place = F.shiftright("gram", 8).bitwiseAND((1 << (8 * NEAR)) - 1).alias("place")
+    return runs.select(place, "*").repartition("place").sortWithinPartitions("place")
+
+
+def _places(batches: Iterator[pa.RecordBatch], size: int = 1 << 19) -> Iterator[list[np.ndarray]]:
+    """The columns of about so many rows at a time, without the place; no place is cut."""
+    held, rows, due = [], 0, size
+    for batch in batches:
+        held.append([x.to_numpy() for x in batch.columns])
+        rows += len(batch)
+        if rows >= due:
+            columns = [np.concatenate(x) for x in zip(*held, strict=True)]
+            cut = int(np.searchsorted(columns[0], columns[0][-1]))
+            if cut:
+                yield [x[:cut] for x in columns[1:]]
+            held, rows = [[x[cut:] for x in columns]], rows - cut
+            due = max(size, 2 * rows)
+    if rows:
+        yield [np.concatenate(x) for x in zip(*held, strict=True)][1:]
+
+
+class SuffixTree(NamedTuple):
+    """The levels of contexts shorter than NEAR bytes, and a stored table of the runs of all longer contexts: depth, gram, n."""
+
+    short: list[Level]
+    long: DataFrame
+
+    def log_probability(self, grams: DataFrame) -> DataFrame:
+        """gram, chance: for each packed run in a column of them, log10 of the probability of its last byte after the others."""
+        short = self.short
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for depth, gram, n in _places(batches):
+                gram = gram.view(np.uint64)
+                asked = gram[depth < 0]
+                if len(asked):
+                    levels = short + [_level(gram[depth == d], n[depth == d]) for d in range(NEAR, DEPTH + 1)]
+                    yield pa.RecordBatch.from_pydict({"gram": asked.view(np.int64), "chance": _log_probability(levels, asked)})
+
+        asked = grams.toDF("gram").select(F.lit(-1).alias("depth"), "gram", F.lit(0).cast("long").alias("n"))
+        return _together(self.long.union(asked)).mapInArrow(look_up, "gram long, chance double")
+
+
+def grow_tree(counts: DataFrame, least: int = LEAST, gain: float = GAIN) -> SuffixTree:
+    """The suffix tree of a counted corpus: contexts seen at least so often that save more than gain for each follower."""
+    grams = counts.where(F.col("kind") == _BYTES).select(F.col("key").alias("gram"), "n")
+    table = grams.groupBy(F.col("gram").bitwiseAND(int(_mask(NEAR - 1)))).agg(F.sum("n")).toArrow()
+    runs, sums = table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()
+    levels = [_level(runs & _mask(depth), sums) for depth in range(NEAR)]
+    short, last = levels[:1], levels[-1]
+    for depth in range(1, NEAR):
+        kept = _telling(levels[depth], levels[depth - 1], depth, least, gain)
+        short.append(_level(levels[depth].grams[kept], levels[depth].counts[kept]))
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for gram, n in _places(batches):
+            shorter = last
+            for depth in range(NEAR, DEPTH + 1):
+                level = _level(gram.view(np.uint64) & _mask(depth), n)
+                kept = _telling(level, shorter, depth, least, gain)
+                yield pa.RecordBatch.from_pydict({"depth": np.full(np.count_nonzero(kept), depth, np.int32), "gram": level.grams[kept].view(np.int64), "n": level.counts[kept]})
+                shorter = level
+
+    return SuffixTree(short, stored(_together(grams).mapInArrow(grow, "depth int, gram long, n long"), "suffix-tree"))
 
 
 class _Memo:
-    """Log probabilities seen lately, each at the place its gram hashes to."""
+    """Values of sorted keys, NaN for others; those looked up lately are at the place their key hashes to."""
 
-    def __init__(self, tree: SuffixTree) -> None:
-        self.tree = tree
+    def __init__(self, known: np.ndarray, values: np.ndarray) -> None:
+        self.known, self.found = known, values
         self.keys = np.full(1 << _MEMO_BITS, np.uint64(2**64 - 1))
         self.values = np.zeros(1 << _MEMO_BITS)
 
@@ -182,7 +259,10 @@ class _Memo:
         missing = np.flatnonzero(self.keys[place] != grams)
         if len(missing):
             distinct, which = np.unique(grams[missing], return_inverse=True)
-            found = self.tree.log_probability(distinct)
+            found = np.full(len(distinct), np.nan)
+            if len(self.known):
+                at, there = _find(self.known, distinct)
+                found[there] = self.found[at[there]]
             out[missing] = found[which]
             place = ((distinct * _HASH) >> np.uint64(64 - _MEMO_BITS)).astype(np.int64)
             self.keys[place], self.values[place] = distinct, found
@@ -195,8 +275,8 @@ def score_texts(documents: DataFrame, counts: DataFrame, tree: SuffixTree, key:
     counts: a counted corpus (from count_corpus), tree: its suffix tree. Tokens are the words and one
     end mark; n_known of them occur in the corpus, which has train_tokens. base_score: log10 of the
     product of their smoothed frequencies. score: log10 of the tree's probability of the text. Null
-    texts are empty; repeated rows are scored each. Frequent words are looked up in memory, all others
-    by a join.
+    texts are empty; repeated rows are scored each. Frequent words and runs of bytes are looked up in
+    memory, all others by a join.
     """
     spark = documents.sparkSession
     words = counts.where(F.col("kind") == _WORDS).select(F.col("key").alias("word"), F.col("n").alias("count"))
@@ -206,16 +286,24 @@ def score_texts(documents: DataFrame, counts: DataFrame, tree: SuffixTree, key:
     often = words.where(F.col("count") >= max(1.0, FREQUENT * total)).toArrow()
     codes, sums = often.column(0).to_numpy().view(np.uint64), often.column(1).to_numpy()
     order = np.argsort(codes)
-    shared = spark.sparkContext.broadcast((codes[order], np.log10(sums[order] + 0.5), tree))
+    runs = counts.where(F.col("kind") == _BYTES)
+    size = runs.agg(F.sum("n")).first()[0] or 0
+    table = tree.log_probability(runs.where(F.col("n") >= FREQUENT_RUNS * size).select("key")).toArrow()
+    grams, chances = table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()
+    by_gram = np.argsort(grams)
+    shared = spark.sparkContext.broadcast((codes[order], np.log10(sums[order] + 0.5), grams[by_gram], chances[by_gram]))
     end_score = float(np.log10(texts_seen + 0.5))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, logs, tree = shared.value
-        memo = _Memo(tree) if tree.grams else None
+        codes, logs, *chances = shared.value
+        memo = _Memo(*chances)
         for batch in batches:
             for block in text_blocks(batch.column(2), fold_case=True):
                 grams, begins = _grams(block)
-                scores = np.add.reduceat(memo(grams), begins) if memo else np.full(len(block), -np.inf)
+                scores = memo(grams)
+                others = np.isnan(scores)
+                runs = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(others))[np.append(begins, len(grams))], pa.int32()), pa.array(grams[others].view(np.int64)))
+                scores[others] = 0
                 known = np.zeros(len(block.codes), bool)
                 log = np.zeros(len(block.codes))
                 if len(codes):
@@ -227,20 +315,24 @@ def score_texts(documents: DataFrame, counts: DataFrame, tree: SuffixTree, key:
                 yield pa.RecordBatch.from_pydict(
                     {
                         "row": some.column(0), "key": some.column(1), "n_tokens": np.diff(block.words) + 1, "often": np.diff(upto[block.words]),
-                        "base": np.diff(logs_upto[block.words]) + end_score, "score": scores, "rest": rest,
+                        "base": np.diff(logs_upto[block.words]) + end_score, "score": np.add.reduceat(scores, begins), "rest": rest, "runs": runs,
                     }
                 )
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    schema = f"row long, key {kind}, n_tokens long, often long, base double, score double, rest array<long>"
+    schema = f"row long, key {kind}, n_tokens long, often long, base double, score double, rest array<long>, runs array<long>"
     scored = stored(rows.mapInArrow(score, schema), "scored-texts")
     rare = scored.select("row", F.explode("rest").alias("word")).join(words, "word", "left")
     rare = rare.groupBy("row").agg(F.count("count").alias("known"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("logs"))
+    runs = scored.select("row", F.explode("runs").alias("gram"))
+    chances = stored(tree.log_probability(runs.select("gram").distinct()), "run-chances")
+    runs = runs.join(chances, "gram").groupBy("row").agg(F.sum("chance").alias("chance"))
     base = F.col("base") + F.coalesce("logs", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + 0.5 * (kinds + 1)))
     known = F.col("often") + F.coalesce("known", F.lit(0)) + F.lit(int(texts_seen > 0))
-    return scored.drop("rest").join(rare, "row", "left").select(
-        F.col("key").alias(key), "n_tokens", known.alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
+    return scored.drop("rest", "runs").join(rare, "row", "left").join(runs, "row", "left").select(
+        F.col("key").alias(key), "n_tokens", known.alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (F.col("score") + F.coalesce("chance", F.lit(0.0))).alias("score"),
     )
 
 

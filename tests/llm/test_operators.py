@@ -135,13 +135,33 @@ def test_suffix_tree_predicts_and_sums_to_one(spark, texts):
     counts = suffixtree.count_corpus(frame.select("text"))
     tree = suffixtree.grow_tree(counts)
     after = np.arange(256, dtype=np.uint64) + np.uint64(ord("k") << 8)
-    assert abs((10 ** tree.log_probability(after)).sum() - 1) < 1e-9
+    chances = tree.log_probability(spark.createDataFrame([(int(x),) for x in after], "gram long")).collect()
+    assert len(chances) == 256 and abs(sum(10**r.chance for r in chances) - 1) < 1e-9
     rows = suffixtree.score_texts(frame, counts, tree).collect()
     assert len(rows) == len(texts)
     assert all(r.score < 0 and r.n_known == r.n_tokens and r.train_tokens == sum(len(words(t[1])) + 1 for t in texts) for r in rows)
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_contexts_of_a_large_corpus_are_kept_by_count_alone(spark, monkeypatch):
+    pack = lambda run: int.from_bytes(run, "big")
+    # Made-up counts: after "abcdef" always "x", 50 times, in a corpus where "f" is mostly followed by "y".
+    rows = [(1, pack(b"abcdefx"), 50), (1, pack(b"zzzzzfy"), 10**6), (1, pack(b"zzzzzzz"), 10**9)]
+    tree = suffixtree.grow_tree(spark.createDataFrame(rows, "kind int, key long, n long"))
+    chance = tree.log_probability(spark.createDataFrame([(rows[0][1],)], "gram long")).first().chance
+    assert 10**chance > 0.9
+
+    # Scores are the same whether runs are looked up in memory or joined.
+    frame = spark.createDataFrame([(i, f"some text {i % 7} and {i * i}") for i in range(60)], "doc_id long, text string")
+    counts = suffixtree.count_corpus(frame.where("doc_id < 40").select("text"))
+    tree = suffixtree.grow_tree(counts)
+    scores = []
+    for share in (0, 0.01, 2):
+        monkeypatch.setattr(suffixtree, "FREQUENT_RUNS", share)
+        scores.append([r.score for r in suffixtree.score_texts(frame, counts, tree).orderBy("doc_id").collect()])
+    assert len(scores[0]) == 60 and np.allclose(scores[0], scores[1]) and np.allclose(scores[0], scores[2])
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_packing_cuts_every_document_once(seed):
     tokens = np.random.default_rng(seed).integers(1, 900, 300)
