@@ -112,30 +112,33 @@ def learn_profiles(texts: DataFrame, text: str = "text", language: str = "lang")
     return Profiles(list(found), vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
 
 
-def identify_language(texts: DataFrame, profiles: Profiles, text: str = "text", prediction: str = "lang_pred", score: str = "score") -> DataFrame:
-    """Adds the language whose profile is nearest and its cosine, from 0 to 1; columns of those names are replaced.
+def identify_language(texts: DataFrame, profiles: Profiles, text: str = "text", prediction: str = "lang_pred", score: str = "score", lettered: str = "has_letter") -> DataFrame:
+    """Adds the language whose profile is nearest, its cosine, from 0 to 1, and whether the text holds a letter.
+
+    Columns of those names are replaced.
 
     Texts that are null or hold no letter, and all texts if there are no profiles, get `und` and 0.
     Equally near languages: the first by name.
     """
-    rest = texts.drop(prediction, score)
+    rest = texts.drop(prediction, score, lettered)
     kept = rest.columns
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = [], []
+            names, scores, letters = [], [], []
             for _, data, bounds in byte_blocks(batch.column(kept.index(text)), _BLOCK):
                 vectors = _text_vectors(data, bounds).astype(np.float64)
                 lengths = np.linalg.norm(vectors, axis=1)
+                letters += (lengths > 0).tolist()
                 if not profiles.languages:
                     lengths[:] = 0
                 cosines = vectors @ profiles.vectors.T / np.maximum(lengths, 1)[:, None] if profiles.languages else np.zeros((len(vectors), 1))
                 names += [profiles.languages[k] if n else UNKNOWN for k, n in zip(cosines.argmax(axis=1), lengths, strict=True)]
                 scores.append(np.where(lengths > 0, np.clip(cosines.max(axis=1), 0, 1), 0.0))
-            arrays = [*batch.columns, pa.array(names, pa.string()), pa.array(np.concatenate(scores or [np.zeros(0)]))]
-            yield pa.RecordBatch.from_arrays(arrays, names=[*kept, prediction, score])
+            arrays = [*batch.columns, pa.array(names, pa.string()), pa.array(np.concatenate(scores or [np.zeros(0)])), pa.array(letters, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(arrays, names=[*kept, prediction, score, lettered])
 
-    return rest.mapInArrow(predict, rest.selectExpr("*", f"'' AS `{prediction}`", f"0D AS `{score}`").schema)
+    return rest.mapInArrow(predict, rest.selectExpr("*", f"'' AS `{prediction}`", f"0D AS `{score}`", f"true AS `{lettered}`").schema)
 
 
 def _fold(parts: int) -> Column:

@@ -17,8 +17,8 @@ from astroflux.llm.storage import stored
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without any text in a language: null ones and those without a letter."""
-    found = language.identify_language(docs, language.learn_profiles(docs), prediction="found_language", score="language_score")
-    return found.where(F.col("found_language") != language.UNKNOWN).select(*docs.columns)
+    found = language.identify_language(docs, language.learn_profiles(docs), prediction="found_language", score="language_score", lettered="has_letter")
+    return found.where("has_letter").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from astroflux.llm import chat, language, nearest, packing, pages, pieces, repeats, similar, suffixtree, topk
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR")
@@ -130,6 +131,13 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_language(frame, empty).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_pipeline_keeps_texts_whatever_their_labels(spark, label):
+    docs = spark.createDataFrame([(1, "some words", label), (2, "12 + 3", label), (3, None, label), (4, "漢字", label), (5, "", label)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_suffix_tree_predicts_and_sums_to_one(spark, texts):
     frame = spark.createDataFrame(texts, SCHEMA)
     counts = suffixtree.count_corpus(frame.select("text"))
