@@ -32,7 +32,17 @@ LABELLED_PAGES = """
 """
 #: Log odds from which a feature says something about its element.
 TELLING = 2.0
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+#: Comments, elements whose text is not shown, tags and declarations. An svg or select without an end is a tag like others, so it hides nothing.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    rf"|<svg(?=[\s/>]){_ATTRIBUTES}(?<=/)>"
+    r"|<svg(?=[\s/>])[^>]*>.*?</svg\s*>|<select(?=[\s/>])[^>]*>.*?</select\s*>"
+    r"|<(script|style|noscript|template|iframe|textarea)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})>|<[!?][^>]*>",
+    re.S | re.I,
+)
+_UNFINISHED = re.compile(r"<(?:/?[a-zA-Z]|[!?]).*", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]{2,}")
 _SPACE = re.compile(r"\s+")
@@ -99,7 +109,7 @@ def parse(page: str) -> Tree:
         features.append(tuple(dict.fromkeys(words)))
         labels.append(True if re.search(r"\smain\s*$", match[4]) else False if re.search(r"\srest\s*$", match[4]) else None)
         stack.append((tag, len(parents) - 1))
-    line.append(page[at:] if "<" not in page[at:] else page[at:].split("<")[0])
+    line.append(_UNFINISHED.sub("", page[at:]))
     flush()
     return Tree(parents, features, labels, texts)
 

@@ -236,3 +236,18 @@ def test_page_text_of_unseen_layouts(spark):
     frame = spark.createDataFrame(rows, "page_id long, html string, text string")
     got = {r.page_id: r.text for r in pages.extract_text(frame, pages.train(pages.LABELLED_PAGES.strip().split("\n") * 11)).collect()}
     assert got == {1: "T & U\n\nOne two. Three\n\nTail", 2: "Words\n\nEnd", 3: "", 4: "", 5: "plain <b>"}
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<p>one <svg class="x" title="a > b"/> two</p><p>three</p>', "one two three"),
+        ("<p>one</p><svg-icon name=x></svg-icon><select-box>two</select-box><p>three</p>", "one two three"),
+        ("<p>one</p><svg><path><p>two</p>", "one two"),
+        ("<p>one<svg viewBox='0'><title>hidden</title></svg> two<script>if (a < b) hidden</script>", "one two"),
+        ("<p>a < b and b <3 c", "a < b and b <3 c"),
+        ("<p>one <a href='x", "one"),
+    ],
+)
+def test_page_text_is_read_to_the_end(page, text):
+    assert " ".join(x for _, block in pages.parse(page).texts for x in block.split()) == text
