@@ -22,9 +22,16 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies: five-word runs at least 80 % alike."""
-    groups = similar.similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "anti").select(*docs.columns)
+    """Keeps one row of each group of near copies, that with the smallest id: five-word runs at least 80 % alike.
+
+    Ids may be repeated or null, so rows are told apart by a number of their own; a null id comes last.
+    """
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar.similar_groups(rows, key="row_number").join(rows.select("row_number", "doc_id"), "row_number")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"]
+    kept = groups.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1")
+    copies = groups.join(kept, "component_id").where("row_number != kept").select("row_number")
+    return rows.join(copies, "row_number", "anti").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

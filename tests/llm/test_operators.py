@@ -105,6 +105,15 @@ def test_similar_groups_match_brute_force(spark, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    story, other = (" ".join(f"{x}{i}" for i in range(60)) for x in ("story", "other"))
+    # Made-up ids: 7 is repeated with equal and with different texts, and two copies have none.
+    rows = [(7, story), (7, story), (3, story + " end"), (7, other), (None, "x " + other), (None, "a b c"), (None, "a b c"), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs.repartition(3), "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[2], rows[3], rows[5], rows[7], rows[8]]))
+
+
 def test_alike_sets_always_share_a_signature():
     rng = np.random.default_rng(8)
     for size in [*range(1, 40), 90, 300, 1500]:
