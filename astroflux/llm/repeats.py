@@ -70,7 +70,7 @@ def _text_key(block: TextBlock) -> np.ndarray:
 def _known_repeats(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Marks stretches that equal one of a smaller id among those at hand."""
     order = np.lexsort((ids, keys))
-    new = np.append(True, keys[order][1:] != keys[order][:-1])
+    new = np.append(True, keys[order][1:] != keys[order][:-1])[: len(ids)]
     least = ids[order][new][np.cumsum(new) - 1]
     known = np.empty(len(ids), bool)
     known[order] = ids[order] > least
@@ -151,7 +151,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     of that many consecutive words around it also occurs in a document with a smaller id; this is
     judged on the texts as given, so the document with the smallest id keeps the passage. Repeats
     within one document stay. Null texts stay null and have no words; rows without id come after all
-    others and do not repeat one another, nor do rows that share an id.
+    others and do not repeat one another, nor do rows that share an id. Other columns pass through
+    unchanged, whatever their names; an empty table gives an empty one.
     """
     rest = documents.drop("n_words", "n_removed")
     kept = rest.columns
@@ -193,7 +194,9 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
             numbers = [pa.array(np.concatenate(x or [np.zeros(0)]).astype(np.int64)) for x in (counts, removed)]
             yield pa.RecordBatch.from_arrays([*columns, *numbers], names=[*kept, "n_words", "n_removed"])
 
-    joined = rest.withColumn("repeat_id", name).join(ranges.withColumnRenamed("id", "repeat_id"), "repeat_id", "left").select(*rest, "ranges")
+    # The columns travel by place, so that none of their names can clash with those of the join.
+    places = [f"column_{i}" for i in range(len(kept))]
+    joined = rest.select(name.alias("id"), "*").toDF("id", *places).join(ranges, "id", "left").select(*places, "ranges")
     return joined.mapInArrow(cut, rest.selectExpr("*", "0L AS n_words", "0L AS n_removed").schema)
 
 

@@ -90,6 +90,17 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert repeats.remove_repeats(frame.limit(0)).count() == 0
 
 
+def test_repeats_of_short_texts_and_columns_of_any_name(spark):
+    # Made-up rows: no text is as long as a window, and the columns are named like the operator's own.
+    short = spark.createDataFrame([(1, "a b c", 5, "r"), (2, "a b c", 6, None)], "doc_id long, text string, ranges int, repeat_id string")
+    got = sorted(map(tuple, repeats.remove_repeats(short.coalesce(1)).collect()), key=str)
+    assert got == [(1, "a b c", 5, "r", 3, 0), (2, "a b c", 6, None, 3, 0)]
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, passage, 5, "r"), (2, "x " + passage, 6, "id")], "doc_id long, text string, ranges int, id string")
+    assert sorted(map(tuple, repeats.remove_repeats(docs).collect())) == [(1, passage, 5, "r", 60, 0), (2, "x", 6, "id", 61, 60)]
+    assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
 def test_similar_groups_match_brute_force(spark, texts):
     def runs(text):
         own = [w.translate({i: i + 32 for i in range(65, 91)}) for w in words(text)]
