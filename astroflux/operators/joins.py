@@ -105,6 +105,13 @@ def _flag_on_key(rows: DataFrame, counts: DataFrame, out_cols) -> DataFrame:
     )
 
 
+def flag_by_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """:func:`flag_by_id_match` with the anomalous rows already counted: ``measurement_id`` and ``_hits``."""
+    cols = rows.columns
+    counts = hits.select(F.col("measurement_id").alias("_hit_id"), "_hits")
+    return _flag_on_key(rows.withColumn(ID_KEY, salted_id_key(cols)), counts, cols)
+
+
 def flag_by_id_match(rows: DataFrame, detections: DataFrame) -> DataFrame:
     """Append ``detected`` by matching each row's id against the anomalous rows.
 
@@ -114,9 +121,7 @@ def flag_by_id_match(rows: DataFrame, detections: DataFrame) -> DataFrame:
     not NULL, so it never matches): such rows spread over
     ``NULL_KEY_SALT_BUCKETS`` partitions instead of one.
     """
-    cols = rows.columns
-    counts = hit_counts(detections).select(F.col("measurement_id").alias("_hit_id"), "_hits")
-    return _flag_on_key(rows.withColumn(ID_KEY, salted_id_key(cols)), counts, cols)
+    return flag_by_hits(rows, hit_counts(detections))
 
 
 def flag_by_id_match_colocated(rows: DataFrame, detections: DataFrame) -> DataFrame:

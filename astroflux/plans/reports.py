@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astroflux.operators import audits, reports
+from astroflux.operators import audits, events, reports
 from astroflux.plans.detection import conformed_dimensions, conformed_fact, wide_rows
 from astroflux.plans.expected_sql import CONFORMED_CTES, JOINED_CTE, WIDE_CTE, double_sql, hit_sql, int_sql, strip_sql
 from astroflux.schemas import ASTROPHYSICIST_SCHEMA, DETECTOR_SCHEMA, FACT_WIRE_COLUMNS, FACT_WIRE_SCHEMA
@@ -275,3 +275,21 @@ CONVERSION_LOSSES_SQL = "WITH landed AS (SELECT string_split(line, '|') AS f FRO
         if i > 1
     ]
 )
+
+
+def anomaly_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue of signals: anomalous readings of a galaxy that follow one another within a second."""
+    return events.anomaly_events(conformed_fact(spark, data_dir))
+
+
+ANOMALY_EVENTS_SQL = f"""
+WITH {CONFORMED_CTES},
+c AS (SELECT DISTINCT measurement_id, galaxy_id, detector_id, measurement_time FROM fact
+      WHERE {hit_sql()} AND measurement_id IS NOT NULL AND galaxy_id IS NOT NULL AND detector_id IS NOT NULL
+        AND isfinite(measurement_time)),
+g AS (SELECT *, CASE WHEN measurement_time - lag(measurement_time) OVER (PARTITION BY galaxy_id ORDER BY measurement_time) <= 1000
+                     THEN 0 ELSE 1 END AS starts FROM c),
+e AS (SELECT *, sum(starts) OVER (PARTITION BY galaxy_id ORDER BY measurement_time RANGE UNBOUNDED PRECEDING) AS event FROM g)
+SELECT galaxy_id, min(measurement_time) AS event_start, max(measurement_time) AS event_end,
+       count(*) AS readings, count(DISTINCT detector_id) AS detectors
+FROM e GROUP BY galaxy_id, event"""

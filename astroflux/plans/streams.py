@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from astroflux import session
+from astroflux.operators import history
 from astroflux.operators import records as rec
 from astroflux.operators.reports import gaps_from_summary
 from astroflux.plans.detection import conformed_dimensions
@@ -21,7 +22,7 @@ from astroflux.plans.expected_sql import CONFORMED_CTES, double_sql, hit_sql, in
 from astroflux.plans.records import TEXT_REASON_SQL, TYPED_REASON_SQL
 from astroflux.schemas import CELL_SCHEMA, FACT_COLUMNS, FLAGGED_SCHEMA, TOPIC_RECORD_SCHEMA, UPSERT_CELL_SCHEMA
 from astroflux.sources import tables, topics
-from astroflux.sources.catalog import stream_table
+from astroflux.sources.catalog import read_table, stream_table
 from astroflux.streaming import archive, keyed, routes
 from astroflux.streaming.control import AVAILABLE_NOW, finish, generation, read_committed_batches
 
@@ -132,12 +133,17 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- insert route ---------------------------------------------------------------
 
 
-def run_flagged_insert(spark: SparkSession, data_dir: str, buckets: int = 3) -> str:
-    """Run the insert route into a fresh bucketed table; return the table name."""
+def fill_flagged_insert(spark: SparkSession, data_dir: str, buckets: int = 3) -> tuple[str, str]:
+    """Run the insert route into a fresh bucketed table; return its state folder and name."""
     state, table = _insert_only_table(spark, "flagged-insert", FLAGGED_SCHEMA, buckets)
     q = routes.flagged_insert(feed_records(spark, data_dir), table, f"{state}/rejects", f"{state}/checkpoint", AVAILABLE_NOW)
     finish(q)
-    return table
+    return state, table
+
+
+def run_flagged_insert(spark: SparkSession, data_dir: str, buckets: int = 3) -> str:
+    """Run the insert route into a fresh bucketed table; return the table name."""
+    return fill_flagged_insert(spark, data_dir, buckets)[1]
 
 
 def stream_flagged_insert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +204,36 @@ def compare_served(upsert: DataFrame, insert: DataFrame) -> DataFrame:
     )
 
 
+def compact_stores(spark: SparkSession, cells_state: str, rows_state: str, table: str) -> DataFrame:
+    """Reduce the cells of one state folder and the insert-only table of another to their current rows.
+
+    Returns the rows that readers of each had to resolve before and after.
+    Both streams go on from their checkpoints, and what they serve stays the same.
+    """
+
+    def stored_cells() -> int:
+        paths = [f"{cells_state}/{x}" for x in ("cells", "snapshots")]
+        return keyed.cells_with_snapshot(spark, *paths, UPSERT_CELL_SCHEMA, f"{cells_state}/checkpoint").count()
+
+    before = stored_cells(), spark.table(table).count()
+    keyed.compact_cells(spark, f"{cells_state}/cells", f"{cells_state}/checkpoint", f"{cells_state}/snapshots", UPSERT_CELL_SCHEMA)
+    keyed.compact_rows(spark, table, rows_state)
+    counts = [("cells", before[0], stored_cells()), ("readings", before[1], spark.table(table).count())]
+    return spark.createDataFrame(counts, "table_name string, rows_before long, rows_after long")
+
+
+def compact_served_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both served stream tables filled from the feed, then compacted: stored rows before and after."""
+    return compact_stores(spark, run_flagged_upsert(spark, data_dir), *fill_flagged_insert(spark, data_dir))
+
+
+def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each reading on the topics, with the period it was current."""
+    lines = routes.record_lines(read_table(spark, data_dir, "reading_feed"))
+    accepted, _ = rec.parse_typed(lines, on_error="reject", keep=routes.ARRIVAL)
+    return history.reading_history(accepted, routes.ARRIVAL)
+
+
 # --- alerts, counts, enrichment, preview ----------------------------------------
 
 
@@ -330,6 +366,21 @@ FROM upserted_flagged u FULL OUTER JOIN first_rows i ON u.measurement_id = i.mea
 WHERE u.measurement_id IS NULL OR i.measurement_id IS NULL
    OR NOT ({' AND '.join(f'u.{c} IS NOT DISTINCT FROM i.{c}' for c in _DIFF_COLS)})"""
 
+READING_HISTORY_SQL = f"""
+WITH {_FEED_SPLIT}, {_TYPED_FEED},
+v AS (SELECT *, {{'d': detector_id, 'g': galaxy_id, 'a': astrophysicist_id, 't': measurement_time,
+                 'a1': amplitude_1, 'a2': amplitude_2, 'a3': amplitude_3}} AS v FROM flagged),
+p AS (SELECT *, v IS NOT DISTINCT FROM lag(v) OVER (PARTITION BY measurement_id ORDER BY {_ARRIVAL_ASC}) AS replay FROM v)
+SELECT measurement_id, row_number() OVER (PARTITION BY measurement_id ORDER BY {_ARRIVAL_ASC}) AS version,
+       detector_id, galaxy_id, astrophysicist_id, measurement_time, amplitude_1, amplitude_2, amplitude_3, anomaly,
+       timestamp AS valid_from, lead(timestamp) OVER (PARTITION BY measurement_id ORDER BY {_ARRIVAL_ASC}) AS valid_to
+FROM p WHERE NOT replay"""
+
+COMPACT_SERVED_TABLES_SQL = f"""
+WITH {_FEED_SPLIT}, {_TYPED_FEED}, {_TEXT_FEED_LAST}
+SELECT 'cells' AS table_name, 8 * count(*) AS rows_after FROM last_rows
+UNION ALL SELECT 'readings', count(*) FROM first_rows"""
+
 KEYED_UPSERT_SQL = """
 SELECT row_key, family, qualifier, value FROM (
   SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY seq DESC) AS rn FROM cell_puts)

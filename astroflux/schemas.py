@@ -96,6 +96,11 @@ JOINED_COLUMNS = (
 # The 22 columns of the wide detection table.
 WIDE_COLUMNS = JOINED_COLUMNS + ["detected"]
 
+WIDE_SCHEMA = T.StructType(
+    [*FACT_SCHEMA.fields, *GALAXY_SCHEMA.fields[1:], *DETECTOR_SCHEMA.fields[1:], *ASTROPHYSICIST_SCHEMA.fields[1:]]
+    + [T.StructField("detected", T.StringType())]
+)
+
 # A flagged stream row: the reading in wire order, then its Y/N flag.
 FLAGGED_COLUMNS = FACT_WIRE_COLUMNS + ["anomaly"]
 FLAGGED_SCHEMA = T.StructType(

@@ -30,6 +30,7 @@ from astroflux.streaming.control import (
     DEFAULT_TRIGGER,
     committed_batches,
     generation,
+    numbered_children,
     path_exists,
     read_batches,
 )
@@ -89,12 +90,15 @@ def hash_bucketed_table(
     checked_name(name)
     if reset:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+    known = spark.catalog.tableExists(name)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*schema.fields, *order.fields])
     place = " LOCATION '{}'".format(location.replace("\\", "\\\\").replace("'", "\\'")) if location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
         f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {int(buckets)} BUCKETS{place}"
     )
+    if known and place:
+        spark.sql(f"ALTER TABLE {name} SET{place}")  # a compaction may have moved the rows
     return name
 
 
@@ -174,6 +178,41 @@ def measurement_lookup(
     return df.where(F.col(key).isin(wanted))
 
 
+# --- compaction of insert-only tables -----------------------------------------------
+
+
+def table_folder(spark: SparkSession, state: str) -> str:
+    """Where the rows of the insert-only table of a state folder lie: in its last complete compaction, if any."""
+    complete = [n for n in numbered_children(spark, state, "table-") if path_exists(spark, f"{state}/table-{n}/_SUCCESS")]
+    return f"{state}/table-{complete[-1]}" if complete else f"{state}/table"
+
+
+def compact_rows(spark: SparkSession, table: str, state: str, key: str = "measurement_id", order=ARRIVAL_ORDER) -> bool:
+    """Rewrite an insert-only table with one row per key: its first arrival, which keeps its arrival columns.
+
+    So a row that arrives later, but was sent earlier, still wins.  The rows go
+    to a new folder under ``state`` and the table moves there once all are
+    written; the earlier files stay as they are.  No batch may be inserted
+    meanwhile: compact between runs of the stream.  Returns False, and writes
+    nothing, if every key has one row already.
+    """
+    spark.catalog.refreshTable(checked_name(table))
+    rows = spark.table(table)
+    if rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
+        return False
+    folder = f"{state}/table-{max(numbered_children(spark, state, 'table-'), default=0) + 1}"
+    place = "LOCATION '{}'".format(folder.replace("\\", "\\\\").replace("'", "\\'"))
+    copy = f"{table}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {copy} LIKE {table} {place}")
+    try:
+        append_first_rows(rows, copy, key, order)
+    finally:
+        spark.sql(f"DROP TABLE {copy}")  # an external table: its files stay
+    spark.sql(f"ALTER TABLE {table} SET {place}")
+    spark.catalog.refreshTable(table)
+    return True
+
+
 # --- compaction of appended cells ---------------------------------------------------
 
 
