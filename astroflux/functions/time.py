@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 # Up to this multiple of a bucket's width, neighbouring buckets have different numbers.
 _COUNTABLE = float(1 << 52)
 
+# Largest |epoch ms| that a timestamp holds, in microseconds.
+TIMESTAMP_MS = 9.2e15
+
+
+def timestamp_of(t: Column, width: int = 1) -> Column:
+    """Start of the stretch of ``width`` milliseconds that a time lies in, as a timestamp; NULL if none can hold it."""
+    start = F.floor(t / F.lit(float(width))) * F.lit(width)
+    return F.when(F.abs(t) < F.lit(TIMESTAMP_MS), F.timestamp_millis(start.cast("long")))
+
 
 def time_bucket(t: Column, width: float) -> Column:
     """Number of the bucket of ``width`` that a finite time lies in, rising with time.

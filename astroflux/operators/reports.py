@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from astroflux.functions.rule import HIGH, LOW, anomaly_condition, is_anomalous
 from astroflux.functions.text import is_finite, strip_spaces
+from astroflux.functions.time import time_bucket, timestamp_of
 from astroflux.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, join_dimensions
 from astroflux.schemas import AMPLITUDES, FACT_WIRE_COLUMNS
 
 DAY_MS = 86_400_000
-# Largest |epoch ms| turned into a calendar day (the end of year 9999).
-MAX_DAY_MS = 253_402_300_799_999
+# Largest |epoch ms| that lies in a day that a date holds.
+MAX_DAY_MS = DAY_MS * (2**31 - 1)
 
 
 def _counts(high: float, low: float):
@@ -39,7 +40,7 @@ def anomalies_by_galaxy(fact: DataFrame, high: float = HIGH, low: float = LOW) -
 
 
 def epoch_ms_to_day(c) -> F.Column:
-    """UTC calendar day of an epoch-millisecond double; NULL when not finite or out of range."""
+    """UTC calendar day of an epoch-millisecond double; NULL when not finite or beyond what a date holds."""
     t = F.col(c) if isinstance(c, str) else c
     ok = is_finite(t) & (F.abs(t) <= F.lit(float(MAX_DAY_MS)))
     return F.when(ok, F.date_from_unix_date(F.floor(t / F.lit(float(DAY_MS))).cast("int")))
@@ -120,7 +121,7 @@ def coincident_partners(
         "galaxy_id",
         "detector_id",
         "measurement_time",
-        F.floor(F.col("measurement_time") / F.lit(w)).alias("bucket"),
+        time_bucket(F.col("measurement_time"), w).alias("bucket"),
     )
     summary = cand.groupBy("galaxy_id", "detector_id", "bucket").agg(
         F.min("measurement_time").alias("t_min"), F.max("measurement_time").alias("t_max")
@@ -184,7 +185,7 @@ def time_bucket_summary(fact: DataFrame, gap_ms: float = 3_600_000.0) -> DataFra
     """
     g = float(gap_ms)
     valid = fact.where(F.col("detector_id").isNotNull() & is_finite("measurement_time"))
-    return valid.groupBy("detector_id", F.floor(F.col("measurement_time") / F.lit(g)).alias("bucket")).agg(
+    return valid.groupBy("detector_id", time_bucket(F.col("measurement_time"), g).alias("bucket")).agg(
         F.min("measurement_time").alias("t_min"), F.max("measurement_time").alias("t_max")
     )
 
@@ -298,11 +299,11 @@ def anomaly_rate_by_detector_hour(fact: DataFrame, high: float = HIGH, low: floa
     """Readings, anomalies and their share per detector per UTC hour of measurement time.
 
     A detector whose hourly share climbs while others stay flat is drifting
-    into false positives.  The hour is NULL when the time is not finite.
+    into false positives.  The hour is NULL when the time is not finite or beyond
+    what a timestamp holds.
     """
     t = F.col("measurement_time")
-    ok = is_finite(t) & (F.abs(t) <= F.lit(float(MAX_DAY_MS)))
-    hour = F.when(ok, F.timestamp_millis((F.floor(t / F.lit(float(HOUR_MS))) * F.lit(HOUR_MS)).cast("long")))
+    hour = F.when(is_finite(t), timestamp_of(t, HOUR_MS))
     return (
         fact.groupBy("detector_id", hour.alias("hour"))
         .agg(*_counts(high, low))

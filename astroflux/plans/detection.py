@@ -93,10 +93,8 @@ STAR_JOIN_SQL = f"WITH {CONFORMED_CTES}, {JOINED_CTE} SELECT * FROM joined"
 
 
 def detected_flag_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The star join marked Y/N by matching ids against anomalous fact rows."""
-    fact = conformed_fact(spark, data_dir)
-    joined = joins.star_join(fact, *conformed_dimensions(spark, data_dir))
-    return joins.detected_flag_join(joined, detect.detect_filter(fact))
+    """The star join marked Y/N by matching ids against anomalous fact rows; only narrow fact rows are shuffled."""
+    return wide_rows(spark, data_dir)
 
 
 DETECTED_FLAG_JOIN_SQL = f"WITH {CONFORMED_CTES}, {JOINED_CTE}, {WIDE_CTE} SELECT * FROM wide"
@@ -114,8 +112,7 @@ def detection_wide_table(spark: SparkSession, data_dir: str, table: str | None =
     checkpoint folder.
     """
     name = table or f"{session.scratch_database(spark, 'detection')}.detection_wide"
-    tables.write_table(wide_rows(spark, data_dir), name)
-    return spark.table(name)
+    return tables.publish_table(wide_rows(spark, data_dir), name)
 
 
 DETECTION_WIDE_TABLE_SQL = DETECTED_FLAG_JOIN_SQL
@@ -154,8 +151,7 @@ def detection_wide_table_colocated(spark: SparkSession, data_dir: str, table: st
     fact = curated_fact(spark, data_dir, f"{db}.measurements").select(*FACT_COLUMNS, joins.ID_KEY)
     wide = joins.wide_detection_rows(fact, *conformed_dimensions(spark, data_dir), colocated=True)
     name = table or f"{db}.detection_wide"
-    tables.write_table(wide, name)
-    return spark.table(name)
+    return tables.publish_table(wide, name)
 
 
 DETECTION_WIDE_TABLE_COLOCATED_SQL = DETECTION_WIDE_TABLE_SQL

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,23 @@ def write_table(
     writer.saveAsTable(name)
 
 
+def publish_table(df: DataFrame, name: str, partition_by=None) -> DataFrame:
+    """Replace what ``name`` shows by the rows of ``df``, and read them back.
+
+    Every build is a table of its own, ``<name>_<build>``, and ``name`` is a view
+    that moves to it once all rows are written.  So a failed build leaves the
+    earlier rows readable, a query that is reading them is not disturbed, and
+    a process that does not know the earlier builds never meets their files.
+    Earlier builds stay until someone drops them; so does a plain table that
+    had the name before, renamed to ``<name>_before_<build>``.
+    """
+    spark, build = df.sparkSession, uuid.uuid4().hex[:12]
+    write_table(df, f"{checked_name(name)}_{build}", partition_by=partition_by)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_before_{build}")
+    return define_view(spark, name, f"SELECT * FROM {name}_{build}")
+
+
 def parquet_load(
     spark: SparkSession, stage: DataFrame, name: str, schema: T.StructType, codec: str = "snappy"
 ) -> DataFrame:
@@ -132,13 +150,11 @@ def define_view(spark: SparkSession, name: str, query: str) -> DataFrame:
 
 
 def materialize_view(spark: SparkSession, view: str, name: str, partition_by: str | None = None) -> DataFrame:
-    """Drop a table and refill it with a view's rows at this moment."""
+    """Store a view's rows at this moment as a table, which replaces the earlier one once it is complete."""
     df = spark.table(view)
     if partition_by:
         df = df.select(*[c for c in df.columns if c != partition_by], partition_by).hint("rebalance", partition_by)
-    spark.sql(f"DROP TABLE IF EXISTS {checked_name(name)}")
-    write_table(df, name, partition_by=partition_by)
-    return spark.table(name)
+    return publish_table(df, name, partition_by)
 
 
 def limit_to_table(spark: SparkSession, source: str, n: int = 10, target: str = "spark_output") -> DataFrame:

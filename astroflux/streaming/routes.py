@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from astroflux.functions.text import is_finite
+from astroflux.functions.time import timestamp_of
 from astroflux.operators import cells as cell_ops
 from astroflux.operators import records as rec
 from astroflux.operators.detect import anomaly_flag
@@ -179,12 +180,14 @@ def anomaly_alerts(records: DataFrame, table: str, checkpoint: str, trigger: dic
 
 
 def minute_counts(first: DataFrame, window_ms: int = 60_000) -> DataFrame:
-    """Readings and anomalies per (galaxy_id, event-time minute) over first rows per id."""
+    """Readings and anomalies per (galaxy_id, event-time minute) over first rows per id.
+
+    Finite times that no timestamp holds share the window NULL.
+    """
     t = F.col("measurement_time")
-    start_ms = F.floor(t / F.lit(float(window_ms))) * F.lit(window_ms)
     return (
         first.where(is_finite(t))
-        .groupBy("galaxy_id", F.timestamp_millis(start_ms.cast("long")).alias("window_start"))
+        .groupBy("galaxy_id", timestamp_of(t, window_ms).alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
             F.count(F.when(F.col("anomaly") == "Y", True)).alias("anomalies"),
@@ -214,7 +217,7 @@ def first_readings(records: DataFrame, table: str, checkpoint: str, trigger: dic
 TIME_SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("detector_id", T.IntegerType()),
-        T.StructField("bucket", T.LongType()),
+        T.StructField("bucket", T.DoubleType()),
         T.StructField("t_min", T.DoubleType()),
         T.StructField("t_max", T.DoubleType()),
     ]

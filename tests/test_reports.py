@@ -67,3 +67,25 @@ def test_conversion_losses_of_known_values(spark):
     schema = T.StructType().add("key", "integer").add("size", "double")
     got = audits.conversion_losses({"t": (staged, schema)}, "null").collect()
     assert sorted(map(tuple, got)) == [("t", "key", "1961.0", 1), ("t", "key", "3000000000", 1), ("t", "size", "x", 2)]
+
+
+def test_every_finite_time_is_reported(spark):
+    from astroflux.operators import reports as ops
+    from astroflux.schemas import FACT_SCHEMA
+    from astroflux.streaming.routes import minute_counts
+
+    # Made-up readings: times before, within and far beyond all calendars; 1e300 is seen by two detectors.
+    year_12000 = 316_516_550_400_000.0
+    times = [(1, 1e300), (2, 1e300), (1, 2e300), (2, 1.0000000001e300), (1, -1e300), (1, year_12000), (3, year_12000 + 900), (1, 0.0), (1, float("nan"))]
+    rows = [(f"r{n}", d, 1, t, 0.999, 0.001, 0.999, 1) for n, (d, t) in enumerate(times)]
+    fact = spark.createDataFrame(rows, FACT_SCHEMA)
+    days = ops.anomalies_by_detector_day(fact).where("detector_id = 1").select(F.unix_date("day"), "readings").collect()
+    assert sorted(map(tuple, days), key=str) == [(0, 1), (3663386, 1), (None, 4)]
+    hours = ops.anomaly_rate_by_detector_hour(fact).where("detector_id = 1").select(F.unix_millis("hour"), "readings").collect()
+    assert sorted(map(tuple, hours), key=str) == [(0, 1), (int(year_12000), 1), (None, 4)]
+    near = ops.coincident_anomalies(fact).select("measurement_id", "partner_detectors").collect()
+    assert sorted(map(tuple, near)) == [("r0", 1), ("r1", 1), ("r5", 1), ("r6", 1)]
+    gaps = ops.detector_gaps(fact).where("detector_id = 1").select("gap_start", "gap_end").collect()
+    assert sorted(map(tuple, gaps)) == [(-1e300, 0.0), (0.0, year_12000), (year_12000, 1e300), (1e300, 2e300)]
+    minutes = minute_counts(fact.withColumn("anomaly", F.lit("Y"))).select(F.unix_millis("window_start"), "readings").collect()
+    assert sorted(map(tuple, minutes), key=str) == [(0, 1), (int(year_12000), 2), (None, 5)]
