@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from astroflux.llm.storage import stored
+from astroflux.llm.storage import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -29,5 +29,7 @@ def components(links: DataFrame) -> DataFrame:
         up = both.where("other > node").join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
         least = up.groupBy("node").agg(F.min("other").alias("least"))
         down = up.join(least, "node")
-        links = down.select("node", "least").union(down.where("other > least").select("other", "least")).toDF("node", "root").distinct()
-        links = stored(links, "links")
+        passed = down.select("node", "least").union(down.where("other > least").select("other", "least")).toDF("node", "root").distinct()
+        passed = stored(passed, "links")
+        discard(links)
+        links = passed

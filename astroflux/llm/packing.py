@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +40,14 @@ class Encoder:
     space before it always gives the same ids.
     """
 
-    def __init__(self, model: dict, specials: set[str], most: int = 400_000) -> None:
+    def __init__(self, model: dict, specials: dict[str, int], most: int = 400_000) -> None:
         import tiktoken
 
         ranks = byte_ranks({token: i for token, i in model["vocab"].items() if token not in specials})
-        self.encode = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=specials)
+        self.encode = partial(encoding.encode, allowed_special="all")
+        #: Texts around these bytes are encoded whole.
+        self.whole = [*_WIDE_SPACE, *(x.encode() for x in specials)]
         self.most = most
         self.forget()
 
@@ -55,7 +59,7 @@ class Encoder:
     def texts(self, block: TextBlock, closing: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block's texts, each text closed by one more id, and where each text begins among them, and the end."""
         raw = block.data.tobytes()
-        if any(x in raw for x in _WIDE_SPACE):
+        if any(x in raw for x in self.whole):
             lists = [self.encode(raw[a:b].decode()) + [closing] for a, b in zip(block.bounds[:-1], block.bounds[1:], strict=True)]
             return np.array([i for x in lists for i in x], np.uint32), np.cumsum([0, *map(len, lists)])
         ends = np.insert(block.ends, block.words[1:], block.bounds[1:])
@@ -161,7 +165,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, key: str = "doc_id", te
     """The pieces of all documents: key, start, length, ids, doc_tokens, sequence_id and offset.
 
     ids: the tokens of the piece, as little-endian unsigned 32-bit numbers. tokenizer: a byte-level
-    tokenizer file that the session can open. Each document is its token ids and then the closing id.
+    tokenizer file that the session can open; its special tokens count as such in texts too. Each document is its token ids and then the closing id.
     Rows are dealt at random, always alike for the same input. A group is about group_bytes of text,
     so a task holds one group at a time; a longer document ends its group. A sequence holds no gaps
     between its pieces; of each group one sequence at most is not full. Null and empty texts are the
@@ -169,7 +173,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, key: str = "doc_id", te
     """
     with open(tokenizer, encoding="utf-8") as file:
         settings = json.load(file)
-    model, specials = settings["model"], {x["content"] for x in settings["added_tokens"]}
+    model, specials = settings["model"], {x["content"]: x["id"] for x in settings["added_tokens"]}
     shared = documents.sparkSession.sparkContext.broadcast((model["vocab"], specials))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

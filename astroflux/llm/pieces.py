@@ -10,14 +10,20 @@ import math
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from astroflux.llm.packing import Encoder
+from astroflux.llm.words import text_blocks
+
 BLANK = "▁"
+#: Stands for a blank mark in a text itself, which no piece may match; it is no valid UTF-8.
+_MARK = b"\xe0\x80\x80"
 #: How much less than the rarest piece a character without a piece scores.
 _UNKNOWN = 10.0
 
@@ -101,20 +107,22 @@ def build_trie(words: list[tuple[bytes, int]]) -> Trie:
 
 
 class Segmenter:
-    """Encodes and decodes texts; remembers the ids of words it has met."""
+    """Encodes and decodes texts."""
 
-    def __init__(self, pieces: Pieces, trie: Trie, most: int = 300_000) -> None:
-        self.pieces, self.trie, self.most = pieces, trie, most
-        self.known: dict[str, tuple[int, ...]] = {}
+    def __init__(self, pieces: Pieces, trie: Trie) -> None:
+        self.pieces, self.trie = pieces, trie
         self.floor = min((x for x in pieces.scores if x is not None), default=0.0) - _UNKNOWN
-        self.bytes = {i: b for b, i in enumerate(pieces.bytes)}
-        inner = any(BLANK in text.lstrip(BLANK) for text, score in zip(pieces.texts, pieces.scores, strict=True) if score is not None)
-        # No piece reaches from a word into the blank after it, unless the vocabulary says so.
-        self.units = re.compile("(?s).+" if inner else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+        numbers = {i: bytes([b]) for b, i in enumerate(pieces.bytes)}
+        #: What each id stands for in a text.
+        self.plain = [numbers.get(i) or text.replace(BLANK, " ").encode() for i, text in enumerate(pieces.texts)]
+        matched = (text for text, score in zip(pieces.texts, pieces.scores, strict=True) if score is not None)
+        #: White space that a piece may hold after a letter. Around other white space, words can be encoded one by one.
+        self.inner = {x for text in matched for x in re.findall(f"(?<=[^{BLANK}\\t-\\r])[{BLANK}\\t-\\r]", text)}
 
     def best(self, text: str) -> tuple[int, ...]:
         """The ids of the segmentation with the highest score; of equal ones, the first found from the left."""
-        data, (base, check, value), scores = text.encode(), self.trie, self.pieces.scores
+        data = text.encode().replace(BLANK.encode(), _MARK).replace(b" ", BLANK.encode())
+        (base, check, value), scores = self.trie, self.pieces.scores
         size = len(data)
         reached: list[float | None] = [None] * (size + 1)
         back: list[tuple[int, int]] = [(0, -1)] * (size + 1)
@@ -141,49 +149,60 @@ class Segmenter:
         out: list[int] = []
         while size:
             start, piece = back[size]
-            out.extend([piece] if piece >= 0 else [self.pieces.bytes[b] for b in reversed(data[start:size])])
+            out.extend([piece] if piece >= 0 else [self.pieces.bytes[b] for b in reversed(data[start:size].replace(_MARK, BLANK.encode()))])
             size = start
         return tuple(reversed(out))
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text; blanks are marked, one more before the text."""
-        units = self.units.findall(BLANK + text.replace(" ", BLANK)) if text else []
-        known = self.known
-        for unit in set(units).difference(known):
-            known[unit] = self.best(unit)
-        out = list(chain.from_iterable([known[x] for x in units]))
-        if len(known) > self.most:
-            known.clear()
-        return out
+        return list(self.best(" " + text)) if text else []
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; broken characters among byte pieces become U+FFFD."""
-        texts, of_byte = self.pieces.texts, self.bytes
-        if of_byte.keys().isdisjoint(ids):
-            text = "".join([texts[i] for i in ids])
-        else:
-            text = b"".join([bytes([of_byte[i]]) if i in of_byte else texts[i].encode() for i in ids]).decode("utf-8", "replace")
-        return text.replace(BLANK, " ").removeprefix(" ")
+        return b"".join([self.plain[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+
+
+class _WordEncoder(Encoder):
+    """Piece ids of whole columns of texts, each distinct word encoded once."""
+
+    def __init__(self, segmenter: Segmenter, most: int = 400_000) -> None:
+        self.encode = lambda text: list(segmenter.best(text))
+        self.whole = [x.replace(BLANK, " ").encode() for x in segmenter.inner]
+        self.most = most
+        self.forget()
 
 
 def encode_texts(documents: DataFrame, pieces: Pieces, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The piece ids of every text and whether decoding them gives the text back: key, ids, n_pieces, restored.
 
-    Null and empty texts have no pieces; a null counts as an empty text. A text that holds the blank
-    mark itself is not restored, as the mark decodes to a blank. Repeated rows are encoded each.
+    Null and empty texts have no pieces; a null counts as an empty text. Repeated rows are encoded each;
+    an empty table gives an empty one, and other columns do not matter.
     """
     trie = build_trie([(t.encode(), i) for i, (t, s) in enumerate(zip(pieces.texts, pieces.scores, strict=True)) if s is not None])
     shared = documents.sparkSession.sparkContext.broadcast((pieces, trie))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(*shared.value)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                texts = [x or "" for x in batch.column(1).to_pylist()]
-                ids = [segmenter.encode(x) for x in texts]
-                restored = [segmenter.decode(x) == y for x, y in zip(ids, texts, strict=True)]
-                arrays = [batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64()), pa.array(restored, pa.bool_())]
+        encoder = _WordEncoder(segmenter)
+        plain = np.frombuffer(b"".join(segmenter.plain), np.uint8)
+        widths = np.array([len(x) for x in segmenter.plain])
+        places = np.cumsum(widths) - widths
+        for batch in batches:
+            # A blank goes before every text that is not empty.
+            texts = batch.column(1).cast(pa.large_string()).fill_null("")
+            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())))
+            for block in text_blocks(texts):
+                ids, ends = encoder.texts(block, 0)
+                ids = np.delete(ids, ends[1:] - 1)  # the closing ids
+                ends = ends - np.arange(len(ends))
+                sizes = widths[ids]
+                totals = np.append(0, np.cumsum(sizes))
+                decoded = plain[np.repeat(places[ids] - totals[:-1], sizes) + np.arange(totals[-1])].tobytes()
+                raw, reached = block.data.tobytes(), totals[ends]
+                spans = zip(reached[:-1].tolist(), reached[1:].tolist(), block.bounds[:-1].tolist(), block.bounds[1:].tolist(), strict=True)
+                restored = [decoded[a:b] == raw[c:d] for a, b, c, d in spans]
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))
+                arrays = [batch.column(0).slice(block.first, len(block)), lists, pa.array(np.diff(ends)), pa.array(restored, pa.bool_())]
                 yield pa.RecordBatch.from_arrays(arrays, names=["key", "ids", "n_pieces", "restored"])
 
     rows = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))

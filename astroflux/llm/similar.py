@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from astroflux.llm.graph import components
-from astroflux.llm.storage import stored
+from astroflux.llm.storage import discard, stored
 from astroflux.llm.words import mix, run_hashes, text_blocks
 
 #: A list of texts is sent to all executors only if it has no more rows than this.
 SENT_ROWS = 1_000_000
+#: Rows whose signatures leave a task together.
+SIGNED_ROWS = 256
 _BANDS = [1]
 while _BANDS[-1] < 1 << 31:
     _BANDS.append(_BANDS[-1] + max(1, _BANDS[-1] // 2))
@@ -106,27 +108,34 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def together(ids: pa.Array) -> pa.RecordBatch:
+            ends = np.cumsum([0, *map(len, signed)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(signed).view(np.int64)))
+            return pa.RecordBatch.from_arrays([ids, pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), lists], names=["id", "node", "size", "signatures"])
+
         for batch in batches:
-            keys, sizes, signed, seen = [], [], [], set()
+            keys, sizes, signed, seen, done = [], [], [], set(), 0
             for elements in _sets(batch.column(1), words):
                 keys.append(_set_key(elements))
                 sizes.append(len(elements))
                 signed.append(np.zeros(0, np.uint64) if keys[-1] in seen else signatures(elements, percent))
                 seen.add(keys[-1])
-            ends = np.cumsum([0, *map(len, signed)]).astype(np.int32)
-            flat = np.concatenate(signed or [np.zeros(0, np.uint64)]).view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), lists], names=["id", "node", "size", "signatures"])
+                if len(keys) == SIGNED_ROWS:
+                    yield together(batch.column(0).slice(done, len(keys)))
+                    done += len(keys)
+                    keys, sizes, signed = [], [], []
+            if keys:
+                yield together(batch.column(0).slice(done))
 
     signed = stored(rows.mapInArrow(sign, "id long, node long, size long, signatures array<long>"), "signatures")
     same = Window.partitionBy("signature")
     shared = signed.select("node", F.explode("signatures").alias("signature"))
     shared = shared.withColumn("several", F.min("node").over(same) < F.max("node").over(same)).where("several")
-    shared = stored(shared.select("signature", "node").distinct(), "shared-signatures")
+    shared = every = stored(shared.select("signature", "node").distinct(), "shared-signatures")
 
     # The sets of those that share a signature, from one document each.
     wanted = signed.join(shared.select("node").distinct(), "node", "semi").groupBy("node").agg(F.min("id").alias("id"))
-    wanted = stored(wanted, "candidates")
+    candidates = wanted = stored(wanted, "candidates")
     if wanted.count() <= SENT_ROWS:
         wanted = F.broadcast(wanted)
 
@@ -138,6 +147,7 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     texts = rows.join(wanted, rows["id"].eqNullSafe(wanted["id"])).select("node", "text")
     sets = stored(texts.mapInArrow(gather, "node long, size long, elements binary").dropDuplicates(["node"]), "sets")
+    discard(candidates)
 
     # A set with too many elements that no other has is unlike all others, so it needs no comparison.
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,6 +163,7 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     near = sets.select("node", "size").join(own, "node", "left").withColumn("own", F.coalesce("own", F.lit(0)))
     near = near.where(100 * F.col("own") <= (100 - percent) * F.col("size"))
     shared = stored(shared.join(near, "node"), "near-signatures")
+    discard(every)
 
     # First the ends of each signature's nodes against the others; then whatever these links leave apart.
     ends = shared.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
@@ -163,6 +174,7 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     placed = shared.join(roots, "node", "left").select("signature", "node", "size", "own", F.coalesce("root", "node").alias("root"))
     apart = placed.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("signature")
     placed = stored(placed.join(apart, "signature", "semi"), "apart")
+    discard(shared)
     other = placed.toDF("signature", "b", "other_size", "other_own", "other_root")
     # What either set has alone is part of their difference, which is small between alike sets.
     sizes = F.col("size") + F.col("other_size")
@@ -171,6 +183,7 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     )
     pairs = placed.withColumnRenamed("node", "a").join(other, "signature").where("a < b AND root != other_root").where(close).select("a", "b").distinct()
     more = stored(_alike(pairs.join(first, ["a", "b"], "anti"), sets, percent), "links")
+    discard(placed, first, sets)
     if more.count():
         roots = components(roots.union(more))
 

@@ -215,7 +215,6 @@ def test_packed_ids_are_the_tokenizers(spark, texts):
 
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = [t for t in texts if t[0] is not None][:14] + [(50, "x<|endoftext|> y\n\n  z ", "", "")]
     got: dict[int, dict] = {}
     for r in packing.pack_documents(spark.createDataFrame(rows, SCHEMA), path).collect():
@@ -227,8 +226,16 @@ def test_packed_ids_are_the_tokenizers(spark, texts):
 @needs_tokenizers
 def test_pieces_round_trip(spark, texts):
     vocabulary = pieces.read_pieces(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    texts = texts + [(60, "a▁b ▁ c\t d\n", "xx", ""), (61, " ", "xx", "")]
     rows = pieces.encode_texts(spark.createDataFrame(texts, SCHEMA), vocabulary).collect()
     assert len(rows) == len(texts) and all(r.restored and r.n_pieces == len(r.ids) for r in rows)
+    # Encoding word by word gives what encoding the whole text gives.
+    segmenter = pieces.Segmenter(vocabulary, pieces.build_trie([(t.encode(), i) for i, (t, s) in enumerate(zip(*vocabulary[:2], strict=True)) if s is not None]))
+    known = {i: text for i, text, *_ in texts}
+    score = lambda ids: sum(vocabulary.scores[i] or 0 for i in ids)
+    for row in rows:
+        whole = segmenter.encode(known[row.doc_id] or "")
+        assert segmenter.decode(row.ids) == segmenter.decode(whole) == (known[row.doc_id] or "") and abs(score(row.ids) - score(whole)) < 1e-6
 
 
 def test_best_pieces_match_all_segmentations():
@@ -242,7 +249,7 @@ def test_best_pieces_match_all_segmentations():
 
     for text in ("ab", "babab", "aab abba", "bbb  a"):
         ids = segmenter.encode(text)
-        assert abs(sum(vocabulary.scores[i] for i in ids) - sum(best(u) for u in segmenter.units.findall("▁" + text.replace(" ", "▁")))) < 1e-9
+        assert abs(sum(vocabulary.scores[i] for i in ids) - best("▁" + text.replace(" ", "▁"))) < 1e-9
         assert segmenter.decode(ids) == text
     assert segmenter.decode(segmenter.encode("aé")) == "aé"
 
