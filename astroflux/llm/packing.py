@@ -12,6 +12,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,11 @@ class Encoder:
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
         self.starts, self.sizes = np.zeros(self.most * 2, np.int64), np.zeros(self.most * 2, np.int64)
 
+    def words(self, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words among the bytes of a block, one word after another, and how many each has."""
+        found = [self.encode(raw[a:b].decode()) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
     def texts(self, block: TextBlock, closing: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block's texts, each text closed by one more id, and where each text begins among them, and the end."""
         raw = block.data.tobytes()
@@ -76,19 +82,18 @@ class Encoder:
             self.forget()
             if len(distinct) > self.most:
                 self.starts, self.sizes = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
-        places = np.empty(len(distinct), np.int64)
-        for i, (code, a, b) in enumerate(zip(codes[distinct].tolist(), starts[distinct].tolist(), ends[distinct].tolist(), strict=True)):
-            place = self.places.get(code)
-            if place is None:
-                place = self.places[code] = len(self.places)
-                ids = self.encode(raw[a:b].decode())
-                if self.used + len(ids) > len(self.ids):
-                    self.ids = np.append(self.ids, np.zeros(len(self.ids) + len(ids), np.uint32))
-                self.ids[self.used : self.used + len(ids)] = ids
-                self.starts[place], self.sizes[place] = self.used, len(ids)
-                self.used += len(ids)
-            places[i] = place
-        places = places[which]
+        names = codes[distinct].tolist()
+        unknown = [i for i, code in enumerate(names) if code not in self.places]
+        if unknown:
+            ids, sizes = self.words(raw, starts[distinct[unknown]], ends[distinct[unknown]])
+            first, last = len(self.places), len(self.places) + len(unknown)
+            self.places.update(zip([names[i] for i in unknown], range(first, last), strict=True))
+            if self.used + len(ids) > len(self.ids):
+                self.ids = np.append(self.ids, np.zeros(len(self.ids) + len(ids), np.uint32))
+            self.ids[self.used : self.used + len(ids)] = ids
+            self.starts[first:last], self.sizes[first:last] = self.used + np.cumsum(sizes) - sizes, sizes
+            self.used += len(ids)
+        places = np.array([self.places[code] for code in names], np.int64)[which]
         sizes, begins = self.sizes[places], self.starts[places]
         tails = block.words[1:] + np.arange(len(block))
         sizes[tails] += 1  # room for the closing id

@@ -22,8 +22,10 @@ from astroflux.llm.packing import Encoder
 from astroflux.llm.words import text_blocks
 
 BLANK = "▁"
-#: Stands for a blank mark in a text itself, which no piece may match; it is no valid UTF-8.
-_MARK = b"\xe0\x80\x80"
+#: Words of up to so many bytes are segmented together.
+_SHORT = 48
+#: Bytes of a UTF-8 character by its first byte.
+_WIDTHS = np.array([1] * 0xC0 + [2] * 0x20 + [3] * 0x10 + [4] * 0x10)
 #: How much less than the rarest piece a character without a piece scores.
 _UNKNOWN = 10.0
 
@@ -106,12 +108,20 @@ def build_trie(words: list[tuple[bytes, int]]) -> Trie:
     return Trie(base, check, value)
 
 
+def piece_trie(pieces: Pieces) -> Trie:
+    """The trie of all pieces that match text, with blanks in place of their marks."""
+    return build_trie([(t.replace(BLANK, " ").encode(), i) for i, (t, s) in enumerate(zip(pieces.texts, pieces.scores, strict=True)) if s is not None])
+
+
 class Segmenter:
     """Encodes and decodes texts."""
 
     def __init__(self, pieces: Pieces, trie: Trie) -> None:
         self.pieces, self.trie = pieces, trie
         self.floor = min((x for x in pieces.scores if x is not None), default=0.0) - _UNKNOWN
+        self.arrays = tuple(np.array(x, np.int64) for x in trie)
+        self.scores = np.array([0.0 if x is None else x for x in pieces.scores])
+        self.byte_ids = np.array(pieces.bytes)
         numbers = {i: bytes([b]) for b, i in enumerate(pieces.bytes)}
         #: What each id stands for in a text.
         self.plain = [numbers.get(i) or text.replace(BLANK, " ").encode() for i, text in enumerate(pieces.texts)]
@@ -121,8 +131,7 @@ class Segmenter:
 
     def best(self, text: str) -> tuple[int, ...]:
         """The ids of the segmentation with the highest score; of equal ones, the first found from the left."""
-        data = text.encode().replace(BLANK.encode(), _MARK).replace(b" ", BLANK.encode())
-        (base, check, value), scores = self.trie, self.pieces.scores
+        data, (base, check, value), scores = text.encode(), self.trie, self.pieces.scores
         size = len(data)
         reached: list[float | None] = [None] * (size + 1)
         back: list[tuple[int, int]] = [(0, -1)] * (size + 1)
@@ -149,10 +158,52 @@ class Segmenter:
         out: list[int] = []
         while size:
             start, piece = back[size]
-            out.extend([piece] if piece >= 0 else [self.pieces.bytes[b] for b in reversed(data[start:size].replace(_MARK, BLANK.encode()))])
+            out.extend([piece] if piece >= 0 else [self.pieces.bytes[b] for b in reversed(data[start:size])])
             size = start
         return tuple(reversed(out))
 
+    def best_of_each(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What `best` gives for some words, all taken one step at a time: the ids of one after another, and how many each has."""
+        base, check, value = self.arrays
+        sizes = ends - starts
+        longest = int(sizes.max(initial=0))
+        letters = data[np.minimum(starts[:, None] + np.arange(longest), len(data) - 1)].astype(np.int64)
+        reached = np.full((len(sizes), longest + 4), -np.inf)
+        reached[:, 0] = 0
+        # Where the best piece that ends at a place begins, and which it is; first, each byte for itself.
+        begin = np.tile(np.arange(-1, longest + 3), (len(sizes), 1))
+        piece = np.zeros(begin.shape, np.int64)
+        piece[:, 1 : longest + 1] = self.byte_ids[letters]
+        for at in range(longest):
+            rows = np.flatnonzero((sizes > at) & (reached[:, at] > -np.inf))
+            width = _WIDTHS[letters[rows, at]]
+            alone = np.zeros(len(sizes), bool)
+            some, node = rows, np.zeros(len(rows), np.int64)
+            for end in range(at, longest):
+                child = base[node] + letters[some, end] + 1
+                there = (sizes[some] > end) & (check[np.minimum(child, len(check) - 1)] == node) & (child < len(check))
+                some, node = some[there], child[there]
+                if not len(some):
+                    break
+                hit = value[node] >= 0
+                own, found = some[hit], value[node[hit]]
+                alone[own] |= _WIDTHS[letters[own, at]] == end + 1 - at
+                score = reached[own, at] + self.scores[found]
+                better = score > reached[own, end + 1]
+                own = own[better]
+                reached[own, end + 1], begin[own, end + 1], piece[own, end + 1] = score[better], at, found[better]
+            bare = ~alone[rows] & (reached[rows, at] + self.floor > reached[rows, at + width])
+            own, to = rows[bare], at + width[bare]
+            reached[own, to], begin[own, to] = reached[own, at] + self.floor, to - 1
+            piece[own, to] = self.byte_ids[letters[own, to - 1]]
+        place, steps = sizes.copy(), []
+        every = np.arange(len(sizes))
+        while (place > 0).any():
+            steps.append(np.where(place > 0, piece[every, place], -1))
+            place = np.where(place > 0, begin[every, place], 0)
+        found = np.stack(steps[::-1], axis=1) if steps else np.zeros((len(sizes), 0), np.int64)
+        return found[found >= 0], (found >= 0).sum(axis=1)
+
     def encode(self, text: str) -> list[int]:
         """The ids of a text; blanks are marked, one more before the text."""
         return list(self.best(" " + text)) if text else []
@@ -166,11 +217,27 @@ class _WordEncoder(Encoder):
     """Piece ids of whole columns of texts, each distinct word encoded once."""
 
     def __init__(self, segmenter: Segmenter, most: int = 400_000) -> None:
+        self.segmenter = segmenter
         self.encode = lambda text: list(segmenter.best(text))
         self.whole = [x.replace(BLANK, " ").encode() for x in segmenter.inner]
         self.most = most
         self.forget()
 
+    def words(self, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lengths, data = ends - starts, np.frombuffer(raw, np.uint8)
+        # Words of like length together, some thousands at a time.
+        order = np.argsort(lengths, kind="stable")
+        short = np.count_nonzero(lengths <= _SHORT)
+        parts = [self.segmenter.best_of_each(data, starts[x], ends[x]) for x in np.split(order[:short], range(8192, short, 8192))]
+        for i in order[short:].tolist():
+            ids = self.encode(raw[starts[i] : ends[i]].decode())
+            parts.append((np.array(ids), np.array([len(ids)])))
+        ids, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
+        # Back into the order of the words.
+        begins, place = np.cumsum(sizes) - sizes, np.argsort(order)
+        sizes, begins = sizes[place], begins[place]
+        return ids[np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(len(ids))], sizes
+
 
 def encode_texts(documents: DataFrame, pieces: Pieces, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The piece ids of every text and whether decoding them gives the text back: key, ids, n_pieces, restored.
@@ -178,7 +245,7 @@ def encode_texts(documents: DataFrame, pieces: Pieces, key: str = "doc_id", text
     Null and empty texts have no pieces; a null counts as an empty text. Repeated rows are encoded each;
     an empty table gives an empty one, and other columns do not matter.
     """
-    trie = build_trie([(t.encode(), i) for i, (t, s) in enumerate(zip(pieces.texts, pieces.scores, strict=True)) if s is not None])
+    trie = piece_trie(pieces)
     shared = documents.sparkSession.sparkContext.broadcast((pieces, trie))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -230,7 +230,7 @@ def test_pieces_round_trip(spark, texts):
     rows = pieces.encode_texts(spark.createDataFrame(texts, SCHEMA), vocabulary).collect()
     assert len(rows) == len(texts) and all(r.restored and r.n_pieces == len(r.ids) for r in rows)
     # Encoding word by word gives what encoding the whole text gives.
-    segmenter = pieces.Segmenter(vocabulary, pieces.build_trie([(t.encode(), i) for i, (t, s) in enumerate(zip(*vocabulary[:2], strict=True)) if s is not None]))
+    segmenter = pieces.Segmenter(vocabulary, pieces.piece_trie(vocabulary))
     known = {i: text for i, text, *_ in texts}
     score = lambda ids: sum(vocabulary.scores[i] or 0 for i in ids)
     for row in rows:
@@ -242,7 +242,7 @@ def test_best_pieces_match_all_segmentations():
     parts = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.1, "▁a": -2.2, "ba": -3.3, "bab": -5.0}
     texts = [*parts, *(f"<0x{b:02X}>" for b in range(256))]
     vocabulary = pieces.Pieces(texts, [*parts.values(), *[None] * 256], list(range(len(parts), len(texts))))
-    segmenter = pieces.Segmenter(vocabulary, pieces.build_trie([(t.encode(), i) for i, t in enumerate(parts)]))
+    segmenter = pieces.Segmenter(vocabulary, pieces.piece_trie(vocabulary))
 
     def best(text):
         return max([parts[text[:n]] + best(text[n:]) for n in range(1, len(text) + 1) if text[:n] in parts], default=0.0 if not text else -1e9)
@@ -251,6 +251,9 @@ def test_best_pieces_match_all_segmentations():
         ids = segmenter.encode(text)
         assert abs(sum(vocabulary.scores[i] for i in ids) - best("▁" + text.replace(" ", "▁"))) < 1e-9
         assert segmenter.decode(ids) == text
+        data = np.frombuffer(f"{text} {text}".encode(), np.uint8)
+        together = segmenter.best_of_each(data, np.array([len(text), 0]), np.array([len(data), 0]))
+        assert [x.tolist() for x in together] == [ids, [len(ids), 0]]
     assert segmenter.decode(segmenter.encode("aé")) == "aé"
 
 
