@@ -15,10 +15,17 @@ from astroflux.llm import language, packing, repeats, similar
 from astroflux.llm.storage import stored
 
 
+def _by_place(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with columns named by their place, which clash with no column that a stage adds, and each one's new name."""
+    names = {name: f"column_{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without any text in a language: null ones and those without a letter."""
-    found = language.identify_language(docs, language.learn_profiles(docs), prediction="found_language", score="language_score", lettered="has_letter")
-    return found.where("has_letter").select(*docs.columns)
+    rows, names = _by_place(docs)
+    found = language.identify_language(rows, language.learn_profiles(docs), text=names["text"])
+    return found.where("has_letter").select(*rows.columns).toDF(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,18 +33,27 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Ids may be repeated or null, so rows are told apart by a number of their own; a null id comes last.
     """
-    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
-    groups = similar.similar_groups(rows, key="row_number").join(rows.select("row_number", "doc_id"), "row_number")
+    rows, names = _by_place(docs)
+    rows = stored(rows.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    ids = rows.select("row_number", F.col(names["doc_id"]).alias("doc_id"))
+    groups = similar.similar_groups(rows, key="row_number", text=names["text"]).join(ids, "row_number")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"]
     kept = groups.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1")
     copies = groups.join(kept, "component_id").where("row_number != kept").select("row_number")
-    return rows.join(copies, "row_number", "anti").select(*docs.columns)
+    return rows.join(copies, "row_number", "anti").select(*names.values()).toDF(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts passages of 50 words or more that an earlier document holds; documents cut to nothing go."""
-    cut = repeats.remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
-    return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    """Cuts passages of 50 words or more that an earlier document holds; documents cut to nothing go.
+
+    A column n_chars, if there is one, follows the text.
+    """
+    rows, names = _by_place(docs)
+    cut = repeats.remove_repeats(rows, names["doc_id"], names["text"]).where("n_removed = 0 OR n_removed < n_words")
+    if "n_chars" in names:
+        length = F.length(names["text"]).cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn(names["n_chars"], F.when(F.col("n_removed") > 0, length).otherwise(F.col(names["n_chars"])))
+    return cut.select(*rows.columns).toDF(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
