@@ -155,7 +155,7 @@ def test_pipeline_stages_keep_all_columns(spark):
     # Made-up documents whose other columns are named like those that the operators add.
     passage = " ".join(f"w{i}" for i in range(60))
     names = ["row_number", "has_letter", "n_words", "ranges", "lang_pred", "score", "id"]
-    rows = [(1, passage, "a", *range(7)), (2, "some other words come first " * 9 + passage, "a", *range(7, 14)), (3, "short text", "b", *range(7))]
+    rows = [(1, passage, "a", *range(7)), (2, " ".join(f"v{i}" for i in range(40)) + " " + passage, "a", *range(7, 14)), (3, "short text", "b", *range(7))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"{x} int" for x in names))
     for _, stage in corpus_pipeline.STAGES[:3]:
         for some in (docs, docs.limit(0)):
@@ -167,7 +167,7 @@ def test_pipeline_stages_keep_all_columns(spark):
 @needs_tokenizers
 def test_pipeline_packs_what_is_left(spark, tmp_path):
     passage = " ".join(f"w{i}" for i in range(60))
-    texts = [passage, passage, "before it " * 40 + passage, None, "1 2 3", "one more text"]
+    texts = [passage, passage, " ".join(f"v{i}" for i in range(40)) + " " + passage, None, "1 2 3", "one more text"]
     spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 2, 5}
 
