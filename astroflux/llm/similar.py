@@ -25,6 +25,8 @@ from astroflux.llm.words import mix, run_hashes, text_blocks
 SENT_ROWS = 1_000_000
 #: Rows whose signatures leave a task together.
 SIGNED_ROWS = 256
+#: Numbers of 64 bits in a set's parities.
+_PARITIES = 8
 _BANDS = [1]
 while _BANDS[-1] < 1 << 31:
     _BANDS.append(_BANDS[-1] + max(1, _BANDS[-1] // 2))
@@ -77,6 +79,16 @@ def _set_key(elements: np.ndarray) -> int | None:
     return int(mix(elements).sum(dtype=np.uint64).astype(np.int64)) if len(elements) else None
 
 
+def _parities(elements: np.ndarray) -> np.ndarray:
+    """For each of some hundred classes of elements, whether a set holds an odd number of them.
+
+    Each element that only one of two sets has changes one bit, so the sets differ in at least as many
+    elements as these bits do.
+    """
+    odd = np.bincount((elements & np.uint64(64 * _PARITIES - 1)).astype(np.int64), minlength=64 * _PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets are at least percent alike."""
 
@@ -133,7 +145,10 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     shared = shared.withColumn("several", F.min("node").over(same) < F.max("node").over(same)).where("several")
     shared = every = stored(shared.select("signature", "node").distinct(), "shared-signatures")
 
+    signed_rows, signed = signed, stored(signed.select("id", "node", "size"), "sizes")
+
     # The sets of those that share a signature, from one document each.
+    discard(signed_rows)
     wanted = signed.join(shared.select("node").distinct(), "node", "semi").groupBy("node").agg(F.min("id").alias("id"))
     candidates = wanted = stored(wanted, "candidates")
     if wanted.count() <= SENT_ROWS:
@@ -173,14 +188,24 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     roots = components(links)
     placed = shared.join(roots, "node", "left").select("signature", "node", "size", "own", F.coalesce("root", "node").alias("root"))
     apart = placed.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("signature")
-    placed = stored(placed.join(apart, "signature", "semi"), "apart")
+    placed = placed.join(apart, "signature", "semi")
+
+    def tell_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_parities(np.frombuffer(x.as_buffer(), np.uint64)) for x in batch.column(1)]
+            yield pa.RecordBatch.from_pydict({"node": batch.column(0), "odd": pa.array(found, pa.list_(pa.int64()))})
+
+    odd = sets.select("node", "elements").mapInArrow(tell_parities, "node long, odd array<long>")
+    placed = stored(placed.join(odd, "node").select("signature", "node", "size", "own", "root", "odd"), "apart")
     discard(shared)
-    other = placed.toDF("signature", "b", "other_size", "other_own", "other_root")
+    other = placed.toDF("signature", "b", "other_size", "other_own", "other_root", "other_odd")
     # What either set has alone is part of their difference, which is small between alike sets.
     sizes = F.col("size") + F.col("other_size")
     close = ((100 + percent) * (F.col("own") + F.col("other_own")) <= (100 - percent) * sizes) & (
         100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
     )
+    differ = sum(F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("other_odd")[i])) for i in range(_PARITIES))
+    close &= (100 + percent) * differ <= (100 - percent) * sizes
     pairs = placed.withColumnRenamed("node", "a").join(other, "signature").where("a < b AND root != other_root").where(close).select("a", "b").distinct()
     more = stored(_alike(pairs.join(first, ["a", "b"], "anti"), sets, percent), "links")
     discard(placed, first, sets)
