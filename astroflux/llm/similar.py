@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from astroflux.llm.graph import components
@@ -179,23 +179,36 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     near = near.where(100 * F.col("own") <= (100 - percent) * F.col("size"))
     shared = stored(shared.join(near, "node"), "near-signatures")
     discard(every)
+    # Only these sets are compared.
+    compared = stored(sets.join(shared.select("node").distinct(), "node", "semi"), "sets")
+    discard(sets)
+    sets = compared
+
+    def tell_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_parities(np.frombuffer(x.as_buffer(), np.uint64)) for x in batch.column(1)]
+            yield pa.RecordBatch.from_pydict({"node": batch.column(0), "odd": pa.array(found, pa.list_(pa.int64()))})
+
+    odd = stored(sets.select("node", "elements").mapInArrow(tell_parities, "node long, odd array<long>"), "parities")
+
+    def unlike(one: str, other: str) -> Column:
+        """In how many elements two sets differ at least."""
+        return sum(F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(_PARITIES))
+
 
     # First the ends of each signature's nodes against the others; then whatever these links leave apart.
     ends = shared.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     first = shared.join(ends, "signature").select("node", F.explode(F.array("low", "high")).alias("end")).where("node != end")
-    first = stored(first.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct(), "pairs")
+    first = first.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
+    known = sets.select("node", "size").join(odd, "node")
+    first = first.join(known.toDF("a", "size", "odd"), "a").join(known.toDF("b", "other_size", "other_odd"), "b")
+    first = first.where((100 + percent) * unlike("odd", "other_odd") <= (100 - percent) * (F.col("size") + F.col("other_size")))
+    first = stored(first.select("a", "b"), "pairs")
     links = stored(_alike(first, sets, percent), "links")
     roots = components(links)
     placed = shared.join(roots, "node", "left").select("signature", "node", "size", "own", F.coalesce("root", "node").alias("root"))
     apart = placed.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("signature")
     placed = placed.join(apart, "signature", "semi")
-
-    def tell_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_parities(np.frombuffer(x.as_buffer(), np.uint64)) for x in batch.column(1)]
-            yield pa.RecordBatch.from_pydict({"node": batch.column(0), "odd": pa.array(found, pa.list_(pa.int64()))})
-
-    odd = sets.select("node", "elements").mapInArrow(tell_parities, "node long, odd array<long>")
     placed = stored(placed.join(odd, "node").select("signature", "node", "size", "own", "root", "odd"), "apart")
     discard(shared)
     other = placed.toDF("signature", "b", "other_size", "other_own", "other_root", "other_odd")
@@ -204,11 +217,10 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     close = ((100 + percent) * (F.col("own") + F.col("other_own")) <= (100 - percent) * sizes) & (
         100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
     )
-    differ = sum(F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("other_odd")[i])) for i in range(_PARITIES))
-    close &= (100 + percent) * differ <= (100 - percent) * sizes
+    close &= (100 + percent) * unlike("odd", "other_odd") <= (100 - percent) * sizes
     pairs = placed.withColumnRenamed("node", "a").join(other, "signature").where("a < b AND root != other_root").where(close).select("a", "b").distinct()
     more = stored(_alike(pairs.join(first, ["a", "b"], "anti"), sets, percent), "links")
-    discard(placed, first, sets)
+    discard(placed, first, sets, odd)
     if more.count():
         roots = components(roots.union(more))
 
