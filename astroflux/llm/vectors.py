@@ -90,8 +90,12 @@ def search_blocks(
     shards = stored(vectors.mapInArrow(_packed("shard", shard_rows, build), shard_schema), "vector-shards")
     blocks = queries.mapInArrow(_packed("block", block_rows, lambda _: {}), "dims int, block_ids binary, block_vectors binary")
     blocks = stored(blocks, "query-blocks").withColumnRenamed("dims", "block_dims")
+    # Every block goes to every shard, and each shard has a place of its own, so that shards are searched side by side.
+    places = max(1, shards.count())
+    shards = shards.withColumn("place", F.pmod(F.xxhash64("shard_ids"), F.lit(places)).cast("int"))
+    blocks = blocks.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(places - 1))))
     found = (
-        shards.crossJoin(blocks)
+        shards.join(blocks, "place")
         .where("dims = block_dims")
         .mapInArrow(meet, f"query_id long, vec_id long, score {score_type}")
     )
