@@ -28,12 +28,12 @@ from astroflux.streaming.control import AVAILABLE_NOW, finish, generation, read_
 
 READING_TOPIC = "detector_readings"
 
-# Captured topic files taken per trigger: bounds the intake of each micro-batch.
-MAX_FILES_PER_TRIGGER = 8
+# Bytes of captured files taken per trigger: bounds the intake of each micro-batch.
+MAX_BYTES_PER_TRIGGER = 1 << 30
 
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured reading feed as a stream of topic records."""
-    return stream_table(spark, data_dir, "reading_feed", TOPIC_RECORD_SCHEMA, max_files=MAX_FILES_PER_TRIGGER)
+    return stream_table(spark, data_dir, "reading_feed", TOPIC_RECORD_SCHEMA, max_bytes=MAX_BYTES_PER_TRIGGER)
 
 
 def _state(spark: SparkSession, purpose: str, reset: bool = True) -> str:
@@ -124,7 +124,7 @@ def stream_flagged_upsert(spark: SparkSession, data_dir: str, view: str = "flagg
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell puts applied as a stream; the current value of every cell (last write wins)."""
-    puts = stream_table(spark, data_dir, "cell_puts", max_files=MAX_FILES_PER_TRIGGER).select(*CELL_SCHEMA.fieldNames())
+    puts = stream_table(spark, data_dir, "cell_puts", max_bytes=MAX_BYTES_PER_TRIGGER).select(*CELL_SCHEMA.fieldNames())
     query, cells = keyed.keyed_upsert(spark, puts, session.scratch_dir(spark, "keyed-upsert"), reset=True, trigger=AVAILABLE_NOW)
     finish(query)
     return keyed.cell_state(spark, cells)

@@ -13,16 +13,21 @@ from astroflux.streaming.control import DEFAULT_TRIGGER, write_batch
 RAW_QUALIFIER = "payload"
 
 
-def line_stream(spark: SparkSession, path: str, max_files: int | None = None, recursive: bool = False) -> DataFrame:
+def line_stream(
+    spark: SparkSession, path: str, max_files: int | None = None, recursive: bool = False, max_bytes: int | None = None
+) -> DataFrame:
     """Text files dropped in ``path`` as a stream of lines (column ``value``).
 
     Blank lines are kept as empty strings; a trailing CR/LF is not part of a
     line.  Each file is read once, tracked by the consuming query's checkpoint;
-    ``max_files`` bounds the files taken per trigger.
+    a trigger takes at most ``max_files`` files or, whatever their number,
+    about ``max_bytes``, so that many small files make few batches.
     """
     reader = spark.readStream.option("recursiveFileLookup", str(recursive).lower())
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.text(path)
 
 

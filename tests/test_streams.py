@@ -366,3 +366,18 @@ def test_an_unfinished_snapshot_is_ignored(spark, tmp_path):
     (root / "upto=9_deadbeef").mkdir(parents=True)
     (root / "upto=9_deadbeef" / "part-0.parquet").write_bytes(b"not parquet")
     assert keyed.snapshots(spark, str(root)) == []
+
+
+def test_many_small_files_make_few_batches(spark, tmp_path):
+    from astroflux.streaming import archive
+
+    spark.range(40).selectExpr("cast(id AS string) AS value").repartition(40).write.text(f"{tmp_path}/lines")
+    files = [os.path.getsize(f"{tmp_path}/lines/{f}") for f in os.listdir(f"{tmp_path}/lines") if f.endswith(".txt")]
+    batches = {}
+    for limit in ({"max_bytes": 1 << 20}, {"max_bytes": sum(files) // 4}, {"max_files": 10}):
+        name = "-".join(map(str, limit.items()))
+        lines = archive.line_stream(spark, f"{tmp_path}/lines", **limit)
+        q = finish(archive.raw_file_archive(lines, f"{tmp_path}/{name}", f"{tmp_path}/{name}-ck", trigger=AVAILABLE_NOW))
+        batches[name] = sum(p["numInputRows"] > 0 for p in q.recentProgress)
+        assert sorted(int(r[0]) for r in spark.read.text(f"{tmp_path}/{name}").collect()) == list(range(40))
+    assert list(batches.values())[0] == 1 and 3 <= list(batches.values())[1] <= 8 and 3 <= list(batches.values())[2] <= 4
