@@ -271,3 +271,16 @@ def test_external_table_replaces_a_table_for_every_session(spark, tmp_path):
 def test_integers_with_a_line_break_are_no_integers(spark):
     rows = spark.createDataFrame([("1\n",), ("1\r",), ("1",)], "x string")
     assert [r[0] for r in rows.select(text.parse_int("x", strip=False)).collect()] == [None, None, 1]
+
+
+def test_landed_text_that_looks_like_null(spark, tmp_path):
+    from astroflux.sources import delimited
+
+    # Made-up texts around the token for NULL.
+    texts = ["\\N", "\\\\N", "\\\\\\N", "\\n", "N", "\\", "", None, "a\\N", "\\N\n", 'x|"y"\nz']
+    frame = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "t string, i int")
+    path = delimited.delimited_export(frame, str(tmp_path), "t")
+    spark.sql("CREATE DATABASE IF NOT EXISTS landed_tests")
+    table = delimited.external_table(spark, "landed_tests.texts", path, frame.schema, landed=True)
+    for back in (delimited.read_landed(spark, path, frame.schema), table):
+        assert {r.i: r.t for r in back.collect()} == dict(enumerate(texts))
