@@ -284,3 +284,18 @@ def test_landed_text_that_looks_like_null(spark, tmp_path):
     table = delimited.external_table(spark, "landed_tests.texts", path, frame.schema, landed=True)
     for back in (delimited.read_landed(spark, path, frame.schema), table):
         assert {r.i: r.t for r in back.collect()} == dict(enumerate(texts))
+
+
+def test_a_failed_build_leaves_the_earlier_table(spark):
+    from astroflux.sources import tables
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS published")
+    spark.range(3).write.mode("overwrite").saveAsTable("published.numbers")
+    tables.publish_table(spark.range(5), "published.numbers")
+    broken = spark.range(9).selectExpr("IF(id = 8, raise_error('unreadable'), id) AS id")
+    with pytest.raises(Exception, match="unreadable"):
+        tables.publish_table(broken, "published.numbers")
+    assert spark.table("published.numbers").count() == 5
+    # a session that knows nothing of the earlier builds, whose files are still there
+    spark.sql("DROP VIEW published.numbers")
+    assert tables.publish_table(spark.range(7), "published.numbers", partition_by=None).count() == 7
