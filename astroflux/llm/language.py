@@ -23,6 +23,8 @@ from astroflux.llm.words import byte_blocks
 DIMENSIONS = 1024
 UNKNOWN = "und"
 _BLOCK = 1 << 20
+#: Most counts, texts times distinct triples, that are held at once.
+_COUNTS = 1 << 23
 
 
 class Profiles(NamedTuple):
@@ -45,7 +47,7 @@ def _letters() -> np.ndarray:
 
 @cache
 def _letter_vector(letter: int) -> np.ndarray:
-    return np.random.default_rng(letter).integers(0, 2, DIMENSIONS).astype(np.float32) * 2 - 1
+    return np.random.default_rng(letter).integers(0, 2, DIMENSIONS).astype(np.int8) * 2 - 1
 
 
 def _text_vectors(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -64,13 +66,18 @@ def _text_vectors(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     size = len(alphabet)
     triples = (ranks[middle - 1] * size + ranks[middle]) * size + ranks[middle + 1]
     distinct, ranks = _ranked(triples)
+    if texts > 1 and texts * len(distinct) > _COUNTS:
+        half = bounds[texts // 2]
+        parts = (data[:half], bounds[: texts // 2 + 1]), (data[half:], bounds[texts // 2 :] - half)
+        return np.concatenate([_text_vectors(*part) for part in parts])
     counts = np.bincount(owner[middle] * len(distinct) + ranks, minlength=texts * len(distinct)).reshape(texts, -1)
-    base = np.stack([_letter_vector(int(x)) for x in alphabet])
+    base = np.stack([_letter_vector(int(x)) for x in alphabet]).astype(np.float32)
+    before, twice = np.roll(base, 1, axis=1), np.roll(base, 2, axis=1)
     out = np.zeros((texts, DIMENSIONS), np.float32)
     for at in range(0, len(distinct), 4096):
         some = distinct[at : at + 4096]
         first, second, third = some // size // size, some // size % size, some % size
-        bound = np.roll(base, 2, axis=1)[first] * np.roll(base, 1, axis=1)[second] * base[third]
+        bound = twice[first] * before[second] * base[third]
         out += counts[:, at : at + 4096].astype(np.float32) @ bound
     return out
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import html as references
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -32,17 +32,19 @@ LABELLED_PAGES = """
 """
 #: Log odds from which a feature says something about its element.
 TELLING = 2.0
-_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
-#: Comments, elements whose text is not shown, tags and declarations. An svg or select without an end is a tag like others, so it hides nothing.
+#: What follows an element's name. A quote counts only after an equals sign, and only if it is closed; so a tag always ends at a '>' or with the page.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+#: Comments, elements whose text is not shown, tags and declarations. What is not closed goes on to the end of the page, so no part is read twice.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<svg(?=[\s/>]){_ATTRIBUTES}(?<=/)>"
-    r"|<svg(?=[\s/>])[^>]*>.*?</svg\s*>|<select(?=[\s/>])[^>]*>.*?</select\s*>"
-    r"|<(script|style|noscript|template|iframe|textarea)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})>|<[!?][^>]*>",
+    r"|<(script|style|noscript|template|iframe|textarea)(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)({_ATTRIBUTES})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
-_UNFINISHED = re.compile(r"<(?:/?[a-zA-Z]|[!?]).*", re.S)
+#: Elements whose text is not shown if they are closed; one without an end is a tag like others, so it hides nothing.
+_HIDDEN = {tag: re.compile(rf"</{tag}\s*+>", re.I) for tag in ("svg", "select")}
+#: Elements whose name says what they hold, unlike that of a div or a paragraph.
+_SECTIONS = set("address article aside body dialog footer form head header main menu nav section".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]{2,}")
 _SPACE = re.compile(r"\s+")
@@ -65,6 +67,12 @@ def parse(page: str) -> Tree:
     """The elements of a page, apart from those inside a line, and its blocks of text. Broken markup is read as far as it goes."""
     parents, features, labels, texts = [-1], [("root",)], [None], []
     stack, line = [("", 0)], []
+    opened: Counter[str] = Counter()
+    unclosed: set[str] = set()
+
+    def close(depth: int) -> None:
+        opened.subtract(tag for tag, _ in stack[depth:])
+        del stack[depth:]
 
     def flush() -> None:
         text = _SPACE.sub(" ", references.unescape("".join(line))).strip()
@@ -73,35 +81,40 @@ def parse(page: str) -> Tree:
             texts.append((stack[-1][1], text))
 
     at = 0
-    for match in _TOKEN.finditer(page):
-        if match.start() > at:
-            line.append(page[at : match.start()])
+    while match := _TOKEN.search(page, at):
+        line.append(page[at : match.start()])
         at = match.end()
         tag = (match[3] or "").lower()
         if not tag or tag in _INLINE:
             continue
+        if tag in _HIDDEN and not match[2] and tag not in unclosed:
+            if match[4].endswith("/"):
+                continue
+            if end := _HIDDEN[tag].search(page, at):
+                at = end.end()
+                continue
+            unclosed.add(tag)
         if tag == "br":
             line.append(" ")
             continue
         flush()
         if match[2]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
+            if opened[tag]:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth][0] == tag))
             continue
         if tag in _CLOSES_P and stack[-1][0] == "p":
-            stack.pop()
-        elif tag in _CLOSED_BY_OWN:
+            close(len(stack) - 1)
+        elif tag in _CLOSED_BY_OWN and opened[tag]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] in _CLOSED_BY_OWN[tag]:
                     break
                 if stack[depth][0] == tag:
-                    del stack[depth:]
+                    close(depth)
                     break
         if tag in _VOID:
             continue
-        words = [tag]
+        above = stack[-1][0]
+        words = [tag, f"{above if above not in ('', 'html') else 'body'}>{tag}"] if tag in _SECTIONS else []
         if match[4]:
             for names in _NAMES.findall(match[4]):
                 words += ["." + x for x in _WORD.findall("".join(names).lower())]
@@ -109,7 +122,8 @@ def parse(page: str) -> Tree:
         features.append(tuple(dict.fromkeys(words)))
         labels.append(True if re.search(r"\smain\s*$", match[4]) else False if re.search(r"\srest\s*$", match[4]) else None)
         stack.append((tag, len(parents) - 1))
-    line.append(_UNFINISHED.sub("", page[at:]))
+        opened[tag] += 1
+    line.append(page[at:])
     flush()
     return Tree(parents, features, labels, texts)
 
@@ -128,16 +142,27 @@ def _states(tree: Tree) -> list[bool]:
     return states
 
 
+def _labels(tree: Tree) -> list[bool | None]:
+    """The marks of a page; elements that stand beside marked content, or beside what holds it, are not content."""
+    holders = set()
+    for node, label in enumerate(tree.labels):
+        while label and (node := tree.parents[node]) >= 0 and node not in holders:
+            holders.add(node)
+    states = _states(tree)
+    beside = [parent in holders and not state and node not in holders for node, (parent, state) in enumerate(zip(tree.parents, states, strict=True))]
+    return [False if label is None and x else label for label, x in zip(tree.labels, beside, strict=True)]
+
+
 def train(pages: Iterable[str]) -> Model:
     """Learns from pages whose elements are marked `main` or `rest`.
 
-    Elements without a mark are like their parent. Their looks teach nothing, as a paragraph in a menu
+    Elements without a mark are like their parent. Unless they stand beside the content, their looks teach nothing, as a paragraph in a menu
     looks like one in an article; only the bond between parent and child is learned from them.
     """
     counts, sums, pairs = defaultdict(lambda: [0, 0]), [1, 1], np.full((2, 2, 2), 0.5)
     for tree in map(parse, pages):
         states = _states(tree)
-        for parent, names, label, state in zip(tree.parents, tree.features, tree.labels, states, strict=True):
+        for parent, names, label, state in zip(tree.parents, tree.features, _labels(tree), states, strict=True):
             if parent >= 0:
                 pairs[int(label is not None), int(states[parent]), int(state)] += 1
             if label is not None:
@@ -194,11 +219,16 @@ def extract_text(pages: DataFrame, model: Model, html: str = "html", text: str =
     return rest.mapInArrow(extract, rest.selectExpr("*", f"'' AS `{text}`").schema)
 
 
-def label_articles(pages: DataFrame, most: int, html: str = "html") -> list[str]:
-    """At most so many pages with one article element, that element marked as their content; the same ones each time."""
-    single = pages.where(F.regexp_count(html, F.lit("<article\\b")) == 1).select(html)
-    rows = single.orderBy(F.xxhash64(html), html).limit(most).collect()
-    return [re.sub(r"<article\b([^>]*)>", r"<article\1 main>", row[0]) for row in rows]
+def label_articles(pages: DataFrame, most: int, html: str = "html", longest: int = 200_000) -> list[str]:
+    """At most so many different pages with one article element, that element marked as their content; the same ones each time.
+
+    Pages of more than `longest` characters are not taken, which bounds what reaches the driver.
+    """
+    single = pages.where((F.length(html) <= longest) & (F.regexp_count(html, F.lit("<article\\b")) == 1))
+    single = single.select(F.xxhash64(html).alias("page_hash"), F.col(html).alias("page"))
+    chosen = single.select("page_hash").distinct().orderBy("page_hash").limit(most)
+    rows = single.join(F.broadcast(chosen), "page_hash").groupBy("page_hash").agg(F.min("page").alias("page")).orderBy("page_hash").collect()
+    return [re.sub(r"<article\b([^>]*)>", r"<article\1 main>", row["page"]) for row in rows]
 
 
 def page_texts(spark: SparkSession, data_dir: str, sample: int = 200) -> DataFrame:

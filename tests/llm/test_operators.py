@@ -302,3 +302,30 @@ def test_page_text_of_unseen_layouts(spark):
 )
 def test_page_text_is_read_to_the_end(page, text):
     assert " ".join(x for _, block in pages.parse(page).texts for x in block.split()) == text
+
+
+def test_page_headers_outside_the_content_go(spark):
+    model = pages.train(pages.LABELLED_PAGES.strip().split("\n") * 11)
+    assert pages.main_text("<header><p>Site name</p></header><p>Para 1</p>", model) == "Para 1"
+    assert pages.main_text("<body><article><header><h1>Headline</h1></header><p>Para 1</p></article></body>", model) == "Headline\n\nPara 1"
+
+
+@pytest.mark.parametrize("part", ['<a "', '<a ="', "<svg>", "<p class='\"", "<!", "<div>", "<li>"])
+def test_long_pages_of_broken_markup_are_read_once(part):
+    # Made up: a million characters of tags that never end. Reading on from each of them would take hours.
+    tree = pages.parse("<p>one</p>" + part * (1_000_000 // len(part)))
+    assert tree.texts[0][1] == "one"
+
+
+def test_text_vectors_are_the_sum_of_bound_letter_triples(monkeypatch):
+    texts = ["Ab c", "", "漢字 漢", "12 -", "abab abab", "é"]
+    data = "".join(texts).encode()
+    bounds = np.cumsum([0, *(len(x.encode()) for x in texts)])
+    expected = np.zeros((len(texts), language.DIMENSIONS))
+    for row, text in zip(expected, texts, strict=True):
+        for word in re.findall(r"[^\W\d_]+", text.lower()):
+            first, second, third = ([language._letter_vector(ord(x) if x != " " else 0) for x in letters] for letters in (" " + word[:-1], word, word[1:] + " "))
+            row += sum(np.roll(a, 2) * np.roll(b, 1) * c for a, b, c in zip(first, second, third, strict=True))
+    for most in (1 << 23, 1):
+        monkeypatch.setattr(language, "_COUNTS", most)
+        assert (language._text_vectors(np.frombuffer(data, np.uint8), bounds) == expected).all()
