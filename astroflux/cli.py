@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import SparkSession
 
+from astroflux.operators.cells import cell_rows
 from astroflux.plans import detection, ingest
 from astroflux.schemas import FLAGGED_SCHEMA, UPSERT_CELL_SCHEMA
 from astroflux.sources import catalog, tables, topics
@@ -49,6 +50,13 @@ def cmd_load_and_transform(args) -> None:
     )
 
 
+def cmd_ingest_dimensions(args) -> None:
+    spark = _spark()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {tables.checked_name(args.database)}")
+    source = JdbcSource(spark, args.jdbc_url, _jdbc_properties(args))
+    ingest.ingest_dimensions(spark, source, args.root, args.database).show(truncate=False)
+
+
 def cmd_limit_to_table(args) -> None:
     tables.limit_to_table(_spark(), args.source, args.n, args.target)
 
@@ -97,12 +105,45 @@ def cmd_stream_flagged_upsert(args) -> None:
         cell_schema=UPSERT_CELL_SCHEMA,
     )
     _run(q)
+    if args.table:
+        _publish_readings(spark, state, args.table)
+
+
+def _publish_readings(spark, state: str, table: str) -> None:
+    """Store the current typed readings of an upsert stream as a catalog table, replacing an earlier one."""
+    cells = keyed.cells_with_snapshot(spark, f"{state}/cells", f"{state}/snapshots", UPSERT_CELL_SCHEMA, f"{state}/checkpoint")
+    tables.write_table(cell_rows(cells), table)
 
 
 def cmd_compact_cells(args) -> None:
     spark = _spark()
     state = generation(spark, args.state)
     keyed.compact_cells(spark, f"{state}/cells", f"{state}/checkpoint", f"{state}/snapshots", UPSERT_CELL_SCHEMA)
+    if args.table:
+        _publish_readings(spark, state, args.table)
+
+
+def _landed_lines(spark, args):
+    return archive.line_stream(spark, args.landing, max_bytes=args.max_bytes)
+
+
+def cmd_stream_lines_to_topic(args) -> None:
+    spark = _spark()
+    if not args.brokers and not args.capture:
+        raise SystemExit("give --brokers, or --capture with a folder to write the topic records to")
+    state = generation(spark, args.state, reset=args.reset)
+    lines, checkpoint = _landed_lines(spark, args), f"{state}/checkpoint"
+    if args.brokers:
+        _run(topics.publish_to_kafka(lines, args.brokers, args.topic, checkpoint, _trigger(args)))
+    else:
+        target = f"{args.capture.rstrip('/')}/{state.rstrip('/').rsplit('/', 1)[-1]}"
+        _run(topics.publish_to_folder(lines, target, args.topic, checkpoint, _trigger(args)))
+
+
+def cmd_stream_lines_to_cells(args) -> None:
+    spark = _spark()
+    state = generation(spark, args.state, reset=args.reset)
+    _run(archive.raw_keyed_archive(_landed_lines(spark, args), f"{state}/cells", f"{state}/checkpoint", trigger=_trigger(args)))
 
 
 def cmd_stream_raw_to_files(args) -> None:
@@ -125,17 +166,22 @@ def main(argv=None) -> None:
     p.add_argument("table")
     p.set_defaults(fn=cmd_detection_wide_table)
 
-    p = sub.add_parser("load-and-transform", help="full refresh from a relational database")
-    p.add_argument("--jdbc-url", required=True)
-    p.add_argument("--user")
-    p.add_argument("--password-env", help="name of the environment variable holding the password")
-    p.add_argument("--driver")
-    p.add_argument("--root", required=True, help="landing folder")
-    p.add_argument("--database", required=True)
-    p.add_argument("--max-rows", type=int, default=0, help="0 for no cap")
-    p.add_argument("--split-by", help="integer column to read the fact in parallel slices of")
-    p.add_argument("--partitions", type=int, help="number of parallel slices")
-    p.set_defaults(fn=cmd_load_and_transform)
+    for name, fn, text in (
+        ("load-and-transform", cmd_load_and_transform, "full refresh from a relational database"),
+        ("ingest-dimensions", cmd_ingest_dimensions, "land and register the dimension tables alone"),
+    ):
+        p = sub.add_parser(name, help=text)
+        p.add_argument("--jdbc-url", required=True)
+        p.add_argument("--user")
+        p.add_argument("--password-env", help="name of the environment variable holding the password")
+        p.add_argument("--driver")
+        p.add_argument("--root", required=True, help="landing folder")
+        p.add_argument("--database", required=True)
+        if name == "load-and-transform":
+            p.add_argument("--max-rows", type=int, default=0, help="0 for no cap")
+            p.add_argument("--split-by", help="integer column to read the fact in parallel slices of")
+            p.add_argument("--partitions", type=int, help="number of parallel slices")
+        p.set_defaults(fn=fn)
 
     p = sub.add_parser("limit-to-table", help="copy any n rows of a table into an output table")
     p.add_argument("source")
@@ -155,6 +201,7 @@ def main(argv=None) -> None:
         p.add_argument("--available-now", action="store_true", help="consume what is there now, then stop")
         if name == "stream-flagged-upsert":
             p.add_argument("--compact-every", type=int, help="fold committed batches into a snapshot every N batches")
+            p.add_argument("--table", help="typed table to store the current readings in once the run has ended")
         if name == "stream-flagged-insert":
             p.add_argument("--table", required=True)
             p.add_argument("--alias")
@@ -163,6 +210,7 @@ def main(argv=None) -> None:
 
     p = sub.add_parser("compact-cells", help="fold committed upsert batches into a new cell snapshot")
     p.add_argument("--state", required=True, help="state folder of the upsert stream")
+    p.add_argument("--table", help="typed table to store the current readings in")
     p.set_defaults(fn=cmd_compact_cells)
 
     p = sub.add_parser("stream-raw-to-files", help="archive lines dropped in a landing folder")
@@ -175,6 +223,22 @@ def main(argv=None) -> None:
     p.add_argument("--available-now", action="store_true", help="archive what is there now, then stop")
     p.set_defaults(fn=cmd_stream_raw_to_files)
 
+    for name, fn, text in (
+        ("stream-lines-to-topic", cmd_stream_lines_to_topic, "publish lines dropped in a landing folder to a topic"),
+        ("stream-lines-to-cells", cmd_stream_lines_to_cells, "store lines dropped in a landing folder as one keyed cell each"),
+    ):
+        p = sub.add_parser(name, help=text)
+        p.add_argument("--landing", required=True)
+        p.add_argument("--state", required=True, help="folder for checkpoints and outputs")
+        p.add_argument("--reset", action="store_true", help="start again with the first file")
+        p.add_argument("--max-bytes", type=int, default=1 << 30, help="about how much text one batch takes")
+        p.add_argument("--available-now", action="store_true", help="forward what is there now, then stop")
+        if name == "stream-lines-to-topic":
+            p.add_argument("--topic", required=True)
+            p.add_argument("--brokers")
+            p.add_argument("--capture", help="folder to write the topic records to (Parquet) instead")
+        p.set_defaults(fn=fn)
+
     args = parser.parse_args(argv)
     args.fn(args)
 

@@ -62,6 +62,7 @@ def test_upsert_then_compact_from_the_command_line(spark, small, tmp_path):
     from astroflux.streaming import keyed, routes
     from astroflux.streaming.control import generation
 
+    spark.sql("CREATE DATABASE IF NOT EXISTS cli_tests")
     replay = str(tmp_path / "records")
     spark.read.parquet(f"{small}/reading_feed.parquet").repartition(4).write.parquet(replay)
     state = str(tmp_path / "state")
@@ -69,8 +70,40 @@ def test_upsert_then_compact_from_the_command_line(spark, small, tmp_path):
         "stream-flagged-upsert", "--replay", replay, "--topics", "detector_readings,detector_readings_backfill",
         "--state", state, "--available-now", "--max-files", "1",
     ])
-    cli.main(["compact-cells", "--state", state])
+    cli.main(["compact-cells", "--state", state, "--table", "cli_tests.current_readings"])
+    assert_same_rows(spark.table("cli_tests.current_readings"), streams.STREAM_FLAGGED_UPSERT_SQL, small)
     gen = generation(spark, state)
     assert keyed.snapshots(spark, f"{gen}/snapshots")
     cells = keyed.cells_with_snapshot(spark, f"{gen}/cells", f"{gen}/snapshots", UPSERT_CELL_SCHEMA)
     assert_same_rows(routes.serve_cells(spark, cells, "cli_upsert"), streams.STREAM_FLAGGED_UPSERT_SQL, small)
+
+
+def test_landed_lines_reach_a_topic_and_a_keyed_store_once(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    common = ["--landing", str(landing), "--available-now", "--state"]
+    to_topic = ["stream-lines-to-topic", *common, str(tmp_path / "topic-state"), "--topic", "readings", "--capture", str(tmp_path / "topic")]
+    to_cells = ["stream-lines-to-cells", *common, str(tmp_path / "keyed-state")]
+    # made-up lines for the test
+    for name, text in (("a.txt", "one\n\ntwo\n"), ("b.txt", "two\n")):
+        (landing / name).write_text(text)
+        cli.main(to_topic)
+        cli.main(to_cells)
+    records = spark.read.parquet(str(tmp_path / "topic" / "gen-0")).selectExpr("topic", "string(value) AS line").collect()
+    cells = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "keyed-state" / "gen-0" / "cells")).collect()
+    assert sorted(r.line for r in records) == sorted(c.value for c in cells) == ["", "one", "two", "two"]
+    assert {r.topic for r in records} == {"readings"} and len({c.row_key for c in cells}) == 4
+
+
+def test_publishing_needs_a_target(spark, tmp_path):
+    with pytest.raises(SystemExit):
+        cli.main(["stream-lines-to-topic", "--landing", str(tmp_path), "--state", str(tmp_path / "state"), "--topic", "readings"])
+
+
+def test_dimensions_alone_from_the_command_line(spark, small, tmp_path, monkeypatch):
+    from astroflux.sources.relational import ParquetFolderSource
+
+    monkeypatch.setattr(cli, "JdbcSource", lambda session, url, properties: ParquetFolderSource(session, url))
+    cli.main(["ingest-dimensions", "--jdbc-url", small, "--root", str(tmp_path), "--database", "cli_dimensions"])
+    for name in ("galaxies", "detectors", "astrophysicists"):
+        assert spark.table(f"cli_dimensions.{name}_stage").count() == spark.read.parquet(f"{small}/{name}.parquet").count()
