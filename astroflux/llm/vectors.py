@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 from astroflux.llm.storage import stored
 
+#: Shards are searched in at most so many places side by side.
+PLACES = 256
+#: About so many blocks of queries are held by a task at once.
+HELD_BLOCKS = 512
+
 Search = Callable[[dict, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -90,12 +95,15 @@ def search_blocks(
     shards = stored(vectors.mapInArrow(_packed("shard", shard_rows, build), shard_schema), "vector-shards")
     blocks = queries.mapInArrow(_packed("block", block_rows, lambda _: {}), "dims int, block_ids binary, block_vectors binary")
     blocks = stored(blocks, "query-blocks").withColumnRenamed("dims", "block_dims")
-    # Every block goes to every shard, and each shard has a place of its own, so that shards are searched side by side.
-    places = max(1, shards.count())
-    shards = shards.withColumn("place", F.pmod(F.xxhash64("shard_ids"), F.lit(places)).cast("int"))
-    blocks = blocks.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(places - 1))))
+    # Every block meets every shard. Blocks are copied to each place, so there are at most PLACES; a task holds the blocks
+    # of one part while it reads the shards, so large query sets are parted. The copies are too many to be broadcast.
+    places = min(max(1, shards.count()), PLACES)
+    parts_of_blocks = max(1, -(-blocks.count() // HELD_BLOCKS))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    shards = shards.withColumn("place", F.pmod(F.xxhash64("shard_ids"), F.lit(places)).cast("int")).withColumn("part", every(parts_of_blocks))
+    blocks = blocks.withColumn("part", F.pmod(F.xxhash64("block_ids"), F.lit(parts_of_blocks)).cast("int")).withColumn("place", every(places))
     found = (
-        shards.join(blocks, "place")
+        shards.join(blocks.hint("merge"), ["place", "part"])
         .where("dims = block_dims")
         .mapInArrow(meet, f"query_id long, vec_id long, score {score_type}")
     )

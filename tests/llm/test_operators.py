@@ -55,6 +55,13 @@ def test_vector_searches_match_brute_force(spark, native):
     assert nearest.nearest_neighbours(frame.limit(0), frame, 3).count() == 0
 
 
+def test_query_blocks_copied_to_every_shard_are_not_broadcast(spark):
+    frame = spark.range(300).selectExpr("id", "array(id % 7, id % 5, -(id % 3)) AS v")
+    found = topk.top_inner_products(frame, frame.where("id % 10 = 0"), 3, shard_rows=20, block_rows=4)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 90
+
+
 def test_chat_events_fold_and_render(spark):
     # Made-up log: a streamed answer, an edited question, and a regenerated answer that drops what followed it.
     log = [
