@@ -23,8 +23,10 @@ from astroflux.llm.words import mix, run_hashes, text_blocks
 
 #: A list of texts is sent to all executors only if it has no more rows than this.
 SENT_ROWS = 1_000_000
-#: Rows whose signatures leave a task together.
+#: Rows whose signatures or sets leave a task together.
 SIGNED_ROWS = 256
+#: Bytes of text whose words are hashed at once; working memory is some fifty times that.
+SET_BYTES = 1 << 18
 #: Numbers of 64 bits in a set's parities.
 _PARITIES = 8
 _BANDS = [1]
@@ -64,7 +66,7 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The hashes of each text's distinct runs of so many words, sorted; of all its words if it has fewer."""
-    for block in text_blocks(texts, fold_case=True):
+    for block in text_blocks(texts, fold_case=True, size=SET_BYTES):
         count = max(0, len(block.codes) - words + 1)
         runs = run_hashes(block.codes, np.arange(count), np.arange(count) + words)
         for low, high in zip(block.words[:-1].tolist(), block.words[1:].tolist(), strict=True):
@@ -155,9 +157,9 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
         wanted = F.broadcast(wanted)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes = batch.column(0).to_pylist()
-            found = [(n, len(x), x.tobytes()) for n, x in zip(nodes, _sets(batch.column(1), words), strict=True) if _set_key(x) == n]
+        for some in (batch.slice(at, SIGNED_ROWS) for batch in batches for at in range(0, len(batch), SIGNED_ROWS)):
+            nodes = some.column(0).to_pylist()
+            found = [(n, len(x), x.tobytes()) for n, x in zip(nodes, _sets(some.column(1), words), strict=True) if _set_key(x) == n]
             yield pa.RecordBatch.from_pydict(dict(zip(("node", "size", "elements"), map(list, zip(*found, strict=True)), strict=True)) if found else {"node": pa.array([], pa.int64()), "size": pa.array([], pa.int64()), "elements": pa.array([], pa.binary())})
 
     texts = rows.join(wanted, rows["id"].eqNullSafe(wanted["id"])).select("node", "text")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -336,3 +338,16 @@ def test_text_vectors_are_the_sum_of_bound_letter_triples(monkeypatch):
     for most in (1 << 23, 1):
         monkeypatch.setattr(language, "_COUNTS", most)
         assert (language._text_vectors(np.frombuffer(data, np.uint8), bounds) == expected).all()
+
+
+@pytest.mark.parametrize("read", [lambda texts: similar._sets(texts, 5)])
+def test_working_memory_does_not_grow_with_a_batch_of_texts(read):
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(500)) for i in range(1, 1501)])
+    tracemalloc.start()
+    try:
+        for _ in read(texts):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 << 20
