@@ -32,6 +32,8 @@ GAIN = 1.0
 FREQUENT = 5e-7
 #: The same for runs of bytes, by their share of all positions.
 FREQUENT_RUNS = 1e-7
+#: Bytes of text scored at once; working memory is some hundred times that.
+SCORED_BYTES = 1 << 18
 _FOLD = np.arange(256, dtype=np.uint64)
 _FOLD[65:91] += np.uint64(32)
 _END, _BLANK = 10, 32
@@ -60,6 +62,12 @@ def _grams(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return grams, begins
 
 
+def _scored_blocks(texts: pa.Array) -> Iterator[tuple[TextBlock, np.ndarray, np.ndarray]]:
+    """The texts to score, a few at a time, with their grams."""
+    for block in text_blocks(texts, fold_case=True, size=SCORED_BYTES):
+        yield block, *_grams(block)
+
+
 class _Tally:
     """Counts of keys, added up as they come."""
 
@@ -77,6 +85,7 @@ class _Tally:
 
     def merge(self) -> None:
         keys, counts = np.concatenate(self.keys), np.concatenate(self.counts)
+        self.keys, self.counts = [], []
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
@@ -298,8 +307,7 @@ def score_texts(documents: DataFrame, counts: DataFrame, tree: SuffixTree, key:
         codes, logs, *chances = shared.value
         memo = _Memo(*chances)
         for batch in batches:
-            for block in text_blocks(batch.column(2), fold_case=True):
-                grams, begins = _grams(block)
+            for block, grams, begins in _scored_blocks(batch.column(2)):
                 scores = memo(grams)
                 others = np.isnan(scores)
                 runs = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(others))[np.append(begins, len(grams))], pa.int32()), pa.array(grams[others].view(np.int64)))

@@ -340,7 +340,7 @@ def test_text_vectors_are_the_sum_of_bound_letter_triples(monkeypatch):
         assert (language._text_vectors(np.frombuffer(data, np.uint8), bounds) == expected).all()
 
 
-@pytest.mark.parametrize("read", [lambda texts: similar._sets(texts, 5)])
+@pytest.mark.parametrize("read", [lambda texts: similar._sets(texts, 5), suffixtree._scored_blocks])
 def test_working_memory_does_not_grow_with_a_batch_of_texts(read):
     texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(500)) for i in range(1, 1501)])
     tracemalloc.start()
