@@ -10,7 +10,7 @@ alike sets share one, and only sets that share one are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,10 @@ SENT_ROWS = 1_000_000
 SIGNED_ROWS = 256
 #: Bytes of text whose words are hashed at once; working memory is some fifty times that.
 SET_BYTES = 1 << 18
+#: Signatures are shuffled in so many turns (a power of two), so that only a part of them is on disk at once.
+TURNS = 2
+#: One in so many elements is looked at first, which tells most sets that are unlike all others.
+FIRST_LOOK = 3
 #: Numbers of 64 bits in a set's parities.
 _PARITIES = 8
 _BANDS = [1]
@@ -91,6 +95,58 @@ def _parities(elements: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _few(rows: DataFrame) -> DataFrame:
+    """Rows to join with, sent to all executors if they are not too many."""
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+
+
+def _own_elements(sets: DataFrame, one_in: int = 1) -> DataFrame:
+    """The elements that one set alone has, cut to 32 bits: node, mark. Only one in so many elements is looked at.
+
+    Elements that are the same in 32 bits count as one, so a set may have more of its own. A set may be given repeatedly.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch.slice(at, SIGNED_ROWS) for batch in batches for at in range(0, len(batch), SIGNED_ROWS)):
+            elements = [np.frombuffer(x.as_buffer(), np.uint64) for x in some.column(1)]
+            marks = np.concatenate(elements) >> np.uint64(32)
+            taken = marks % np.uint64(one_in) == 0
+            nodes = np.repeat(some.column(0).to_numpy(), [len(x) for x in elements])
+            yield pa.RecordBatch.from_pydict({"node": nodes[taken], "mark": marks[taken].astype(np.uint32).view(np.int32)})
+
+    marks = sets.select("node", "elements").mapInArrow(spread, "node long, mark int")
+    return marks.groupBy("mark").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last").select("node", "mark")
+
+
+def _differences(sets: DataFrame) -> DataFrame:
+    """What tells in how many elements two of the sets differ at least: node, size, own, odd.
+
+    own: how many elements no other set has. odd: the parities of the other elements, which any two sets
+    differ in on top of that.
+    """
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, odd = [], []
+            for elements, marks in zip(batch.column(2), batch.column(3), strict=True):
+                elements = np.frombuffer(elements.as_buffer(), np.uint64)
+                marks = np.asarray(marks.values if marks.is_valid else [], np.int32).view(np.uint32)
+                common = elements[~np.isin((elements >> np.uint64(32)).astype(np.uint32), marks)]
+                own.append(len(elements) - len(common))
+                odd.append(_parities(common))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(own, pa.int64()), pa.array(odd, pa.list_(pa.int64()))], names=["node", "size", "own", "odd"])
+
+    own = _own_elements(sets).groupBy("node").agg(F.collect_list("mark").alias("marks"))
+    return sets.join(own, "node", "left").select("node", "size", "elements", "marks").mapInArrow(tell, "node long, size long, own long, odd array<long>")
+
+
+def _may_be_alike(percent: int) -> Column:
+    """Whether two sets with these sizes and differences can be at least percent alike."""
+    differ = F.col("own") + F.col("other_own") + sum(F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("other_odd")[i])) for i in range(_PARITIES))
+    close = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    return close & ((100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("other_size")))
+
+
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets are at least percent alike."""
 
@@ -143,18 +199,20 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     signed = stored(rows.mapInArrow(sign, "id long, node long, size long, signatures array<long>"), "signatures")
     same = Window.partitionBy("signature")
-    shared = signed.select("node", F.explode("signatures").alias("signature"))
-    shared = shared.withColumn("several", F.min("node").over(same) < F.max("node").over(same)).where("several")
-    shared = every = stored(shared.select("signature", "node").distinct(), "shared-signatures")
+    several = F.min("node").over(same) < F.max("node").over(same)
+    every = []
+    for turn in range(TURNS):
+        some = signed.select("node", F.explode("signatures").alias("signature")).where(F.col("signature").bitwiseAND(TURNS - 1) == turn)
+        every.append(stored(some.withColumn("several", several).where("several").select("signature", "node").distinct(), "shared-signatures"))
+    shared = reduce(DataFrame.union, every)
 
     signed_rows, signed = signed, stored(signed.select("id", "node", "size"), "sizes")
 
     # The sets of those that share a signature, from one document each.
     discard(signed_rows)
     wanted = signed.join(shared.select("node").distinct(), "node", "semi").groupBy("node").agg(F.min("id").alias("id"))
-    candidates = wanted = stored(wanted, "candidates")
-    if wanted.count() <= SENT_ROWS:
-        wanted = F.broadcast(wanted)
+    candidates = stored(wanted, "candidates")
+    wanted = _few(candidates)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch.slice(at, SIGNED_ROWS) for batch in batches for at in range(0, len(batch), SIGNED_ROWS)):
@@ -163,66 +221,37 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
             yield pa.RecordBatch.from_pydict(dict(zip(("node", "size", "elements"), map(list, zip(*found, strict=True)), strict=True)) if found else {"node": pa.array([], pa.int64()), "size": pa.array([], pa.int64()), "elements": pa.array([], pa.binary())})
 
     texts = rows.join(wanted, rows["id"].eqNullSafe(wanted["id"])).select("node", "text")
-    sets = stored(texts.mapInArrow(gather, "node long, size long, elements binary").dropDuplicates(["node"]), "sets")
+    sets = stored(texts.mapInArrow(gather, "node long, size long, elements binary"), "sets")
     discard(candidates)
 
     # A set with too many elements that no other has is unlike all others, so it needs no comparison.
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(1)
-            for at in range(0, len(lists), 256):
-                marks = [np.frombuffer(x.as_buffer(), np.uint64) for x in lists.slice(at, 256)]
-                nodes = np.repeat(batch.column(0).slice(at, 256).to_numpy(), [len(x) for x in marks])
-                yield pa.RecordBatch.from_pydict({"node": nodes, "mark": (np.concatenate(marks) >> np.uint64(32)).astype(np.uint32).view(np.int32)})
-
-    marks = sets.select("node", "elements").mapInArrow(spread, "node long, mark int")
-    own = marks.groupBy("mark").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
-    near = sets.select("node", "size").join(own, "node", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-    near = near.where(100 * F.col("own") <= (100 - percent) * F.col("size"))
-    shared = stored(shared.join(near, "node"), "near-signatures")
-    discard(every)
-    # Only these sets are compared.
-    compared = stored(sets.join(shared.select("node").distinct(), "node", "semi"), "sets")
-    discard(sets)
+    own = _own_elements(sets, FIRST_LOOK).groupBy("node").agg(F.count("*").alias("own"))
+    near = sets.select("node", "size").distinct().join(own, "node", "left").where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("size"))
+    near = stored(near.select("node"), "near")
+    compared = stored(sets.join(_few(near), "node", "semi").dropDuplicates(["node"]), "sets")
+    discard(sets, near)
     sets = compared
-
-    def tell_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_parities(np.frombuffer(x.as_buffer(), np.uint64)) for x in batch.column(1)]
-            yield pa.RecordBatch.from_pydict({"node": batch.column(0), "odd": pa.array(found, pa.list_(pa.int64()))})
-
-    odd = stored(sets.select("node", "elements").mapInArrow(tell_parities, "node long, odd array<long>"), "parities")
-
-    def unlike(one: str, other: str) -> Column:
-        """In how many elements two sets differ at least."""
-        return sum(F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(_PARITIES))
-
+    known = stored(_differences(sets).where(100 * F.col("own") <= (100 - percent) * F.col("size")), "differences")
+    shared = stored(shared.join(_few(known.select("node")), "node", "semi"), "near-signatures")
+    discard(*every)
+    other_known = known.toDF("b", "other_size", "other_own", "other_odd")
 
     # First the ends of each signature's nodes against the others; then whatever these links leave apart.
     ends = shared.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     first = shared.join(ends, "signature").select("node", F.explode(F.array("low", "high")).alias("end")).where("node != end")
     first = first.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
-    known = sets.select("node", "size").join(odd, "node")
-    first = first.join(known.toDF("a", "size", "odd"), "a").join(known.toDF("b", "other_size", "other_odd"), "b")
-    first = first.where((100 + percent) * unlike("odd", "other_odd") <= (100 - percent) * (F.col("size") + F.col("other_size")))
+    first = first.join(known.withColumnRenamed("node", "a"), "a").join(other_known, "b").where(_may_be_alike(percent))
     first = stored(first.select("a", "b"), "pairs")
     links = stored(_alike(first, sets, percent), "links")
     roots = components(links)
-    placed = shared.join(roots, "node", "left").select("signature", "node", "size", "own", F.coalesce("root", "node").alias("root"))
+    placed = shared.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root"))
     apart = placed.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("signature")
-    placed = placed.join(apart, "signature", "semi")
-    placed = stored(placed.join(odd, "node").select("signature", "node", "size", "own", "root", "odd"), "apart")
+    placed = stored(placed.join(apart, "signature", "semi").join(known, "node"), "apart")
     discard(shared)
-    other = placed.toDF("signature", "b", "other_size", "other_own", "other_root", "other_odd")
-    # What either set has alone is part of their difference, which is small between alike sets.
-    sizes = F.col("size") + F.col("other_size")
-    close = ((100 + percent) * (F.col("own") + F.col("other_own")) <= (100 - percent) * sizes) & (
-        100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
-    )
-    close &= (100 + percent) * unlike("odd", "other_odd") <= (100 - percent) * sizes
-    pairs = placed.withColumnRenamed("node", "a").join(other, "signature").where("a < b AND root != other_root").where(close).select("a", "b").distinct()
+    other = placed.select("signature", *(F.col(x).alias(y) for x, y in zip(("node", "root", "size", "own", "odd"), ("b", "other_root", "other_size", "other_own", "other_odd"), strict=True)))
+    pairs = placed.withColumnRenamed("node", "a").join(other, "signature").where("a < b AND root != other_root").where(_may_be_alike(percent)).select("a", "b").distinct()
     more = stored(_alike(pairs.join(first, ["a", "b"], "anti"), sets, percent), "links")
-    discard(placed, first, sets, odd)
+    discard(placed, first, sets, known)
     if more.count():
         roots = components(roots.union(more))
 

@@ -146,6 +146,38 @@ def test_alike_sets_always_share_a_signature():
             assert np.intersect1d(similar.signatures(base, 85), similar.signatures(other, 85)).size
 
 
+def test_few_pairs_of_a_family_are_compared(spark, monkeypatch):
+    # Made-up texts: each lacks 90 words of a common text and has 90 of its own, so any two are about 70 % alike.
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.sample([f"w{j}" for j in range(1000)], 910) + [f"own{i}_{j}" for j in range(90)])) for i in range(40)]
+    rows.append((40, rows[7][1] + " some more words"))
+    compared, alike = [], similar._alike
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return alike(pairs, *rest)
+
+    monkeypatch.setattr(similar, "_alike", counted)
+    got = similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=1, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(40)} | {40: 7}
+    assert 1 <= sum(compared) <= 5
+
+
+def test_sets_differ_at_least_as_told(spark):
+    rng = np.random.default_rng(6)
+    common = rng.integers(0, 2**63, 900).astype(np.uint64)
+    sets = [np.unique(np.append(rng.choice(common, 600, replace=False), rng.integers(0, 2**63, 40 * i).astype(np.uint64))) for i in range(6)]
+    # Elements that are the same in their first 32 bits.
+    sets[1] = np.unique(np.append(sets[1], sets[1][:50] ^ np.uint64(1)))
+    frame = spark.createDataFrame([(i, len(x), bytearray(x.tobytes())) for i, x in enumerate(sets)], "node long, size long, elements binary")
+    told = {r.node: r for r in similar._differences(frame).collect()}
+    for a, b in combinations(range(6), 2):
+        odd = sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(told[a].odd, told[b].odd, strict=True))
+        assert len(np.setxor1d(sets[a], sets[b])) // 2 < told[a].own + told[b].own + odd <= len(np.setxor1d(sets[a], sets[b]))
+    own, some = ({tuple(r) for r in similar._own_elements(frame.union(frame), n).collect()} for n in (1, 3))
+    assert some < own and len(own) / 4 < len(some) < len(own) / 2
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up languages with letters and endings of their own.
     rng = random.Random(2)
