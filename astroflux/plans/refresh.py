@@ -54,10 +54,8 @@ def add_extract(store: TableSet, name: str, rows: DataFrame, galaxies: DataFrame
 
     # stored rows whose id has anomalous readings in the extract: one more copy for each
     fresh = joins.bounded_broadcast(hits.select(F.col("measurement_id").alias("_id"), F.col("_hits").alias("_new")))
-    met = store.read("measurements").join(fresh, F.col("measurement_id") == F.col("_id")).drop("_id")
-    earlier = _total_hits(store.read("hits").join(hits.select("measurement_id"), "measurement_id", "left_semi"))
-    met = met.join(earlier, "measurement_id", "left").checkpoint(eager=True)
-    run.write("turned", met.where("_hits IS NULL").select("measurement_id").distinct())
+    met = store.read("measurements").join(fresh, F.col("measurement_id") == F.col("_id")).checkpoint(eager=True)
+    run.write("turned", met.select("measurement_id").distinct().join(store.read("hits"), "measurement_id", "left_anti"))
     copies = met.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_new").cast("int"))))
     copies = copies.select(*FACT_COLUMNS, F.lit("Y").alias("detected"))
 

@@ -49,7 +49,8 @@ class TableSet:
             runs = [*([] if entry["replaces"] else runs), entry["run"]]
         schema = self.schemas[table]
         if not runs:
-            return self.spark.createDataFrame([], schema)
+            # the limit tells the optimizer that there is nothing to join or scan
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{table}/{run}" for run in runs])
 
     def begin(self) -> Run:

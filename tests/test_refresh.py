@@ -52,6 +52,27 @@ def test_extracts_in_turn_give_the_full_rebuild(spark, small, tmp_path):
     assert rows_of(refresh.maintained_wide_table(store)) == rows_of(wide_detection_rows(everything.union(fact(spark, [("c", HIT)])), *dims))
 
 
+def test_a_first_extract_joins_no_stored_rows(spark, tmp_path):
+    store = refresh.detection_tables(spark, str(tmp_path))
+    met = store.read("measurements").join(fact(spark, [("a", HIT)]).select("measurement_id"), "measurement_id")
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan <empty>" in plan and "Join" not in plan
+    assert met.schema.fieldNames() == FACT_COLUMNS and met.count() == 0
+
+
+def test_only_ids_without_earlier_anomalies_turn(spark, small, tmp_path):
+    dims = conformed_dimensions(spark, small)
+    store = refresh.detection_tables(spark, str(tmp_path))
+    parts = [[("a", MISS), ("a", MISS), ("b", HIT), ("b", MISS), (None, MISS), ("", MISS)], [("a", HIT), ("a", HIT), ("b", HIT), (None, HIT), ("", HIT), ("new", HIT)], [("a", HIT), ("b", MISS)]]
+    turned = []
+    for n, part in enumerate(parts):
+        refresh.add_extract(store, str(n), fact(spark, part), *dims)
+        turned.append(sorted(r.measurement_id for r in store.read("turned").collect()))
+    assert turned == [[], ["", "a"], ["", "a"]]
+    everything = fact(spark, parts[0]).union(fact(spark, parts[1])).union(fact(spark, parts[2]))
+    assert rows_of(refresh.maintained_wide_table(store)) == rows_of(wide_detection_rows(everything, *dims))
+
+
 def test_a_failed_or_overtaken_run_changes_nothing(spark, small, tmp_path):
     dims = conformed_dimensions(spark, small)
     store = refresh.detection_tables(spark, str(tmp_path))
