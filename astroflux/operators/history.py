reading_history: shuffle the readings once instead of several times

Symptom: the job shuffled several times what it reads, and parsed every line three times.
Evidence: with the project's tables at ten times sf0.1 it read 1,019,073 rows of a feed of 339,691 and wrote 224 MB of shuffle in 9 exchanges; three stages parsed the same lines for the first row, the last row and the changes of each period.
Fix: changes are found in one pass over each id and period; the first and last value of a period come from the changes that are left, as replays alter neither. What joins the periods of an id is one row for each period. Rows of the same arrival are now ordered by their values, so the outcome is repeatable.
Effect: at 1 GB of input CPU 463 -> 323 s, shuffle 2.28 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.23 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 185 -> 117 MB; at 6 GB of input CPU 1843 -> 912 s, shuffle 13.72 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 1.41 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 533 -> 292 s, shuffle 2.28 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.23 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 185 -> 117 MB.

@@ -20,32 +20,39 @@ def reading_history(rows: DataFrame, arrival, period: str = "DAY") -> DataFrame:
     nothing, and a return to earlier values is a new version.  Versions are
     chained within each ``period`` first and the periods of an id then joined
     end to end, so an id that never stops arriving is spread over many tasks.
+    Rows without an id or an arrival time have no history.
     """
     key, time = "measurement_id", arrival[0]
     read = rows.select(key, F.struct(*FACT_WIRE_COLUMNS[1:]).alias("v"), F.struct(*arrival).alias("a"), F.date_trunc(period, F.col(time)).alias("p"))
-    within, across = Window.partitionBy(key, "p").orderBy("a"), Window.partitionBy(key).orderBy("p")
-
-    # what each period of an id begins after: the last row of the period before
-    ends = read.groupBy(key, "p").agg(F.max_by("v", "a").alias("end")).withColumn("before", F.lag("end").over(across))
-    placed = read.withColumn("at", F.row_number().over(within)).withColumn("previous", F.lag("v").over(within))
-    heads = placed.where("at = 1").join(ends, [key, "p"]).where(~F.col("v").eqNullSafe(F.col("before")))
-    others = placed.where("at > 1").where(~F.col("v").eqNullSafe(F.col("previous")))
-    starts = heads.select(key, "p", "a", "v").unionByName(others.select(key, "p", "a", "v")).checkpoint(eager=True)
-
+    # both uses of the starts below need this filter; with it they share one shuffle of the rows
+    read = read.where(F.col(key).isNotNull() & F.col("p").isNotNull())
+    within, across = Window.partitionBy(key, "p").orderBy("a", "v"), Window.partitionBy(key).orderBy("p")
+
+    starts = read.withColumn("previous", F.lag("v").over(within)).where(~F.col("v").eqNullSafe(F.col("previous")))
+    starts = starts.select(key, "p", "v", F.col(f"a.{time}").alias("valid_from"), F.row_number().over(within).alias("at"), F.lead(f"a.{time}").over(within).alias("next"))
+
+    # the first row of a period starts nothing if it repeats what the period before ended with
+    periods = starts.groupBy(key, "p").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min_by("v", "at").alias("head"),
+        F.max_by("v", "at").alias("end"),
+        F.min("valid_from").alias("first"),
+        F.min("next").alias("second"),
+    )
+    periods = periods.withColumn("repeated", F.col("head").eqNullSafe(F.lag("end").over(across)).cast("int")).where("n > repeated")
     # versions before each period, and when the first one after it starts
-    periods = starts.groupBy(key, "p").agg(F.count(F.lit(1)).alias("n"), F.min("a").alias("first"))
     periods = periods.select(
         key,
         "p",
-        F.coalesce(F.sum("n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"),
-        F.lead(f"first.{time}").over(across).alias("next_period"),
+        "repeated",
+        F.coalesce(F.sum(F.col("n") - F.col("repeated")).over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"),
+        F.lead(F.when(F.col("repeated") == 1, F.col("second")).otherwise(F.col("first"))).over(across).alias("next_period"),
     )
-    chained = starts.withColumn("at", F.row_number().over(within)).withColumn("next", F.lead(f"a.{time}").over(within))
-    return chained.join(periods, [key, "p"]).select(
+    return starts.join(periods, [key, "p"]).where("at > repeated").select(
         key,
-        (F.col("earlier") + F.col("at")).alias("version"),
+        (F.col("earlier") + F.col("at") - F.col("repeated")).alias("version"),
         "v.*",
         anomaly_flag_column("v.amplitude_1", "v.amplitude_2", "v.amplitude_3").alias("anomaly"),
-        F.col(f"a.{time}").alias("valid_from"),
+        "valid_from",
         F.coalesce("next", "next_period").alias("valid_to"),
     ).select(*HISTORY_COLUMNS)

@@ -128,6 +128,35 @@ def test_history_of_known_arrivals(spark, period):
     ]
 
 
+def test_history_over_many_periods_of_odd_rows(spark):
+    # Made-up arrivals: replays that cross periods, rows that came twice, one id with most rows, no id, an empty id and no arrival time.
+    rng = random.Random(5)
+    arrivals = [("hot" if n % 3 else rng.choice(["", "a", "b"]), rng.randrange(2), n * 20 + rng.randrange(20), n) for n in range(600)]
+    arrivals += arrivals[::7] + [(None, 1, 5, 601), (None, 1, 500, 602), ("a", 7, None, 603), ("late", 1, None, 604)]
+    columns = "measurement_id string, detector_id int, s int, offset int"
+    frame = spark.createDataFrame(arrivals, columns).withColumn("timestamp", F.timestamp_seconds("s"))
+    empty = {c: F.lit(None).cast(FACT_SCHEMA[c].dataType) for c in FACT_COLUMNS if c not in frame.columns}
+    want = {}
+    for key, value, at, _ in sorted({x for x in arrivals if x[0] is not None and x[2] is not None}, key=lambda x: x[2:]):
+        versions = want.setdefault(key, [])
+        if not versions or versions[-1][0] != value:
+            versions.append((value, at))
+    want = sorted((k, n, v, at, vs[n][1] if n < len(vs) else None) for k, vs in want.items() for n, (v, at) in enumerate(vs, 1))
+    got = reading_history(frame.withColumns(empty), ["timestamp", "offset"], "MINUTE")
+    got = got.select("measurement_id", "version", "detector_id", F.unix_timestamp("valid_from"), F.unix_timestamp("valid_to"))
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == want
+
+
+def test_history_reads_and_shuffles_its_rows_once(spark, small, tmp_path):
+    path = str(tmp_path / "rows")
+    rows = spark.read.parquet(f"{small}/measurements.parquet").withColumn("timestamp", F.timestamp_millis(F.lit(0)))
+    rows.write.parquet(path)
+    history = reading_history(spark.read.parquet(path), ["timestamp", "measurement_time"])
+    history.collect()
+    plan = history._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1 and plan.count("ReusedExchange") == 1
+
+
 def test_anomaly_events(spark, small, odd):
     for folder in (small, odd):
         assert_same_rows(reports.anomaly_events(spark, folder), reports.ANOMALY_EVENTS_SQL, folder)
