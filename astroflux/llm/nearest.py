op1_vantage_point_search: pass through the tree once for all queries

Symptom: the search took far more Python CPU than its vectors and queries need.
Evidence: on 51,282 embeddings Python took 699 of 864 CPU seconds a GB. A block of 1,024 queries split at every node, so each part of the tree was visited many times by a few queries each; most of the time went into small array calls and into sorting whole leaves.
Fix: each query first looks at the leaf it lies in, which tells how good its results are at least. All queries then visit each node once. Matrix products choose the candidates, and only these are scored exactly and sorted. Scores and ties are the same as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 217 -> 154 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5300 -> 1169 s, shuffle 2.06 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 301 -> 54 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 152 -> 156 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -6,9 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astroflux.llm.vectors import best, search_blocks, usable
+from astroflux.llm.vectors import search_blocks, usable
 
 LEAF = 128
+#: So many pairs of a query and a vector are scored at once.
+PAIRS = 512
 
 
 def _lifted(vectors: np.ndarray) -> tuple[np.ndarray, float]:
@@ -47,57 +49,78 @@ def build_tree(vectors: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def search_tree(shard: dict, ids: np.ndarray, queries: np.ndarray, k: int, relax: float = 1.0):
-    """The k nearest of one shard for each query: (query positions, vector positions, scores)."""
-    vectors, order, bounds = shard["vectors"], shard["order"], shard["bounds"].reshape(-1, 2)
+    """The k nearest of one shard for each query: (query positions, vector positions, scores).
+
+    Each query first goes down to the leaf it lies in, which shows how good its results are at least.
+    All queries then pass through the tree together, so a node is visited once, by those that can
+    still find something there.
+    """
+    vectors, order, edges = shard["vectors"], shard["order"], shard["bounds"].reshape(-1, 2)
     squares = np.einsum("ij,ij->i", vectors, vectors)
     top = squares.max(initial=0.0)
     slack = 1e-9 * (1.0 + top)
     lengths = np.einsum("ij,ij->i", queries, queries)
-    width = k
-    scores = np.full((len(queries), width), -np.inf)
-    found = np.full((len(queries), width), -1)
+    # matrix products round differently from place to place: they choose candidates, which are then scored alike
+    rounding = 1e-9 * np.sqrt(lengths * top)
+    scores = np.full((len(queries), k), -np.inf)
+    found = np.full((len(queries), k), -1)
+    least = np.full(len(queries), -np.inf)
     names = np.append(shard["ids"], np.iinfo(np.int64).max)
 
+    def products(active: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        got = queries[active] @ vectors[rows].T
+        got[ids[active][:, None] == names[rows]] = -np.inf
+        return got
+
+    def estimate(active: np.ndarray, rows: np.ndarray) -> None:
+        if len(rows) >= k:
+            least[active] = np.partition(products(active, rows), -k, axis=1)[:, -k] - rounding[active]
+
     def offer(active: np.ndarray, rows: np.ndarray) -> None:
-        got = np.einsum("qd,nd->qn", queries[active], vectors[rows])
-        got[ids[active][:, None] == shard["ids"][rows]] = -np.inf
-        better = (got >= scores[active, -1:]).any(axis=1)
-        active, got = active[better], got[better]
-        if len(active):
-            all_scores = np.hstack([scores[active], got])
-            all_rows = np.hstack([found[active], np.broadcast_to(rows, got.shape)])
-            keep = best(all_scores, names[all_rows], width)
-            scores[active] = np.take_along_axis(all_scores, keep, 1)
-            found[active] = np.take_along_axis(all_rows, keep, 1)
+        got = products(active, rows)
+        of, at = np.nonzero((got >= (least - rounding)[active][:, None]) & (got > -np.inf))
+        if not len(of):
+            return
+        of, at = active[of], rows[at]
+        exact = [np.einsum("ij,ij->i", queries[of[i : i + PAIRS]], vectors[at[i : i + PAIRS]]) for i in range(0, len(of), PAIRS)]
+        # the lists of these queries and their candidates, in order; the first k of each query stay
+        changed = np.unique(of)
+        of = np.concatenate([np.repeat(changed, k), of])
+        at = np.concatenate([found[changed].ravel(), at])
+        got = np.concatenate([scores[changed].ravel(), *exact])
+        sort = np.lexsort((names[at], -got, of))
+        first = np.searchsorted(of[sort], changed)
+        keep = sort[first[:, None] + np.arange(k)]
+        scores[changed], found[changed] = got[keep], at[keep]
+        least[changed] = np.maximum(least[changed], scores[changed, -1])
 
     def reach(active: np.ndarray) -> np.ndarray:
         """The distance within which a vector would still enter each query's list."""
         with np.errstate(invalid="ignore"):
-            return np.sqrt(np.maximum(lengths[active] + top - 2 * scores[active, -1], 0.0))
+            return np.sqrt(np.maximum(lengths[active] + top - 2 * least[active], 0.0))
 
-    def visit(low: int, high: int, active: np.ndarray) -> None:
+    def visit(low: int, high: int, active: np.ndarray, down: bool) -> None:
         if not len(active):
             return
         if high - low <= LEAF:
-            offer(active, order[low:high])
+            (estimate if down else offer)(active, order[low:high])
             return
-        vantage = order[low]
-        offer(active, order[low : low + 1])
-        inner = queries[active] @ vectors[vantage]
+        inner = queries[active] @ vectors[order[low]]
         distance = np.sqrt(np.maximum(lengths[active] + top - 2 * inner, 0.0))
-        near_edge, far_edge = bounds[low]
+        near_edge, far_edge = edges[low]
         middle = low + 1 + (high - low - 1) // 2
         inside = distance <= (near_edge + far_edge) / 2
-        near, far = (low + 1, middle), (middle, high)
-        visit(*near, active[inside])
-        visit(*far, active[~inside])
-        at = np.flatnonzero(inside)
-        visit(*far, active[at[relax * (far_edge - distance[at]) <= reach(active[at]) + slack]])
-        at = np.flatnonzero(~inside)
-        visit(*near, active[at[relax * (distance[at] - near_edge) <= reach(active[at]) + slack]])
-
-    visit(0, len(order), np.arange(len(queries)))
-    of, place = np.nonzero((found >= 0) & (scores > -np.inf))
+        if down:
+            visit(low + 1, middle, active[inside], down)
+            visit(middle, high, active[~inside], down)
+            return
+        offer(active, order[low : low + 1])
+        visit(low + 1, middle, active[inside | (relax * (distance - near_edge) <= reach(active) + slack)], down)
+        visit(middle, high, active[~inside | (relax * (far_edge - distance) <= reach(active) + slack)], down)
+
+    for down in (True, False):
+        visit(0, len(order), np.arange(len(queries)), down)
+    of, place = np.nonzero(found >= 0)
     return of, found[of, place], scores[of, place]
 
 

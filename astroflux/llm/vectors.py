@@ -109,8 +109,3 @@ def search_blocks(
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k highest scores of each row, ties to smaller ids; ids has a row for each row of scores."""
-    return np.lexsort((ids, -scores), axis=-1)[:, :k]

@@ -57,6 +57,31 @@ def test_vector_searches_match_brute_force(spark, native):
     assert nearest.nearest_neighbours(frame.limit(0), frame, 3).count() == 0
 
 
+def test_tree_search_visits_a_node_once_for_all_queries():
+    class Order(np.ndarray):
+        reads = 0
+
+        def __getitem__(self, at):
+            Order.reads += isinstance(at, slice)
+            return np.asarray(self)[at]
+
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((4096, 24))
+    vectors[rng.integers(0, 4096, 900)] = vectors[7]  # equal vectors all over the tree score alike, so the smaller ids win
+    ids = rng.integers(0, 4000, 4096)  # some ids come twice
+    shard = {"ids": ids, "vectors": vectors} | nearest.build_tree(vectors)
+    shard["order"] = shard["order"].view(Order)
+    some = np.arange(0, 4096, 16)
+    of, at, scores = nearest.search_tree(shard, ids[some], vectors[some], 9)
+    # every leaf twice, for the first estimate and for the search, and every inner node once
+    assert Order.reads < 4 * len(vectors) / nearest.LEAF
+    every = np.einsum("qd,nd->qn", vectors[some], vectors)
+    every[ids[some][:, None] == ids] = -np.inf
+    for i in range(len(some)):
+        want = np.lexsort((ids, -every[i]))[:9]
+        assert sorted(zip(-scores[of == i], ids[at[of == i]])) == list(zip(-every[i][want], ids[want]))
+
+
 def test_query_blocks_copied_to_every_shard_are_not_broadcast(spark):
     frame = spark.range(300).selectExpr("id", "array(id % 7, id % 5, -(id % 3)) AS v")
     found = topk.top_inner_products(frame, frame.where("id % 10 = 0"), 3, shard_rows=20, block_rows=4)
