op1_vantage_point_search: merge result lists row by row

Symptom: after the tree was searched for all queries together, sorting results still took a third of the search.
Evidence: in a profile of 24,576 of the 51,282 embeddings, merging the lists of all queries in one long sort by three keys took most of the time outside the matrix products; Python took 250 of 418 CPU seconds a GB.
Fix: each query's list and its new candidates are one row, and the rows are sorted by score and id.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 217 -> 154 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5300 -> 1169 s, shuffle 2.06 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 301 -> 54 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 152 -> 156 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -83,15 +83,15 @@ def search_tree(shard: dict, ids: np.ndarray, queries: np.ndarray, k: int, relax
             return
         of, at = active[of], rows[at]
         exact = [np.einsum("ij,ij->i", queries[of[i : i + PAIRS]], vectors[at[i : i + PAIRS]]) for i in range(0, len(of), PAIRS)]
-        # the lists of these queries and their candidates, in order; the first k of each query stay
-        changed = np.unique(of)
-        of = np.concatenate([np.repeat(changed, k), of])
-        at = np.concatenate([found[changed].ravel(), at])
-        got = np.concatenate([scores[changed].ravel(), *exact])
-        sort = np.lexsort((names[at], -got, of))
-        first = np.searchsorted(of[sort], changed)
-        keep = sort[first[:, None] + np.arange(k)]
-        scores[changed], found[changed] = got[keep], at[keep]
+        # a row for each of these queries: its list, then its candidates
+        changed, first, row, count = np.unique(of, return_index=True, return_inverse=True, return_counts=True)
+        more = row, np.arange(len(of)) - first[row]
+        width = len(changed), count.max()
+        new_scores, new_rows = np.full(width, -np.inf), np.full(width, -1)
+        new_scores[more], new_rows[more] = np.concatenate(exact), at
+        all_scores, all_rows = np.hstack([scores[changed], new_scores]), np.hstack([found[changed], new_rows])
+        keep = np.lexsort((names[all_rows], -all_scores), axis=-1)[:, :k]
+        scores[changed], found[changed] = np.take_along_axis(all_scores, keep, 1), np.take_along_axis(all_rows, keep, 1)
         least[changed] = np.maximum(least[changed], scores[changed, -1])
 
     def reach(active: np.ndarray) -> np.ndarray:
